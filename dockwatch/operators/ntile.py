@@ -30,7 +30,7 @@ def ntile(df: DataFrame, tiles: int, major: str, minor: str, tie_breakers: Seque
     have few distinct values; ``minor`` must be a non-null integer column.
     Rows still tied after all columns share no guaranteed order.
     """
-    blk = (F.col(minor).cast("long") >> block_bits).alias("_blk")
+    blk = F.shiftright(F.col(minor).cast("long"), block_bits).alias("_blk")
     keyed = df.withColumn("_blk", blk)
     w_all = Window.partitionBy()
     # Count table per value of ``major``: a handful of rows.

@@ -52,3 +52,8 @@ def station_series(polls: DataFrame, station: int = 1013) -> DataFrame:
     """Available bikes over time at one station, every row kept."""
     return (polls.where(F.col("number") == station)
             .select(epoch_seconds("download_date").alias("download_ts"), F.col("available_bikes")))
+
+
+STATION_SERIES_SQL = """
+SELECT make_timestamp(download_date * 1000000) AS download_ts, available_bikes FROM station_polls WHERE number = 1013
+"""

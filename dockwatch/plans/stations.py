@@ -49,3 +49,9 @@ def registry_feed_reconcile(polls: DataFrame, registry: DataFrame, elevated: Dat
         F.when(in_high & ~in_feed & ~in_reg, F.lit("elevated_unknown"))))
     return allk.select(F.col("number").cast("long").alias("number"), F.explode(issues).alias("issue"),
                        F.coalesce(F.col("registry_rows"), F.lit(0)).cast("long").alias("registry_rows"))
+
+
+STATION_DIMENSION_SQL = """
+SELECT coalesce(e.number, r.number) AS number, e.station_type, r.cp AS postal_code
+FROM elevated_stations e FULL OUTER JOIN station_registry r ON e.number = r.number
+"""
