@@ -17,7 +17,7 @@ from dockwatch.plans import reports as R
 from dockwatch.plans import snapshots as S
 from dockwatch.plans import stations as ST
 from dockwatch.plans.observations import station_series as _station_series
-from dockwatch.session import fresh_dir, use_utc
+from dockwatch.session import fresh_dir, materialize, use_utc
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,22 +35,21 @@ def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
                                 table(spark, data_dir, "elevated_stations"))
 
 
-def _episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.outage_episodes(_polls(spark, data_dir), _dimension(spark, data_dir))
-
-
 def _stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new Parquet table and return the table read back."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return materialize(df, name)
+
+
+def _episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored outage-episode table that the distribution reports read."""
+    return _stored(E.outage_episodes(_polls(spark, data_dir), _dimension(spark, data_dir)), "outage_episodes")
 
 
 # Outage episodes and their reports.
 
 def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outage episodes at known stations, stored for the distribution reports."""
-    return _stored(_episodes(spark, data_dir), "outage_episodes")
+    return _episodes(spark, data_dir)
 
 
 def observation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +127,12 @@ def approx_distinct_stations_by_day(spark: SparkSession, data_dir: str) -> DataF
 
 def hist_station_hours(spark: SparkSession, data_dir: str, station: int = 1013) -> DataFrame:
     """Histogram of one station's episode hours."""
-    return D.histogram(E.station_episode_hours(_polls(spark, data_dir), station), "hours")
+    return D.histogram(_stored(E.station_episode_hours(_polls(spark, data_dir), station), "station_hours"), "hours")
 
 
 def hist_episode_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of outage minutes over the network."""
-    return D.histogram(E.episode_minutes(_polls(spark, data_dir)), "duration_minutes")
+    return D.histogram(_stored(E.episode_minutes(_polls(spark, data_dir)), "episode_minutes"), "duration_minutes")
 
 
 def hist_episode_capacity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockwatch.session import checkpoint_root
+from dockwatch.session import materialize
 
 DAY_MS = 86_400_000
 # Buckets of rows whose first order column is null come after all others.
@@ -139,17 +139,16 @@ class Runs:
 
         Both the carry table and the pieces read this table, and Spark does
         not share the full-row shuffle between two such branches, so it is
-        written once with a reliable checkpoint.  It is far smaller than the
+        written once to the checkpoint folder.  It is far smaller than the
         input: one row per run piece or bucket.
         """
         first = tuple(first)
         for have, df in self._saved.items():
-            if set(first) <= set(have):
+            if have != "rows" and set(first) <= set(have):
                 return df
         aggs = [F.count(F.lit(1)).alias("_n"), F.sum("_e").alias("_ne")]
         aggs += [F.max(F.when(F.col("_start") == 1, F.col(c))).alias(c) for c in first]
-        checkpoint_root(self.rows.sparkSession)
-        df = self.rows.groupBy(self.spec.key, "_b", "_seq").agg(*aggs).checkpoint(eager=True)
+        df = materialize(self.rows.groupBy(self.spec.key, "_b", "_seq").agg(*aggs), "run_pieces")
         self._saved[first] = df
         return df
 
@@ -187,6 +186,12 @@ class Runs:
         ``is_start`` (0/1) and ``run_seq`` (runs started at or before the row
         in its key, so 0 before the first and carried over later rows).
         """
+        # Every row is needed twice (for the carry table and for the labels),
+        # so the bucketed rows are written once rather than shuffled twice.
+        if "rows" not in self._saved:
+            self.rows = materialize(self.rows, "run_rows")
+            self._saved.clear()
+            self._saved["rows"] = None
         carry = self._buckets(self._groups()).drop("_last")
         j = self.rows.join(carry, [self.spec.key, "_b"])
         first_piece = (F.col("_cont") == 1) & (F.col("_seq") == 1)

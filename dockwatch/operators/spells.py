@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.operators.runs import RunSpec, _order_cols, _with_bucket
-from dockwatch.session import checkpoint_root
+from dockwatch.session import materialize
 
 
 def constant_spells(df: DataFrame, spec: RunSpec, value: str, time_col: str, split_hot: bool = True) -> DataFrame:
@@ -40,12 +40,11 @@ def constant_spells(df: DataFrame, spec: RunSpec, value: str, time_col: str, spl
     # would double-count that time; rows are ordered by time first, so a
     # time repeated across a spell boundary is the only such case.
     rows = rows.withColumn("_newt", F.when(F.col("_new") == 1, 1).otherwise(F.col("_newt")))
-    checkpoint_root(df.sparkSession)
-    pieces = rows.groupBy(k, "_b", "_seq").agg(
+    pieces = materialize(rows.groupBy(k, "_b", "_seq").agg(
         F.first(value, ignorenulls=False).alias("_v"),
         F.count(F.lit(1)).alias("_n"),
         F.min(time_col).alias("_t0"), F.max(time_col).alias("_t1"),
-        F.sum("_newt").alias("_nt")).checkpoint(eager=True)
+        F.sum("_newt").alias("_nt")), "spell_pieces")
     bucket = pieces.groupBy(k, "_b").agg(
         F.min_by("_v", F.col("_seq")).alias("_fv"), F.max_by("_v", F.col("_seq")).alias("_lv"),
         F.max("_seq").alias("_ns"))
