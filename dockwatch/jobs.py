@@ -16,8 +16,14 @@ from dockwatch.plans import episodes as E
 from dockwatch.plans import reports as R
 from dockwatch.plans import snapshots as S
 from dockwatch.plans import stations as ST
+from dockwatch.plans.observations import OBSERVATION_COLUMNS
 from dockwatch.plans.observations import station_series as _station_series
 from dockwatch.session import fresh_dir, materialize, use_utc
+from dockwatch.sources import archive_files as AF
+from dockwatch.sources import archive_lines as AL
+from dockwatch.sources import delimited as DL
+from dockwatch.sources import incremental as INC
+from dockwatch.sources import tables as T
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -281,3 +287,123 @@ def registry_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations missing from the registry or the feed, or listed twice."""
     return ST.registry_feed_reconcile(_polls(spark, data_dir), table(spark, data_dir, "station_registry"),
                                       table(spark, data_dir, "elevated_stations"))
+
+
+# Archive lines and files.
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return table(spark, data_dir, "archive_lines")
+
+
+def archive_lines_tolerant_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations of every well-formed archive line, appended to an observation table."""
+    rows = _stored(AL.tolerant_read(_lines(spark, data_dir)), "tolerant_rows")
+    T.append_table(T.with_month(rows.select(*OBSERVATION_COLUMNS)), fresh_dir(spark, "observations"))
+    return rows
+
+
+def archive_lines_strict_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations of every archive line; the job stops on the first malformed line."""
+    return _stored(AL.strict_read(_lines(spark, data_dir)), "strict_rows")
+
+
+def archive_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected archive lines with their reason, written to a quarantine table."""
+    return _stored(AL.line_rejects(_lines(spark, data_dir)), "line_quarantine")
+
+
+def archive_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of kept lines that held values of the wrong type."""
+    return AL.field_errors(_lines(spark, data_dir))
+
+
+def archive_line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive line texts stored more than once."""
+    return AL.duplicate_lines(_lines(spark, data_dir))
+
+
+def late_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept lines filed under another day than their poll."""
+    return AL.late_lines(_lines(spark, data_dir))
+
+
+def _ingest(spark: SparkSession, data_dir: str):
+    use_utc(spark)
+    base = fresh_dir(spark, "landing_ingest")
+    rows, status = AF.ingest_files(table(spark, data_dir, "archive_files"), f"{base}/staging")
+    T.append_table(T.with_month(rows.select(*OBSERVATION_COLUMNS)), f"{base}/observations")
+    status.write.mode("errorifexists").parquet(f"{base}/file_status")
+    return rows, spark.read.parquet(f"{base}/file_status")
+
+
+def archive_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation rows of every landing-folder file, appended to an observation table."""
+    return _ingest(spark, data_dir)[0]
+
+
+def archive_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing-folder file: lines, partial, document or failed, with counts."""
+    return _ingest(spark, data_dir)[1]
+
+
+def archive_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landing folder twice into one table; the second run finds nothing new."""
+    use_utc(spark)
+    base = fresh_dir(spark, "incremental")
+    files = table(spark, data_dir, "archive_files")
+    for _ in range(2):
+        INC.ingest_new_files(spark, files, f"{base}/observations", f"{base}/file_status")
+    return INC.incremental_table(spark, f"{base}/observations")
+
+
+# Stored observation tables.
+
+def _stored_polls(spark: SparkSession, data_dir: str, keyed: bool = False) -> str:
+    """A month-partitioned observation table created from the stored polls.
+
+    A keyed table (for merges) holds one row per identity from the start.
+    """
+    path = fresh_dir(spark, "observations")
+    rows = _polls(spark, data_dir).select(*OBSERVATION_COLUMNS)
+    if keyed:
+        rows = rows.dropDuplicates(list(T.IDENTITY))
+    T.append_table(T.with_month(rows), path)
+    return path
+
+
+def observations_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observation table after appending the parsed archive lines."""
+    path = _stored_polls(spark, data_dir)
+    batch = AL.tolerant_read(_lines(spark, data_dir)).select(*OBSERVATION_COLUMNS)
+    T.append_table(T.with_month(batch), path)
+    return T.read_table(spark, path).select(*OBSERVATION_COLUMNS, "month")
+
+
+def observations_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observation table after merging the parsed archive lines by identity."""
+    path = _stored_polls(spark, data_dir, keyed=True)
+    batch = AL.tolerant_read(_lines(spark, data_dir)).select(*OBSERVATION_COLUMNS)
+    T.upsert_observations(spark, path, batch)
+    return T.read_table(spark, path).select(*OBSERVATION_COLUMNS)
+
+
+def observations_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the observations as CSV part files and return them read back."""
+    path = fresh_dir(spark, "observations_csv")
+    T.export_csv(_polls(spark, data_dir).select(*OBSERVATION_COLUMNS), path)
+    return T.read_csv_export(spark, path)
+
+
+def station_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry as a new typed table (creating it fails if it exists)."""
+    use_utc(spark)
+    path = fresh_dir(spark, "station_registry")
+    T.create_table(DL.registry_typed(table(spark, data_dir, "station_registry")), path)
+    return T.read_table(spark, path)
+
+
+def live_station_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live stations with latitude, longitude and UTC report time."""
+    use_utc(spark)
+    return DL.live_positions(table(spark, data_dir, "live_stations"))
