@@ -24,6 +24,8 @@ from dockwatch.sources import archive_lines as AL
 from dockwatch.sources import delimited as DL
 from dockwatch.sources import incremental as INC
 from dockwatch.sources import tables as T
+from dockwatch.streaming import reports as SR
+from dockwatch.streaming import state as SS
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -407,3 +409,39 @@ def live_station_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live stations with latitude, longitude and UTC report time."""
     use_utc(spark)
     return DL.live_positions(table(spark, data_dir, "live_stations"))
+
+
+# Streaming upkeep: each job streams the stored table and runs until caught up.
+
+def _poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return SS.parquet_stream(spark, f"{data_dir.rstrip('/')}/station_polls.parquet", SS.POLL_SCHEMA)
+
+
+def stream_station_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-state table of every station, kept from a stream of observations."""
+    return SR.station_state(_poll_stream(spark, data_dir), fresh_dir(spark, "stream_station_state"))
+
+
+def stream_empty_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running empty-row counts per station and day from a stream."""
+    return SR.empty_counts(_poll_stream(spark, data_dir), fresh_dir(spark, "stream_empty_counts"))
+
+
+def stream_network_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-poll network counts maintained from a stream, late rows included."""
+    return SR.network_timeline(_poll_stream(spark, data_dir), fresh_dir(spark, "stream_network_timeline"))
+
+
+def stream_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outage episodes maintained from a stream, late rows included."""
+    return SR.outage_episodes(_poll_stream(spark, data_dir), _dimension(spark, data_dir),
+                              fresh_dir(spark, "stream_outage_episodes"))
+
+
+def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive lines parsed as a stream into an observation table, exactly once."""
+    use_utc(spark)
+    lines = table(spark, data_dir, "archive_lines")
+    stream = SS.parquet_stream(spark, f"{data_dir.rstrip('/')}/archive_lines.parquet", lines.schema)
+    return SR.archive_ingest(stream, fresh_dir(spark, "stream_archive_ingest"))

@@ -334,6 +334,12 @@ SELECT number, min(download_date) AS first_poll, max(download_date) AS last_poll
 FROM s WHERE last_update IS NOT NULL GROUP BY number, sp HAVING count(*) >= 3
 """
 
+STREAM_EMPTY_COUNTS_SQL = """
+SELECT number, CAST(make_timestamp(download_date * 1000000) AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE available_bikes = 0) AS empty_rows
+FROM station_polls GROUP BY 1, 2 HAVING count(*) FILTER (WHERE available_bikes = 0) > 0
+"""
+
 CAPACITY_CHANGES_SQL = """
 WITH d AS (SELECT * FROM station_polls WHERE bike_stands IS NOT NULL),
 r AS (SELECT *, lag(bike_stands) OVER w AS pb, row_number() OVER w AS rn FROM d
