@@ -10,6 +10,7 @@ folder, and return what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockwatch.plans import distributions as D
 from dockwatch.plans import episodes as E
@@ -445,3 +446,23 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = table(spark, data_dir, "archive_lines")
     stream = SS.parquet_stream(spark, f"{data_dir.rstrip('/')}/archive_lines.parquet", lines.schema)
     return SR.archive_ingest(stream, fresh_dir(spark, "stream_archive_ingest"))
+
+
+def episodes_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes of all but the last seven days, then extended with those days."""
+    from dockwatch.plans.incremental import EpisodeState, last_days_cut
+    polls = _polls(spark, data_dir)
+    cut = last_days_cut(polls)
+    history = polls.where(F.col("download_date") < cut)
+    recent = polls.where(F.col("download_date") >= cut)
+    state = EpisodeState.build(history)
+    return state.update(history, recent).episodes
+
+
+def outage_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load new files, extend observations, rebuild dimension, episodes and reports."""
+    from dockwatch.plans.refresh import refresh
+    use_utc(spark)
+    return refresh(spark, table(spark, data_dir, "station_polls"), table(spark, data_dir, "archive_files"),
+                   table(spark, data_dir, "station_registry"), table(spark, data_dir, "elevated_stations"),
+                   fresh_dir(spark, "outage_refresh"))

@@ -101,9 +101,14 @@ def _hot_widths(df: DataFrame, spec: RunSpec) -> DataFrame:
     return stats.select(F.col(spec.key), width.alias("_width"))
 
 
-def _with_bucket(df: DataFrame, spec: RunSpec, split_hot: bool) -> DataFrame:
-    if split_hot:
-        widths = F.broadcast(_hot_widths(df, spec))
+def hot_widths(df: DataFrame, spec: RunSpec) -> DataFrame:
+    """Public form of the hot-key width table, to be saved and reused."""
+    return _hot_widths(df, spec)
+
+
+def _with_bucket(df: DataFrame, spec: RunSpec, split_hot: bool, widths: DataFrame | None = None) -> DataFrame:
+    if widths is not None or split_hot:
+        widths = F.broadcast(widths if widths is not None else _hot_widths(df, spec))
         df = df.join(widths, spec.key, "left")
         w = F.coalesce(F.col("_width"), F.lit(spec.bucket_ms))
     else:
@@ -115,7 +120,7 @@ def _with_bucket(df: DataFrame, spec: RunSpec, split_hot: bool) -> DataFrame:
         second = F.lit(_NULL_BUCKET_BASE)
     bucket = F.when(F.col(spec.order[0]).isNotNull(), first).otherwise(second).cast("long")
     out = df.withColumn("_b", bucket)
-    return out.drop("_width") if split_hot else out
+    return out.drop("_width") if "_width" in out.columns else out
 
 
 @dataclass
@@ -208,8 +213,16 @@ class Runs:
         ``first`` names columns whose value on the run's first row is
         reported (numeric columns keep the aggregation hash-based).
         """
+        return self.runs_from_groups(self._groups(first), first)
+
+    def pieces(self, first: Sequence[str] = ()) -> DataFrame:
+        """The per-bucket run pieces (``key, _b, _seq, _n, _ne`` and first-row
+        columns): the state from which runs can be rebuilt and extended."""
+        return self._groups(first)
+
+    def runs_from_groups(self, groups: DataFrame, first: Sequence[str] = ()) -> DataFrame:
+        """Stitch per-bucket pieces (see :meth:`pieces`) into whole runs."""
         k = self.spec.key
-        groups = self._groups(first)
         carry = self._buckets(groups).drop("_last")
         pieces = groups.where(F.col("_seq") >= 1).join(carry, [k, "_b"])
         is_first = ~((F.col("_cont") == 1) & (F.col("_seq") == 1))
@@ -226,16 +239,18 @@ class Runs:
         return last.select(k, F.col("_last").cast("int").alias("ends_in_run"))
 
 
-def detect_runs(df: DataFrame, spec: RunSpec, condition: Column, split_hot: bool = True) -> Runs:
+def detect_runs(df: DataFrame, spec: RunSpec, condition: Column, split_hot: bool = True,
+                widths: DataFrame | None = None) -> Runs:
     """Find runs of ``condition`` per ``spec.key`` in ``spec.order``.
 
     ``condition`` is a boolean column; null counts as false and ends a run.
     Rows equal on every order column are taken in an arbitrary order, so
-    they should be exact repeats.
+    they should be exact repeats.  ``widths`` (key, ``_width``) fixes the
+    bucket widths, for runs that must line up with an earlier computation.
     """
     k = spec.key
     base = df.withColumn("_e", F.when(condition, 1).otherwise(0))
-    base = _with_bucket(base, spec, split_hot)
+    base = _with_bucket(base, spec, split_hot, widths)
     w = Window.partitionBy(k, "_b").orderBy(*_order_cols(spec))
     wr = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = (base
