@@ -18,22 +18,29 @@ from dockwatch.operators.runs import STATION_POLL_ORDER, STATION_REPORT_ORDER, R
 from dockwatch.plans.observations import POLL_MINUTES, episode_id, open_only
 from dockwatch.plans.stations import with_station
 
-EMPTY = F.col("available_bikes") == 0
-FULL = F.col("available_bike_stands") == 0
+def no_bikes() -> Column:
+    """Observation with no bikes."""
+    return F.col("available_bikes") == 0
+
+def no_docks() -> Column:
+    """Observation with no free dock."""
+    return F.col("available_bike_stands") == 0
+
 
 OUTAGE_COLUMNS = ("episode_id", "number", "episode_seq", "download_ts", "duration_minutes", "bike_stands",
                   "postal_code", "station_type", "weekday_name", "weekday_index", "is_weekend",
                   "capacity_quartile")
 
 
-def report_runs(polls: DataFrame, condition: Column = EMPTY, spec: RunSpec = STATION_REPORT_ORDER,
+def report_runs(polls: DataFrame, condition: Column | None = None, spec: RunSpec = STATION_REPORT_ORDER,
                 split_hot: bool = True) -> Runs:
-    """Runs of ``condition`` over the open observations, in report order."""
+    """Runs of ``condition`` (default: no bikes) over the open observations, in report order."""
+    condition = no_bikes() if condition is None else condition
     cols = ["number", "download_date", "last_update", "available_bikes", "available_bike_stands", "bike_stands"]
     return detect_runs(open_only(polls).select(*cols), spec, condition, split_hot=split_hot)
 
 
-def episodes_with_start(polls: DataFrame, condition: Column = EMPTY, split_hot: bool = True,
+def episodes_with_start(polls: DataFrame, condition: Column | None = None, split_hot: bool = True,
                         poll_minutes: int = POLL_MINUTES) -> DataFrame:
     """One row per episode: ``number, episode_seq, download_date, bike_stands, duration_minutes``.
 
@@ -86,7 +93,7 @@ def observation_runs(polls: DataFrame, split_hot: bool = True) -> DataFrame:
 
 def full_station_episodes(polls: DataFrame, split_hot: bool = True) -> DataFrame:
     """Runs of open observations with no free dock (``available_bike_stands = 0``)."""
-    ep = episodes_with_start(polls, FULL, split_hot=split_hot)
+    ep = episodes_with_start(polls, no_docks(), split_hot=split_hot)
     return ep.select("number", "episode_seq", epoch_seconds("download_date").alias("start_ts"),
                      "duration_minutes", "bike_stands")
 
@@ -113,7 +120,7 @@ def station_episode_hours(polls: DataFrame, station: int = 1013) -> DataFrame:
     """Episode lengths in hours at one station, all statuses, in poll order."""
     one = polls.where(F.col("number") == station).select(
         "number", "download_date", "last_update", "available_bikes", "bike_stands", "available_bike_stands")
-    runs = detect_runs(one, STATION_POLL_ORDER, EMPTY).runs()
+    runs = detect_runs(one, STATION_POLL_ORDER, no_bikes()).runs()
     return runs.select(F.col("run_seq").alias("episode_seq"),
                        (F.col("run_rows") / F.lit(3.0)).alias("hours"))
 
@@ -122,7 +129,7 @@ def station_outage_totals(polls: DataFrame, split_hot: bool = True) -> DataFrame
     """Per station with open rows: open and empty rows, episodes, minutes, longest, empty share."""
     counts = open_only(polls).groupBy("number").agg(
         F.count(F.lit(1)).alias("open_rows"),
-        F.count(F.when(EMPTY, 1)).alias("empty_rows"))
+        F.count(F.when(no_bikes(), 1)).alias("empty_rows"))
     eps = episodes_with_start(polls, split_hot=split_hot).groupBy("number").agg(
         F.count(F.lit(1)).alias("episodes"), F.max("duration_minutes").alias("longest_minutes"))
     out = counts.join(eps, "number", "left")
@@ -147,7 +154,7 @@ def longest_outages(polls: DataFrame, k: int = 50, split_hot: bool = True) -> Da
 
 def top_outage_stations(polls: DataFrame, registry: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` stations with the most open empty minutes, with the registry postal code."""
-    mins = (open_only(polls).where(EMPTY).groupBy("number")
+    mins = (open_only(polls).where(no_bikes()).groupBy("number")
             .agg((F.count(F.lit(1)) * POLL_MINUTES).cast("long").alias("outage_minutes")))
     order = [F.desc("outage_minutes"), F.asc("number")]
     top = mins.orderBy(*order).limit(k)
@@ -207,7 +214,7 @@ WITH o AS (
 OUTAGE_EPISODES_SQL = _EPISODE_BASE_SQL + """
 , dim AS (
   SELECT coalesce(e.number, r.number) AS number, e.station_type, r.cp AS postal_code
-  FROM elevated_stations e FULL OUTER JOIN station_registry r ON e.number = r.number
+  FROM elevated_stations e no_docks() OUTER JOIN station_registry r ON e.number = r.number
 ), j AS (
   SELECT CAST(ep.number * 100000 + ep.episode_seq AS BIGINT) AS episode_id, ep.number,
          CAST(ep.episode_seq AS BIGINT) AS episode_seq, make_timestamp(ep.download_date * 1000000) AS download_ts,

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.functions.time import utc_day
 from dockwatch.operators.runs import STATION_REPORT_ORDER, detect_runs, hot_widths
-from dockwatch.plans.episodes import EMPTY
+from dockwatch.plans.episodes import no_bikes
 from dockwatch.plans.observations import POLL_MINUTES, episode_id, open_only
 from dockwatch.session import materialize, sized_broadcast
 
@@ -51,7 +51,7 @@ class EpisodeState:
         """Episodes of ``history`` with the state needed to extend them."""
         rows = open_only(history).select(*_COLS)
         widths = materialize(hot_widths(rows, STATION_REPORT_ORDER), "episode_widths")
-        runs = detect_runs(rows, STATION_REPORT_ORDER, EMPTY, widths=widths)
+        runs = detect_runs(rows, STATION_REPORT_ORDER, no_bikes(), widths=widths)
         pieces = runs.pieces(_FIRST)
         episodes = materialize(_episodes(runs.runs_from_groups(pieces, _FIRST)), "episodes")
         return EpisodeState(widths, pieces, episodes)
@@ -59,12 +59,12 @@ class EpisodeState:
     def update(self, history: DataFrame, new_rows: DataFrame) -> EpisodeState:
         """State after adding ``new_rows`` to a table whose earlier rows are ``history``."""
         new_open = open_only(new_rows).select(*_COLS)
-        probe = detect_runs(new_open, STATION_REPORT_ORDER, EMPTY, widths=self.widths)
+        probe = detect_runs(new_open, STATION_REPORT_ORDER, no_bikes(), widths=self.widths)
         touched = sized_broadcast(materialize(probe.rows.select("number", "_b").distinct(), "touched_buckets"))
         old_open = open_only(history).select(*_COLS)
-        old_in_touched = (detect_runs(old_open, STATION_REPORT_ORDER, EMPTY, widths=self.widths).rows
+        old_in_touched = (detect_runs(old_open, STATION_REPORT_ORDER, no_bikes(), widths=self.widths).rows
                           .join(touched, ["number", "_b"], "left_semi").select(*_COLS))
-        redo = detect_runs(old_in_touched.unionByName(new_open), STATION_REPORT_ORDER, EMPTY, widths=self.widths)
+        redo = detect_runs(old_in_touched.unionByName(new_open), STATION_REPORT_ORDER, no_bikes(), widths=self.widths)
         fresh = redo.pieces(_FIRST)
         kept = self.pieces.join(touched, ["number", "_b"], "left_anti")
         pieces = materialize(kept.unionByName(fresh), "run_pieces")

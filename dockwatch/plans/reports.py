@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.functions.time import epoch_seconds, month_start, utc_day, utc_hour, weekday_index, weekday_name
@@ -11,8 +11,12 @@ from dockwatch.operators.spells import constant_spells
 from dockwatch.plans.observations import OBSERVATION_COLUMNS, open_only
 from dockwatch.session import sized_broadcast
 
-EMPTY = F.col("available_bikes") == 0
-IS_OPEN = F.col("status") == "OPEN"
+def _empty() -> Column:
+    return F.col("available_bikes") == 0
+
+def _is_open() -> Column:
+    return F.col("status") == "OPEN"
+
 STORED_COLUMNS = (*OBSERVATION_COLUMNS, "contract_name")
 
 
@@ -22,7 +26,7 @@ def empty_by_weekday_station(polls: DataFrame) -> DataFrame:
     Counts are pre-aggregated per station and weekday before the rollup, so
     the rollup's row expansion runs on the small aggregate, not on the rows.
     """
-    pre = (polls.where(EMPTY)
+    pre = (polls.where(_empty())
            .groupBy(weekday_name(epoch_seconds("download_date")).alias("weekday_name"), "number")
            .agg(F.count(F.lit(1)).alias("_c")))
     pre = pre.withColumn("station_label", F.col("number").cast("string"))
@@ -37,7 +41,7 @@ def empty_by_postcode_station(polls: DataFrame, dimension: DataFrame) -> DataFra
     Stations outside the dimension drop; a number repeated in the dimension
     counts once per repeat.  Aggregated per station before the join.
     """
-    pre = polls.where(EMPTY).groupBy("number").agg(
+    pre = polls.where(_empty()).groupBy("number").agg(
         F.count(F.lit(1)).alias("_c"), F.sum("bike_stands").alias("_s"))
     j = pre.join(sized_broadcast(dimension.select("number", "postal_code")), "number")
     j = j.withColumn("station_label", F.col("number").cast("string"))
@@ -52,7 +56,7 @@ def outage_by_hour(polls: DataFrame) -> DataFrame:
     rows = open_only(polls).where(F.col("available_bikes").isNotNull())
     ts = epoch_seconds("download_date")
     out = rows.groupBy(weekday_index(ts).alias("weekday_index"), utc_hour("download_date").alias("hour")).agg(
-        F.count(F.lit(1)).alias("open_rows"), F.count(F.when(EMPTY, 1)).alias("empty_rows"))
+        F.count(F.lit(1)).alias("open_rows"), F.count(F.when(_empty(), 1)).alias("empty_rows"))
     return out.select("weekday_index", "hour", F.col("open_rows").cast("long").alias("open_rows"),
                       F.col("empty_rows").cast("long").alias("empty_rows"),
                       (F.col("empty_rows") / F.col("open_rows")).alias("empty_share"))
@@ -65,7 +69,7 @@ def station_hourly_profile(polls: DataFrame) -> DataFrame:
     out = rows.groupBy("number", weekday_index(ts).alias("weekday_index"),
                        utc_hour("download_date").alias("hour")).agg(
         F.count(F.lit(1)).alias("rows"), F.avg("available_bikes").alias("mean_bikes"),
-        F.count(F.when(EMPTY, 1)).alias("_e"))
+        F.count(F.when(_empty(), 1)).alias("_e"))
     return out.select("number", "weekday_index", "hour", F.col("rows").cast("long").alias("rows"),
                       F.col("mean_bikes").cast("double").alias("mean_bikes"),
                       (F.col("_e") / F.col("rows")).alias("empty_share"))
@@ -74,8 +78,8 @@ def station_hourly_profile(polls: DataFrame) -> DataFrame:
 def station_daily_summary(polls: DataFrame) -> DataFrame:
     """Per station and UTC day: rows, open and empty rows, range and mean of bikes."""
     out = polls.groupBy("number", utc_day("download_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count(F.when(IS_OPEN, 1)).alias("open_rows"),
-        F.count(F.when(IS_OPEN & EMPTY, 1)).alias("empty_rows"),
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(_is_open(), 1)).alias("open_rows"),
+        F.count(F.when(_is_open() & _empty(), 1)).alias("empty_rows"),
         F.min("available_bikes").alias("min_bikes"), F.max("available_bikes").alias("max_bikes"),
         F.avg("available_bikes").alias("mean_bikes"))
     return out.select("number", "day", *[F.col(c).cast("long").alias(c) for c in ("rows", "open_rows", "empty_rows")],
@@ -114,9 +118,9 @@ def network_availability_timeline(polls: DataFrame) -> DataFrame:
     distinct = rows.distinct()
     per_station = distinct.groupBy("download_date", "number").agg(
         F.sum("available_bikes").alias("_bikes"),
-        F.max(IS_OPEN.cast("int")).alias("_open"),
-        F.max((IS_OPEN & EMPTY).cast("int")).alias("_empty"),
-        F.max((IS_OPEN & (F.col("available_bike_stands") == 0)).cast("int")).alias("_full"))
+        F.max(_is_open().cast("int")).alias("_open"),
+        F.max((_is_open() & _empty()).cast("int")).alias("_empty"),
+        F.max((_is_open() & (F.col("available_bike_stands") == 0)).cast("int")).alias("_full"))
     out = per_station.groupBy("download_date").agg(
         F.count(F.lit(1)).alias("stations"), F.sum(F.coalesce("_open", F.lit(0))).alias("open_stations"),
         F.sum(F.coalesce("_empty", F.lit(0))).alias("empty_stations"),
@@ -126,19 +130,20 @@ def network_availability_timeline(polls: DataFrame) -> DataFrame:
                         ("stations", "open_stations", "empty_stations", "full_stations", "bikes")])
 
 
-# Data-quality checks, in report order: name and failing-row predicate.
-QUALITY_CHECKS = (
-    ("null_status", F.col("status").isNull()),
-    ("unknown_status", F.col("status").isNotNull() & ~F.col("status").isin("OPEN", "CLOSED")),
-    ("null_bikes", F.col("available_bikes").isNull()),
-    ("null_capacity", F.col("bike_stands").isNull()),
-    ("null_last_update", F.col("last_update").isNull()),
-    ("bikes_over_capacity", (F.col("available_bikes") + F.col("available_bike_stands")) > F.col("bike_stands")),
-    ("negative_count", (F.col("available_bikes") < 0) | (F.col("bike_stands") < 0)
-     | (F.col("available_bike_stands") < 0)),
-    ("report_after_poll", F.col("last_update") > F.col("download_date") * 1000),
-    ("closed_with_bikes", (F.col("status") == "CLOSED") & (F.col("available_bikes") > 0)),
-)
+def quality_checks() -> tuple[tuple[str, Column], ...]:
+    """Data-quality checks, in report order: name and failing-row predicate."""
+    return (
+        ("null_status", F.col("status").isNull()),
+        ("unknown_status", F.col("status").isNotNull() & ~F.col("status").isin("OPEN", "CLOSED")),
+        ("null_bikes", F.col("available_bikes").isNull()),
+        ("null_capacity", F.col("bike_stands").isNull()),
+        ("null_last_update", F.col("last_update").isNull()),
+        ("bikes_over_capacity", (F.col("available_bikes") + F.col("available_bike_stands")) > F.col("bike_stands")),
+        ("negative_count", (F.col("available_bikes") < 0) | (F.col("bike_stands") < 0)
+         | (F.col("available_bike_stands") < 0)),
+        ("report_after_poll", F.col("last_update") > F.col("download_date") * 1000),
+        ("closed_with_bikes", (F.col("status") == "CLOSED") & (F.col("available_bikes") > 0)),
+    )
 
 
 def observation_quality_report(polls: DataFrame) -> DataFrame:
@@ -146,16 +151,16 @@ def observation_quality_report(polls: DataFrame) -> DataFrame:
 
     All checks run in one pass with map-side partial counts.
     """
-    aggs = [F.count(F.when(pred, 1)).alias(name) for name, pred in QUALITY_CHECKS]
+    aggs = [F.count(F.when(pred, 1)).alias(name) for name, pred in quality_checks()]
     totals = polls.agg(F.count(F.lit(1)).alias("_total"), *aggs)
     pairs = F.array(*[F.struct(F.lit(name).alias("check"), F.col(name).cast("long").alias("rows"))
-                      for name, _ in QUALITY_CHECKS])
+                      for name, _ in quality_checks()])
     return totals.select(F.inline(pairs), F.col("_total").cast("long").alias("total_rows"))
 
 
 def quality_quarantine(polls: DataFrame) -> DataFrame:
     """Every row failing a check, once per failed check, with the check name."""
-    names = F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in QUALITY_CHECKS]))
+    names = F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in quality_checks()]))
     return polls.select(F.explode(names).alias("check"), *polls.columns)
 
 

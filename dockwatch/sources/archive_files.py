@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from dockwatch.session import fresh_dir, sized_broadcast
@@ -53,7 +54,7 @@ def decode_bytes(data: bytes | None) -> tuple[str | None, str | None]:
         return None, "not utf-8"
 
 
-@pandas_udf("text string, error string")
+@pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("error", T.StringType())]))
 def decode_archive(content: pd.Series) -> pd.DataFrame:
     """Vectorised wrapper of :func:`decode_bytes` over a batch of files."""
     out = [decode_bytes(b) for b in content]

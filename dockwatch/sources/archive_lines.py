@@ -108,12 +108,16 @@ def strict_read(lines: DataFrame) -> DataFrame:
     array of objects, or that holds a field of the wrong type, raises an
     error naming its file and line number, so nothing is returned or written.
     """
-    judged = with_line_verdict(lines.select("file_name", "line_no", "line")).where(~F.col("_blank"))
+    judged = with_line_verdict(lines.select("file_name", "line_no", "line"))
     empty = F.coalesce(F.size("_els") == 0, F.lit(False))
     where = F.concat(F.lit("malformed archive line "), F.col("file_name"), F.lit(":"),
                      F.col("line_no").cast("string"))
-    checked = judged.where(~empty).withColumn(
-        "_els", F.when(F.col("_kept"), F.col("_els")).otherwise(F.raise_error(where).cast(_ELEMENTS)))
+    # The condition for raising holds only for truly malformed lines, so it is
+    # safe wherever the optimizer chooses to evaluate it.
+    malformed = ~F.col("_blank") & ~empty & ~F.col("_kept")
+    checked = judged.withColumn(
+        "_els", F.when(malformed, F.raise_error(where).cast(_ELEMENTS)).otherwise(F.col("_els")))
+    checked = checked.where(~F.col("_blank") & ~empty)
     rows = field_error_flags(explode_objects(checked))
     wrong = F.concat(where, F.lit(" element "), F.col("_pos").cast("string"), F.lit(" field "),
                      F.col("_bad")[0]["field"], F.lit(" value "), F.col("_bad")[0]["raw_value"])

@@ -26,7 +26,9 @@ from dockwatch.session import sized_broadcast
 from dockwatch.functions.time import epoch_seconds
 from dockwatch.streaming.state import EpochStore, VersionedTable, run_to_end
 
-EMPTY = F.col("available_bikes") == 0
+def _empty():
+    return F.col("available_bikes") == 0
+
 
 
 def _complete(agg: DataFrame, work: str) -> VersionedTable:
@@ -47,7 +49,7 @@ def station_state(stream: DataFrame, work: str) -> DataFrame:
 def empty_counts(stream: DataFrame, work: str) -> DataFrame:
     """Per station and UTC day with an empty row: all rows and empty rows."""
     agg = stream.groupBy("number", utc_day("download_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count(F.when(EMPTY, 1)).alias("empty_rows"))
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(_empty(), 1)).alias("empty_rows"))
     out = _complete(agg, work).latest()
     return out.where(F.col("empty_rows") > 0).select(
         "number", "day", F.col("rows").cast("long").alias("rows"), F.col("empty_rows").cast("long").alias("empty_rows"))

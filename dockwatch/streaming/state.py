@@ -25,12 +25,14 @@ POLL_SCHEMA = T.StructType([
 
 def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files arriving at ``path`` (a folder, or one file)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    """Stream the Parquet files arriving at ``path`` (a folder, a glob, or one file)."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if any(ch in path for ch in "*?[{"):
+        return reader.parquet(path)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.getFileStatus(jpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", jpath.getName()).parquet(jpath.getParent().toString())
