@@ -466,3 +466,101 @@ def outage_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(spark, table(spark, data_dir, "station_polls"), table(spark, data_dir, "archive_files"),
                    table(spark, data_dir, "station_registry"), table(spark, data_dir, "elevated_stations"),
                    fresh_dir(spark, "outage_refresh"))
+
+
+# Single operators over the stored observations, for direct use and checks.
+
+def keep_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored polls keeping the seven observation fields that exist."""
+    from dockwatch.plans.observations import keep_columns as keep
+    return keep(_polls(spark, data_dir))
+
+
+def drop_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored polls without the network name."""
+    from dockwatch.plans.observations import drop_contract as drop
+    return drop(_polls(spark, data_dir))
+
+
+def station_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry projected to station number and postal code."""
+    use_utc(spark)
+    return ST.station_postcodes(table(spark, data_dir, "station_registry"))
+
+
+def open_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations of open stations."""
+    from dockwatch.plans.observations import open_only as keep_open
+    return keep_open(_polls(spark, data_dir))
+
+
+def empty_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations with no bikes."""
+    from dockwatch.plans.observations import empty_only as keep_empty
+    return keep_empty(_polls(spark, data_dir))
+
+
+def empty_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations with complementary empty and stocked flags."""
+    from dockwatch.plans.observations import with_empty_flags
+    return with_empty_flags(_polls(spark, data_dir))
+
+
+def label_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty observations with unit weight, station label, weekday and UTC time."""
+    from dockwatch.functions.time import epoch_seconds, weekday_name
+    from dockwatch.plans.observations import empty_only as keep_empty
+    e = keep_empty(_polls(spark, data_dir))
+    return e.select("*", F.lit(1).cast("long").alias("empty_count"),
+                    F.col("number").cast("string").alias("station_label"),
+                    epoch_seconds("download_date").alias("download_ts"),
+                    weekday_name(epoch_seconds("download_date")).alias("weekday_name"))
+
+
+def empty_with_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty observations joined to the station dimension."""
+    from dockwatch.plans.observations import empty_only as keep_empty
+    return ST.with_station(keep_empty(_polls(spark, data_dir)), _dimension(spark, data_dir))
+
+
+def episodes_with_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episode first rows joined to the station dimension."""
+    return ST.with_station(E.episodes_with_start(_polls(spark, data_dir)), _dimension(spark, data_dir))
+
+
+def episode_first_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station, poll time and capacity of each episode's first row."""
+    return E.episodes_with_start(_polls(spark, data_dir)).select(
+        "number", "episode_seq", "download_date", "bike_stands")
+
+
+def snapshot_mean_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean capacity per poll (null when a capacity is missing)."""
+    return S.capacity_series(_polls(spark, data_dir)).select("snapshot_key", "mean_capacity")
+
+
+def snapshot_mean_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean poll time per poll, as a UTC timestamp."""
+    return S.capacity_series(_polls(spark, data_dir)).select("snapshot_key", "snapshot_ts")
+
+
+def order_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations sorted by station, then report time (nulls last), then poll time."""
+    return _polls(spark, data_dir).orderBy(F.asc("number"), F.asc_nulls_last("last_update"),
+                                           F.asc("download_date"))
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole stored observation table."""
+    return T.read_table(spark, f"{data_dir.rstrip('/')}/station_polls.parquet")
+
+
+def union_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored polls and parsed archive lines, unioned by name with missing columns null."""
+    return T.union_all([_polls(spark, data_dir), AL.tolerant_read(_lines(spark, data_dir))], fill=True)
+
+
+def union_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored polls and parsed archive lines on their shared columns, unioned by name."""
+    return T.union_all([_polls(spark, data_dir).select(*OBSERVATION_COLUMNS),
+                        AL.tolerant_read(_lines(spark, data_dir)).select(*OBSERVATION_COLUMNS)], fill=False)
