@@ -80,15 +80,20 @@ def field_error_flags(df: DataFrame) -> DataFrame:
 
     Adds ``_bad``: an array of ``(field, raw_value)`` structs, raw values as
     JSON text.  A field counts when it is present, not JSON null, and its
-    typed value came out null.
+    typed value came out null.  Only elements with a null numeric field can
+    hold such a value, so only those are parsed a second time.
     """
+    suspect = F.lit(False)
+    for f in NUMERIC_FIELDS:
+        suspect = suspect | F.col(f).isNull()
     v = F.parse_json(F.col("_obj"))
     bad = []
     for f in NUMERIC_FIELDS:
         raw = F.to_json(F.try_variant_get(v, f"$.{f}", "variant"))
-        wrong = raw.isNotNull() & (raw != "null") & F.col(f).isNull()
+        wrong = F.col(f).isNull() & raw.isNotNull() & (raw != "null")
         bad.append(F.when(wrong, F.struct(F.lit(f).alias("field"), raw.alias("raw_value"))))
-    return df.withColumn("_bad", F.array_compact(F.array(*bad)))
+    none = F.array().cast("array<struct<field:string,raw_value:string>>")
+    return df.withColumn("_bad", F.when(suspect, F.array_compact(F.array(*bad))).otherwise(none))
 
 
 def field_errors(lines: DataFrame) -> DataFrame:
