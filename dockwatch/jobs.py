@@ -49,9 +49,50 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, name)
 
 
+# Derived tables already written in this session, by name, data folder and
+# input version.  A report that needs one reads it instead of rebuilding it.
+_DERIVED: dict[tuple[str, str, tuple], str] = {}
+
+
+def _input_version(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> tuple:
+    """Size and modification time of each input table (files or folders)."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        summary = path.getFileSystem(conf).getContentSummary(path)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        out.append((name, summary.getLength(), summary.getFileCount(), status.getModificationTime()))
+    return tuple(out)
+
+
+def _derived(spark: SparkSession, data_dir: str, name: str, inputs: tuple[str, ...], build) -> DataFrame:
+    """A derived table written once per input version, then read back."""
+    key = (name, data_dir, _input_version(spark, data_dir, inputs))
+    path = _DERIVED.get(key)
+    if path is not None:
+        try:
+            return spark.read.parquet(path)
+        except Exception:  # the folder is gone: build it again
+            _DERIVED.pop(key, None)
+    path = fresh_dir(spark, name)
+    build().write.mode("errorifexists").parquet(path)
+    _DERIVED[key] = path
+    return spark.read.parquet(path)
+
+
+def _station_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored episodes of open stations, registry or not, with first-row time and capacity."""
+    return _derived(spark, data_dir, "station_episodes", ("station_polls",),
+                    lambda: E.episodes_with_start(_polls(spark, data_dir)))
+
+
 def _episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored outage-episode table that the distribution reports read."""
-    return _stored(E.outage_episodes(_polls(spark, data_dir), _dimension(spark, data_dir)), "outage_episodes")
+    use_utc(spark)
+    return _derived(spark, data_dir, "outage_episodes", ("station_polls", "station_registry", "elevated_stations"),
+                    lambda: E.outage_episodes_from(_station_episodes(spark, data_dir), _dimension(spark, data_dir)))
 
 
 # Outage episodes and their reports.
@@ -68,7 +109,7 @@ def observation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes of every outage episode at open stations, registry or not."""
-    return E.episode_minutes(_polls(spark, data_dir))
+    return E.minutes_of(_station_episodes(spark, data_dir))
 
 
 def full_station_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +129,12 @@ def station_episode_hours(spark: SparkSession, data_dir: str, station: int = 101
 
 def station_outage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: open and empty rows, episodes, minutes, longest and share."""
-    return E.station_outage_totals(_polls(spark, data_dir))
+    return E.station_outage_totals(_polls(spark, data_dir), episodes=_station_episodes(spark, data_dir))
 
 
 def longest_outages(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The k longest outage episodes of the network."""
-    return E.longest_outages(_polls(spark, data_dir), k)
+    return E.top_episodes(_station_episodes(spark, data_dir), k)
 
 
 def top_outage_stations(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -125,7 +166,7 @@ def approx_capacity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_episode_minutes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles of outage minutes."""
-    q = D.approx_quantiles(E.episode_minutes(_polls(spark, data_dir)), "duration_minutes")
+    q = D.approx_quantiles(_station_episodes(spark, data_dir), "duration_minutes")
     return q.selectExpr("p", "CAST(value AS BIGINT) AS minutes", "n AS episodes")
 
 
@@ -141,7 +182,7 @@ def hist_station_hours(spark: SparkSession, data_dir: str, station: int = 1013)
 
 def hist_episode_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of outage minutes over the network."""
-    return D.histogram(_stored(E.episode_minutes(_polls(spark, data_dir)), "episode_minutes"), "duration_minutes")
+    return D.histogram(_station_episodes(spark, data_dir), "duration_minutes")
 
 
 def hist_episode_capacity(spark: SparkSession, data_dir: str) -> DataFrame:

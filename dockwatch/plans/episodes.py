@@ -55,8 +55,12 @@ def episodes_with_start(polls: DataFrame, condition: Column | None = None, split
 
 def episode_minutes(polls: DataFrame, split_hot: bool = True) -> DataFrame:
     """Length in minutes of every episode at open stations, registry or not."""
-    ep = episodes_with_start(polls, split_hot=split_hot)
-    return ep.select("number", "episode_seq", episode_id().alias("episode_id"), "duration_minutes")
+    return minutes_of(episodes_with_start(polls, split_hot=split_hot))
+
+
+def minutes_of(episodes: DataFrame) -> DataFrame:
+    """``number, episode_seq, episode_id, duration_minutes`` of an episode table."""
+    return episodes.select("number", "episode_seq", episode_id().alias("episode_id"), "duration_minutes")
 
 
 def with_calendar(df: DataFrame, ts: str = "download_ts") -> DataFrame:
@@ -74,7 +78,12 @@ def outage_episodes(polls: DataFrame, dimension: DataFrame, split_hot: bool = Tr
     capacity, then episode id (nulls last).  A number repeated in the
     dimension repeats its episodes.
     """
-    ep = episodes_with_start(polls, split_hot=split_hot).withColumn("episode_id", episode_id())
+    return outage_episodes_from(episodes_with_start(polls, split_hot=split_hot), dimension)
+
+
+def outage_episodes_from(episodes: DataFrame, dimension: DataFrame) -> DataFrame:
+    """:func:`outage_episodes` from an already computed table of station episodes."""
+    ep = episodes.withColumn("episode_id", episode_id())
     ep = with_station(ep, dimension)
     ep = with_calendar(ep.withColumn("download_ts", epoch_seconds("download_date")))
     ep = ntile(ep, 4, "bike_stands", "episode_id", ("postal_code", "station_type"), out="capacity_quartile")
@@ -125,12 +134,14 @@ def station_episode_hours(polls: DataFrame, station: int = 1013) -> DataFrame:
                        (F.col("run_rows") / F.lit(3.0)).alias("hours"))
 
 
-def station_outage_totals(polls: DataFrame, split_hot: bool = True) -> DataFrame:
+def station_outage_totals(polls: DataFrame, split_hot: bool = True, episodes: DataFrame | None = None) -> DataFrame:
     """Per station with open rows: open and empty rows, episodes, minutes, longest, empty share."""
     counts = open_only(polls).groupBy("number").agg(
         F.count(F.lit(1)).alias("open_rows"),
         F.count(F.when(no_bikes(), 1)).alias("empty_rows"))
-    eps = episodes_with_start(polls, split_hot=split_hot).groupBy("number").agg(
+    if episodes is None:
+        episodes = episodes_with_start(polls, split_hot=split_hot)
+    eps = episodes.groupBy("number").agg(
         F.count(F.lit(1)).alias("episodes"), F.max("duration_minutes").alias("longest_minutes"))
     out = counts.join(eps, "number", "left")
     return out.select(
@@ -144,7 +155,11 @@ def station_outage_totals(polls: DataFrame, split_hot: bool = True) -> DataFrame
 
 def longest_outages(polls: DataFrame, k: int = 50, split_hot: bool = True) -> DataFrame:
     """The ``k`` longest episodes, ties by lower number then lower sequence."""
-    ep = episodes_with_start(polls, split_hot=split_hot)
+    return top_episodes(episodes_with_start(polls, split_hot=split_hot), k)
+
+
+def top_episodes(ep: DataFrame, k: int = 50) -> DataFrame:
+    """The ``k`` longest episodes of an episode table, ranked."""
     order = [F.desc("duration_minutes"), F.asc("number"), F.asc("episode_seq")]
     top = ep.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
