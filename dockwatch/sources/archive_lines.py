@@ -181,3 +181,80 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 def json_document_read(spark, path: str, schema: T.StructType = STATION_SCHEMA) -> DataFrame:
     """Read files that each hold one JSON array of records (possibly over many lines)."""
     return spark.read.schema(schema).json(path, multiLine=True)
+
+
+# DuckDB statements of the line rules, for checking the Spark readers.
+# A field fits a count column only when it is a JSON integer in range;
+# status keeps the text of any JSON value.
+_KEPT_LINES_SQL = """
+WITH l AS (
+  SELECT file_name, line_no, line FROM archive_lines
+  WHERE trim(line) <> '' AND json_valid(line) AND json_type(line) = 'ARRAY' AND json_array_length(line) > 0
+), k AS (
+  SELECT * FROM l
+  WHERE list_bool_and(list_transform(json_extract(line, '$[*]'), lambda x: json_type(x) = 'OBJECT'))
+), e AS (
+  SELECT file_name, line_no, line, json_extract(line, '$[*]') AS objs FROM k
+), o AS (
+  SELECT file_name, line_no, CAST(i AS INT) AS element, objs[i] AS o
+  FROM e, range(1, len(objs) + 1) t(i)
+)
+"""
+
+
+def _int_field(name: str, sql_type: str) -> str:
+    return (f"CASE WHEN json_type(o, '$.{name}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract_string(o, '$.{name}') AS {sql_type}) END")
+
+
+TOLERANT_READ_SQL = _KEPT_LINES_SQL + f"""
+SELECT file_name, line_no, {_int_field('number', 'BIGINT')} AS number,
+       CASE WHEN json_type(o, '$.status') <> 'NULL' THEN json_extract_string(o, '$.status') END AS status,
+       {_int_field('bike_stands', 'INT')} AS bike_stands, {_int_field('available_bikes', 'INT')} AS available_bikes,
+       {_int_field('available_bike_stands', 'INT')} AS available_bike_stands,
+       {_int_field('download_date', 'BIGINT')} AS download_date, {_int_field('last_update', 'BIGINT')} AS last_update
+FROM o
+"""
+
+FIELD_ERRORS_SQL = _KEPT_LINES_SQL + ", f AS (SELECT unnest(['number', 'bike_stands', 'available_bikes', " \
+    "'available_bike_stands', 'download_date', 'last_update']) AS field)" + """
+SELECT file_name, line_no, element, field, CAST(json_extract(o, '$.' || field) AS VARCHAR) AS raw_value
+FROM o, f
+WHERE json_extract(o, '$.' || field) IS NOT NULL AND json_type(o, '$.' || field) <> 'NULL'
+  AND NOT (json_type(o, '$.' || field) IN ('BIGINT', 'UBIGINT')
+           AND (field IN ('number', 'download_date', 'last_update')
+                OR TRY_CAST(json_extract_string(o, '$.' || field) AS INT) IS NOT NULL))
+"""
+
+LINE_REJECTS_SQL = """
+WITH v AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN NOT json_valid(line) THEN 'not_json'
+              WHEN json_type(line) <> 'ARRAY' THEN 'not_array'
+              WHEN json_array_length(line) = 0 THEN 'empty_array'
+              WHEN list_bool_and(list_transform(json_extract(line, '$[*]'), lambda x: json_type(x) = 'OBJECT'))
+                THEN 'kept'
+              ELSE 'non_object_element' END AS reason
+  FROM archive_lines WHERE trim(line) <> ''
+)
+SELECT file_name, line_no, reason, line FROM v WHERE reason <> 'kept'
+"""
+
+LINE_DUPLICATES_SQL = """
+SELECT min({'f': file_name, 'l': line_no}).f AS first_file, min({'f': file_name, 'l': line_no}).l AS first_line_no,
+       count(*) AS copies, count(DISTINCT file_name) AS files
+FROM archive_lines WHERE trim(line) <> '' GROUP BY line HAVING count(*) > 1
+"""
+
+LATE_LINES_SQL = _KEPT_LINES_SQL + """
+, p AS (
+  SELECT file_name, line_no, min(TRY_CAST(json_extract_string(o, '$.download_date') AS BIGINT)) AS first_poll
+  FROM o GROUP BY file_name, line_no
+)
+SELECT file_name, line_no, TRY_CAST(regexp_extract(file_name, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS file_day,
+       CAST(make_timestamp(first_poll * 1000000) AS DATE) AS poll_day
+FROM p
+WHERE first_poll IS NULL
+   OR CAST(make_timestamp(first_poll * 1000000) AS DATE)
+      IS DISTINCT FROM TRY_CAST(regexp_extract(file_name, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE)
+"""

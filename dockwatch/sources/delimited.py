@@ -67,3 +67,14 @@ SELECT number, name, cp AS postal_code,
        TRY_CAST(replace(trim(longitude), ',', '.') AS DOUBLE) AS longitude, bike_stands
 FROM station_registry
 """
+
+LIVE_POSITIONS_SQL = r"""
+SELECT number,
+       CASE WHEN regexp_matches(position, '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*,\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$')
+            THEN CAST(trim(split_part(position, ',', 1)) AS DOUBLE) END AS lat,
+       CASE WHEN regexp_matches(position, '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*,\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$')
+            THEN CAST(trim(split_part(position, ',', 2)) AS DOUBLE) END AS lng,
+       status, bike_stands, available_bikes,
+       CAST(TRY_CAST(last_update AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_update_ts
+FROM live_stations
+"""

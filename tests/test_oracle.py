@@ -4,7 +4,7 @@ import pytest
 
 from dockwatch import jobs
 from dockwatch.plans import distributions, episodes, observations, reports, snapshots, stations
-from dockwatch.sources import delimited
+from dockwatch.sources import archive_lines, delimited, tables
 from tests.oracle import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 
 CASES = {
@@ -52,6 +52,14 @@ CASES = {
     "stream_station_state": (jobs.stream_station_state, reports.STATION_LATEST_STATE_SQL),
     "stream_empty_counts": (jobs.stream_empty_counts, reports.STREAM_EMPTY_COUNTS_SQL),
     "stream_outage_episodes": (jobs.stream_outage_episodes, episodes.OUTAGE_EPISODES_SQL),
+    "stream_archive_ingest": (jobs.stream_archive_ingest, archive_lines.TOLERANT_READ_SQL),
+    "archive_lines_tolerant_read": (jobs.archive_lines_tolerant_read, archive_lines.TOLERANT_READ_SQL),
+    "archive_field_errors": (jobs.archive_field_errors, archive_lines.FIELD_ERRORS_SQL),
+    "archive_line_rejects": (jobs.archive_line_rejects, archive_lines.LINE_REJECTS_SQL),
+    "archive_line_duplicates": (jobs.archive_line_duplicates, archive_lines.LINE_DUPLICATES_SQL),
+    "late_archive_lines": (jobs.late_archive_lines, archive_lines.LATE_LINES_SQL),
+    "live_station_positions": (jobs.live_station_positions, delimited.LIVE_POSITIONS_SQL),
+    "observations_append": (jobs.observations_append, tables.APPEND_SQL),
 }
 
 
