@@ -20,18 +20,27 @@ from dockwatch.operators.runs import RunSpec, _order_cols, _with_bucket
 from dockwatch.session import materialize
 
 
-def constant_spells(df: DataFrame, spec: RunSpec, value: str, time_col: str, split_hot: bool = True) -> DataFrame:
+def constant_spells(df: DataFrame, spec: RunSpec, value: str, time_col: str, split_hot: bool = True,
+                    distinct_rows: bool = False) -> DataFrame:
     """One row per spell: ``key, spell_seq, value, rows, first_time, last_time, times``.
 
     ``times`` counts distinct values of ``time_col`` in the spell; the bucket
     must follow ``time_col`` (it is the first order column), so equal times
     never straddle two buckets.  Spells of a null value are returned too
-    (one per row) so callers can see the breaks; most drop them.
+    (one per row) so callers can see the breaks; most drop them.  With
+    ``distinct_rows`` exact repeats count once: when the order covers every
+    column, repeats are neighbours in the window and are dropped there,
+    without a separate shuffle to remove them.
     """
     k = spec.key
     base = _with_bucket(df, spec, split_hot)
     w = Window.partitionBy(k, "_b").orderBy(*_order_cols(spec))
     wr = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if distinct_rows:
+        same = F.lag(F.lit(1), 1).over(w).isNotNull()
+        for c in df.columns:
+            same = same & F.lag(c, 1).over(w).eqNullSafe(F.col(c))
+        base = base.withColumn("_repeat", same).where(~F.col("_repeat")).drop("_repeat")
     v, pv = F.col(value), F.lag(value, 1).over(w)
     new = F.when(v.isNull() | pv.isNull() | (v != pv), 1).otherwise(0)
     new_time = F.when(F.lag(time_col, 1).over(w).eqNullSafe(F.col(time_col)), 0).otherwise(1)

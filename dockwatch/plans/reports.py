@@ -110,12 +110,12 @@ def outage_by_station_type(episodes: DataFrame) -> DataFrame:
 def network_availability_timeline(polls: DataFrame) -> DataFrame:
     """Per poll: stations reporting, open, empty and full, and bikes in the network.
 
-    Exact repeats count once.  Rows are hash-partitioned by poll and station
-    once; removing repeats, the per-station step and the per-poll partial
-    sums then run without another exchange of the rows.
+    Exact repeats count once.  Three chained aggregations (distinct rows,
+    then per poll and station, then per poll) each combine map-side first,
+    so repeated rows and a station with many rows per poll collapse before
+    any shuffle and no key lands whole in one task.
     """
-    rows = polls.select(*STORED_COLUMNS).repartition("download_date", "number")
-    distinct = rows.distinct()
+    distinct = polls.select(*STORED_COLUMNS).distinct()
     per_station = distinct.groupBy("download_date", "number").agg(
         F.sum("available_bikes").alias("_bikes"),
         F.max(_is_open().cast("int")).alias("_open"),
@@ -198,8 +198,8 @@ POLL_SPELL_ORDER = RunSpec("number", ("download_date", "last_update", "bike_stan
 
 def stale_report_runs(polls: DataFrame, m: int = 3, split_hot: bool = True) -> DataFrame:
     """Spells of at least ``m`` polls in which a station repeated one report time."""
-    rows = polls.select(*OBSERVATION_COLUMNS).distinct()
-    spells = constant_spells(rows, POLL_SPELL_ORDER, "last_update", "download_date", split_hot)
+    rows = polls.select(*OBSERVATION_COLUMNS)
+    spells = constant_spells(rows, POLL_SPELL_ORDER, "last_update", "download_date", split_hot, distinct_rows=True)
     out = spells.where(F.col("value").isNotNull() & (F.col("rows") >= m))
     return out.select("number", F.col("first_time").alias("first_poll"), F.col("last_time").alias("last_poll"),
                       F.col("rows").alias("polls"), F.col("value").alias("last_update"))
