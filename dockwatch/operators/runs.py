@@ -102,14 +102,24 @@ def _hot_widths(df: DataFrame, spec: RunSpec) -> DataFrame:
 
 
 def hot_widths(df: DataFrame, spec: RunSpec) -> DataFrame:
-    """Public form of the hot-key width table, to be saved and reused."""
-    return _hot_widths(df, spec)
+    """The hot-key width table as a small local relation, to broadcast or save.
+
+    The top-k list has at most ``ceil(1 / hot_share)`` rows, so it is
+    gathered once (one aggregation job) and handed back as a local table:
+    every later use broadcasts it without running the aggregation again.
+    """
+    spark = df.sparkSession
+    rows = _hot_widths(df, spec).collect()
+    schema = f"{spec.key} BIGINT, _width BIGINT"
+    return spark.createDataFrame([(int(r[0]), int(r[1])) for r in rows if r[0] is not None], schema)
 
 
 def _with_bucket(df: DataFrame, spec: RunSpec, split_hot: bool, widths: DataFrame | None = None) -> DataFrame:
-    if widths is not None or split_hot:
-        widths = F.broadcast(widths if widths is not None else _hot_widths(df, spec))
-        df = df.join(widths, spec.key, "left")
+    if widths is None and split_hot:
+        widths = hot_widths(df, spec)
+    if widths is not None:
+        widths = F.broadcast(widths.withColumnRenamed(spec.key, "_hot_key"))
+        df = df.join(widths, F.col(spec.key) == F.col("_hot_key"), "left").drop("_hot_key")
         w = F.coalesce(F.col("_width"), F.lit(spec.bucket_ms))
     else:
         w = F.lit(spec.bucket_ms)
