@@ -317,8 +317,8 @@ def capacity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest observed state of every station."""
-    return R.station_latest_state(_polls(spark, data_dir))
+    """The latest observed state of every station, kept as a current-state table."""
+    return _stored(R.station_latest_state(_polls(spark, data_dir)), "station_state")
 
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.session import fresh_dir, sized_broadcast
+from dockwatch.session import fresh_dir, materialize, sized_broadcast
 from dockwatch.sources.archive_files import ingest_files
 from dockwatch.sources.archive_lines import FIELDS
 
@@ -46,7 +46,9 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, table_path: str, sta
     listing = files.select("path", "modification_time")
     done = loaded_versions(spark, table_path)
     todo = listing if done is None else listing.join(done, ["path", "modification_time"], "left_anti")
-    todo = sized_broadcast(todo)
+    # The list is written before the table is touched: the write below
+    # replaces partitions that this comparison reads.
+    todo = sized_broadcast(materialize(todo, "landing_todo"))
     chosen = files.join(todo, ["path", "modification_time"], "left_semi")
     rows, status = ingest_files(chosen.select("path", "content"), fresh_dir(spark, "incremental_staging"))
     versions = chosen.select("path", "modification_time")
