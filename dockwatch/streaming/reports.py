@@ -7,8 +7,10 @@ all rows.  No watermark is set, since no lateness bound may drop rows:
 * station state and daily counts are streaming aggregations whose state is
   one row per station (or station and day);
 * the poll timeline and the outage episodes depend on many rows at once, so
-  each micro-batch stores its raw rows and recomputes only the polls (or
-  stations) it touched, then rewrites the small result table.
+  each micro-batch stores its raw rows (partitioned by poll day, or by a
+  hash bucket of the station) and recomputes only the polls or stations it
+  touched, reading just their partitions, then rewrites the small result
+  table.
 """
 
 from __future__ import annotations
@@ -55,30 +57,39 @@ def empty_counts(stream: DataFrame, work: str) -> DataFrame:
         "number", "day", F.col("rows").cast("long").alias("rows"), F.col("empty_rows").cast("long").alias("empty_rows"))
 
 
-def _recompute_by_key(stream: DataFrame, work: str, key: str, report) -> VersionedTable:
+def _recompute_by_key(stream: DataFrame, work: str, key: str, part, report) -> VersionedTable:
     spark = stream.sparkSession
-    store = EpochStore(spark, f"{work}/rows")
+    store = EpochStore(spark, f"{work}/rows", part)
     table = VersionedTable(spark, f"{work}/result")
 
     def batch(df: DataFrame, epoch: int) -> None:
         store.add(df, epoch)
-        touched = sized_broadcast(spark.read.parquet(f"{store.path}/epoch={epoch}").select(key).distinct())
-        fresh = report(store.rows().join(touched, key, "left_semi"))
+        touched = sized_broadcast(store.batch(epoch).select("_part", key).distinct())
+        fresh = report(store.rows_for(touched, key))
+        keys = touched.select(key)
         prev = table.latest()
-        table.write(fresh if prev is None else prev.join(touched, key, "left_anti").unionByName(fresh), epoch)
+        table.write(fresh if prev is None else prev.join(keys, key, "left_anti").unionByName(fresh), epoch)
 
     run_to_end(stream, f"{work}/checkpoint", batch)
     return table
 
 
+def _poll_day():
+    return utc_day("download_date")
+
+
+def _station_bucket():
+    return F.pmod(F.xxhash64("number"), F.lit(256))
+
+
 def network_timeline(stream: DataFrame, work: str) -> DataFrame:
     """Per poll counts of the whole network, each late row updating its poll."""
-    return _recompute_by_key(stream, work, "download_date", network_availability_timeline).latest()
+    return _recompute_by_key(stream, work, "download_date", _poll_day, network_availability_timeline).latest()
 
 
 def outage_episodes(stream: DataFrame, dimension: DataFrame, work: str) -> DataFrame:
     """Outage episodes kept up to date as rows arrive; quartiles over the final set."""
-    table = _recompute_by_key(stream, work, "number", episodes_with_start)
+    table = _recompute_by_key(stream, work, "number", _station_bucket, episodes_with_start)
     ep = table.latest().withColumn("episode_id", episode_id())
     ep = with_station(ep, dimension)
     ep = with_calendar(ep.withColumn("download_ts", epoch_seconds("download_date")))

@@ -58,17 +58,29 @@ class VersionedTable:
 
 
 class EpochStore:
-    """Raw rows of a stream, one folder per micro-batch (idempotent on replay)."""
+    """Raw rows of a stream, one folder per micro-batch (idempotent on replay).
 
-    def __init__(self, spark: SparkSession, path: str):
+    Inside a batch folder rows are partitioned by ``_part``, a function of
+    the key the stream's report is recomputed by, so reading the rows of a
+    few touched keys prunes every other partition.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, part):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.part = part
 
     def add(self, df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch}")
+        (df.withColumn("_part", self.part()).write.mode("overwrite").partitionBy("_part")
+         .parquet(f"{self.path}/epoch={epoch}"))
+
+    def batch(self, epoch: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/epoch={epoch}")
 
-    def rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("epoch")
+    def rows_for(self, keys: DataFrame, key: str) -> DataFrame:
+        """Every stored row whose key is in ``keys`` (which carry ``_part``)."""
+        rows = self.spark.read.parquet(self.path)
+        return rows.join(keys, ["_part", key], "left_semi").drop("_part", "epoch")
 
 
 def run_to_end(df: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int], None] | None = None,
