@@ -78,8 +78,13 @@ class EpochStore:
         return self.spark.read.parquet(f"{self.path}/epoch={epoch}")
 
     def rows_for(self, keys: DataFrame, key: str) -> DataFrame:
-        """Every stored row whose key is in ``keys`` (which carry ``_part``)."""
-        rows = self.spark.read.parquet(self.path)
+        """Every stored row whose key is in ``keys`` (which carry ``_part``).
+
+        The touched partition values are few (a hash bucket count, or the
+        days of one batch), so they are listed and pruned before the scan.
+        """
+        parts = [r[0] for r in keys.select("_part").distinct().collect()]
+        rows = self.spark.read.parquet(self.path).where(F.col("_part").isin(parts))
         return rows.join(keys, ["_part", key], "left_semi").drop("_part", "epoch")
 
 
