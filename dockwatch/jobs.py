@@ -403,33 +403,18 @@ def archive_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Stored observation tables.
 
-def _stored_polls(spark: SparkSession, data_dir: str, keyed: bool = False) -> str:
-    """A month-partitioned observation table created from the stored polls.
-
-    A keyed table (for merges) holds one row per identity from the start.
-    """
-    path = fresh_dir(spark, "observations")
-    rows = _polls(spark, data_dir).select(*OBSERVATION_COLUMNS)
-    if keyed:
-        rows = rows.dropDuplicates(list(T.IDENTITY))
-    T.append_table(T.with_month(rows), path)
-    return path
-
-
-def observations_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observation table after appending the parsed archive lines."""
-    path = _stored_polls(spark, data_dir)
+def append_archive_observations(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
+    """Append the parsed archive lines to the month-partitioned table at ``table_path``, keeping every row."""
     batch = AL.tolerant_read(_lines(spark, data_dir)).select(*OBSERVATION_COLUMNS)
-    T.append_table(T.with_month(batch), path)
-    return T.read_table(spark, path).select(*OBSERVATION_COLUMNS, "month")
+    T.append_table(T.with_month(batch), table_path)
+    return T.read_table(spark, table_path).select(*OBSERVATION_COLUMNS, "month")
 
 
-def observations_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observation table after merging the parsed archive lines by identity."""
-    path = _stored_polls(spark, data_dir, keyed=True)
+def merge_archive_observations(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
+    """Merge the parsed archive lines into the table at ``table_path`` by identity, rewriting touched months."""
     batch = AL.tolerant_read(_lines(spark, data_dir)).select(*OBSERVATION_COLUMNS)
-    T.upsert_observations(spark, path, batch)
-    return T.read_table(spark, path).select(*OBSERVATION_COLUMNS)
+    T.upsert_observations(spark, table_path, batch)
+    return T.read_table(spark, table_path).select(*OBSERVATION_COLUMNS)
 
 
 def observations_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -489,17 +474,6 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return SR.archive_ingest(stream, fresh_dir(spark, "stream_archive_ingest"))
 
 
-def episodes_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Episodes of all but the last seven days, then extended with those days."""
-    from dockwatch.plans.incremental import EpisodeState, last_days_cut
-    polls = _polls(spark, data_dir)
-    cut = last_days_cut(polls)
-    history = polls.where(F.col("download_date") < cut)
-    recent = polls.where(F.col("download_date") >= cut)
-    state = EpisodeState.build(history)
-    return state.update(history, recent).episodes
-
-
 def outage_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load new files, extend observations, rebuild dimension, episodes and reports."""
     from dockwatch.plans.refresh import refresh

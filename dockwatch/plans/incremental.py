@@ -22,7 +22,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwatch.functions.time import utc_day
 from dockwatch.operators.runs import STATION_REPORT_ORDER, detect_runs, hot_widths
 from dockwatch.plans.episodes import no_bikes
 from dockwatch.plans.observations import POLL_MINUTES, episode_id, open_only
@@ -74,9 +73,9 @@ class EpisodeState:
         return EpisodeState(self.widths, pieces, materialize(episodes, "episodes"))
 
 
-def last_days_cut(polls: DataFrame, days: int = 7) -> int:
-    """First poll time of the last ``days`` UTC days of the table."""
-    last_day = polls.agg(F.max(utc_day("download_date"))).first()[0]
-    first = polls.where(utc_day("download_date") >= F.date_sub(F.lit(last_day), days - 1)).agg(
-        F.min("download_date")).first()[0]
-    return int(first)
+def extend_episodes(history: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Episodes of ``history`` plus ``new_rows``, built from the stored state of ``history``.
+
+    Only the station buckets that ``new_rows`` fall in are detected again.
+    """
+    return EpisodeState.build(history).update(history, new_rows).episodes

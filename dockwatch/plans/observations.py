@@ -57,3 +57,10 @@ def station_series(polls: DataFrame, station: int = 1013) -> DataFrame:
 STATION_SERIES_SQL = """
 SELECT make_timestamp(download_date * 1000000) AS download_ts, available_bikes FROM station_polls WHERE number = 1013
 """
+
+# DuckDB statements of the single projections and filters above, over the stored polls.
+_OBSERVATION_LIST = ", ".join(OBSERVATION_COLUMNS)
+KEEP_COLUMNS_SQL = f"SELECT {_OBSERVATION_LIST} FROM station_polls"
+DROP_CONTRACT_SQL = "SELECT * EXCLUDE (contract_name) FROM station_polls"
+OPEN_ONLY_SQL = "SELECT * FROM station_polls WHERE status = 'OPEN'"
+EMPTY_ONLY_SQL = "SELECT * FROM station_polls WHERE available_bikes = 0"

@@ -1,4 +1,4 @@
-"""Station dimension and reference-list reconciliation."""
+"""Station dimension and registry-against-feed reconciliation."""
 
 from __future__ import annotations
 

@@ -96,17 +96,12 @@ def upsert_observations(spark: SparkSession, path: str, batch: DataFrame) -> Non
     merged = with_month(merge_observations(touched, batch))
     staged = fresh_dir(spark, "merge_staging")
     merged.write.mode("errorifexists").partitionBy("month").parquet(staged)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    spark.read.parquet(staged).write.mode("overwrite").partitionBy("month").parquet(path)
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(path))
 
 
-def _append_statement() -> str:
-    from dockwatch.sources.archive_lines import TOLERANT_READ_SQL
-    cols = "number, status, bike_stands, available_bikes, available_bike_stands, download_date, last_update"
-    month = "CAST(date_trunc('month', make_timestamp(download_date * 1000000)) AS DATE) AS month"
-    return (f"WITH batch AS ({TOLERANT_READ_SQL}), u AS (SELECT {cols} FROM station_polls "
-            f"UNION ALL SELECT {cols} FROM batch) SELECT {cols}, {month} FROM u")
+# DuckDB statement of a whole scan of the stored polls.
+TABLE_SCAN_SQL = "SELECT * FROM station_polls"
 
-
-# DuckDB statement of the table after appending the parsed archive lines.
-APPEND_SQL = _append_statement()
+# DuckDB statement of the exported observations as read back: the seven stored fields.
+CSV_EXPORT_SQL = "SELECT " + ", ".join(OBSERVATION_COLUMNS) + " FROM station_polls"

@@ -48,7 +48,6 @@ CASES = {
     "station_dimension": (jobs.station_dimension, stations.STATION_DIMENSION_SQL),
     "registry_feed_reconcile": (jobs.registry_feed_reconcile, reports.REGISTRY_FEED_RECONCILE_SQL),
     "station_registry_load": (jobs.station_registry_load, delimited.REGISTRY_LOAD_SQL),
-    "episodes_incremental_update": (jobs.episodes_incremental_update, episodes.EPISODE_MINUTES_SQL),
     "stream_station_state": (jobs.stream_station_state, reports.STATION_LATEST_STATE_SQL),
     "stream_empty_counts": (jobs.stream_empty_counts, reports.STREAM_EMPTY_COUNTS_SQL),
     "stream_outage_episodes": (jobs.stream_outage_episodes, episodes.OUTAGE_EPISODES_SQL),
@@ -59,7 +58,12 @@ CASES = {
     "archive_line_duplicates": (jobs.archive_line_duplicates, archive_lines.LINE_DUPLICATES_SQL),
     "late_archive_lines": (jobs.late_archive_lines, archive_lines.LATE_LINES_SQL),
     "live_station_positions": (jobs.live_station_positions, delimited.LIVE_POSITIONS_SQL),
-    "observations_append": (jobs.observations_append, tables.APPEND_SQL),
+    "table_scan": (jobs.table_scan, tables.TABLE_SCAN_SQL),
+    "observations_csv_export": (jobs.observations_csv_export, tables.CSV_EXPORT_SQL),
+    "keep_columns": (jobs.keep_columns, observations.KEEP_COLUMNS_SQL),
+    "drop_contract": (jobs.drop_contract, observations.DROP_CONTRACT_SQL),
+    "open_only": (jobs.open_only, observations.OPEN_ONLY_SQL),
+    "empty_only": (jobs.empty_only, observations.EMPTY_ONLY_SQL),
 }
 
 
