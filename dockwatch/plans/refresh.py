@@ -7,15 +7,18 @@ One run
 2. appends the stored polls and the landed rows to the month-partitioned
    observation table,
 3. rebuilds the station dimension,
-4. writes the outage-episode table once, and
+4. writes the episode table of every open station once (one run
+   detection), and the outage episodes at known stations from it, and
 5. rewrites every outage report from those stored tables.
 
-Each output is a Parquet folder under ``base``; the run returns one row per
-output with its row count.
+The reports are independent small jobs, so a few are submitted at once and
+share the cluster.  Each output is a Parquet folder under ``base``; the run
+returns one row per output with its row count.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +32,9 @@ from dockwatch.plans.stations import station_dimension
 from dockwatch.sources import incremental as INC
 from dockwatch.sources import tables as T
 
+# Report writes submitted at once; each is a small job over stored tables.
+REPORT_WRITERS = 4
+
 
 def refresh(spark: SparkSession, polls: DataFrame, files: DataFrame, registry: DataFrame,
             elevated: DataFrame, base: str) -> DataFrame:
@@ -42,13 +48,15 @@ def refresh(spark: SparkSession, polls: DataFrame, files: DataFrame, registry: D
 
     station_dimension(registry, elevated).write.parquet(f"{base}/station_dimension")
     dim = spark.read.parquet(f"{base}/station_dimension")
-    E.outage_episodes(obs, dim).write.parquet(f"{base}/outage_episodes")
+    E.episodes_with_start(obs).write.parquet(f"{base}/station_episodes")
+    station_eps = spark.read.parquet(f"{base}/station_episodes")
+    E.outage_episodes_from(station_eps, dim).write.parquet(f"{base}/outage_episodes")
     eps = spark.read.parquet(f"{base}/outage_episodes")
 
     outputs = {
-        "episode_minutes": E.episode_minutes(obs),
+        "episode_minutes": E.minutes_of(station_eps),
         "current_outages": E.current_outages(obs),
-        "station_outage_totals": E.station_outage_totals(obs),
+        "station_outage_totals": E.station_outage_totals(obs, episodes=station_eps),
         "empty_by_weekday_station": R.empty_by_weekday_station(obs),
         "empty_by_postcode_station": R.empty_by_postcode_station(obs, dim),
         "outage_by_hour": R.outage_by_hour(obs),
@@ -63,9 +71,12 @@ def refresh(spark: SparkSession, polls: DataFrame, files: DataFrame, registry: D
         "monthly_outage_by_postcode": R.monthly_outage_by_postcode(eps),
         "outage_by_station_type": R.outage_by_station_type(eps),
     }
-    for name, df in outputs.items():
-        df.write.parquet(f"{base}/reports/{name}")
-    written = ["observations", "station_dimension", "outage_episodes"] + [f"reports/{n}" for n in outputs]
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        pending = [pool.submit(df.write.parquet, f"{base}/reports/{name}") for name, df in outputs.items()]
+        for job in pending:
+            job.result()
+    written = ["observations", "station_dimension", "station_episodes", "outage_episodes"]
+    written += [f"reports/{n}" for n in outputs]
     counts = [spark.read.parquet(f"{base}/{w}").agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(w).alias("output"), F.col("rows").cast("long")) for w in written]
     return reduce(DataFrame.unionByName, counts)

@@ -51,11 +51,9 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, table_path: str, sta
     todo = sized_broadcast(materialize(todo, "landing_todo"))
     chosen = files.join(todo, ["path", "modification_time"], "left_semi")
     rows, status = ingest_files(chosen.select("path", "content"), fresh_dir(spark, "incremental_staging"))
-    versions = chosen.select("path", "modification_time")
-    out = (rows.join(F.broadcast(versions), "path")
-           .withColumn("file_key", _file_key(F.col("path"))))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out.write.mode("overwrite").partitionBy("file_key").parquet(table_path)
+    out = rows.join(todo, "path").withColumn("file_key", _file_key(F.col("path")))
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_key").parquet(table_path))
     status.write.mode("append").parquet(status_path)
     return status
 
