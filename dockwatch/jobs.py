@@ -284,6 +284,11 @@ def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.station_daily_summary(_polls(spark, data_dir))
 
 
+def station_outage_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day: open polls, empty polls and minutes empty while open."""
+    return R.station_outage_calendar(_polls(spark, data_dir))
+
+
 def network_availability_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll: stations reporting, open, empty, full, and bikes."""
     return R.network_availability_timeline(_polls(spark, data_dir))

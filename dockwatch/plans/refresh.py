@@ -13,7 +13,8 @@ One run
 
 The reports are independent small jobs, so a few are submitted at once and
 share the cluster.  Each output is a Parquet folder under ``base``; the run
-returns one row per output with its row count.
+returns one row per output with its row count and the latest poll time it
+covers, to check that a run finished and is fresh.
 """
 
 from __future__ import annotations
@@ -60,6 +61,7 @@ def refresh(spark: SparkSession, polls: DataFrame, files: DataFrame, registry: D
         "empty_by_weekday_station": R.empty_by_weekday_station(obs),
         "empty_by_postcode_station": R.empty_by_postcode_station(obs, dim),
         "outage_by_hour": R.outage_by_hour(obs),
+        "station_outage_calendar": R.station_outage_calendar(obs),
         "capacity_summary": D.capacity_summary(obs),
         "hist_episode_capacity": D.histogram(eps, "bike_stands"),
         "density_by_postcode": D.weighted_hour_density(eps, ["postal_code"]),
@@ -77,6 +79,19 @@ def refresh(spark: SparkSession, polls: DataFrame, files: DataFrame, registry: D
             job.result()
     written = ["observations", "station_dimension", "station_episodes", "outage_episodes"]
     written += [f"reports/{n}" for n in outputs]
-    counts = [spark.read.parquet(f"{base}/{w}").agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(w).alias("output"), F.col("rows").cast("long")) for w in written]
-    return reduce(DataFrame.unionByName, counts)
+    return reduce(DataFrame.unionByName, [_summary(spark.read.parquet(f"{base}/{w}"), w) for w in written])
+
+
+def _summary(df: DataFrame, name: str) -> DataFrame:
+    """``output, rows, latest_poll_ts``: size of one written table and the last poll time it covers.
+
+    The poll time is null for outputs that keep no poll or start time.
+    """
+    if "download_date" in df.columns:
+        latest = F.max(F.timestamp_seconds("download_date"))
+    elif "download_ts" in df.columns:
+        latest = F.max("download_ts")
+    else:
+        latest = F.lit(None).cast("timestamp")
+    return df.agg(F.count(F.lit(1)).cast("long").alias("rows"), latest.alias("latest_poll_ts")).select(
+        F.lit(name).alias("output"), "rows", "latest_poll_ts")

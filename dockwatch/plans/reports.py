@@ -86,6 +86,24 @@ def station_daily_summary(polls: DataFrame) -> DataFrame:
                       "min_bikes", "max_bikes", F.col("mean_bikes").cast("double").alias("mean_bikes"))
 
 
+def station_outage_calendar(polls: DataFrame) -> DataFrame:
+    """Per station and UTC day with an open poll: minutes spent empty while open, for a calendar heat map.
+
+    Each open poll stands for one poll interval, so a day's empty minutes are
+    its empty open polls times the interval; ``empty_share`` is the share of
+    the day's open polls that found the station empty.
+    """
+    from dockwatch.plans.observations import POLL_MINUTES
+    out = open_only(polls).groupBy("number", utc_day("download_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("open_polls"), F.count(F.when(_empty(), 1)).alias("empty_polls"))
+    return out.select(F.col("number").cast("long").alias("number"), "day",
+                      (F.weekday("day") + 1).cast("int").alias("weekday_index"),
+                      F.col("open_polls").cast("long").alias("open_polls"),
+                      F.col("empty_polls").cast("long").alias("empty_polls"),
+                      (F.col("empty_polls") * POLL_MINUTES).cast("long").alias("empty_minutes"),
+                      (F.col("empty_polls") / F.col("open_polls")).cast("double").alias("empty_share"))
+
+
 def monthly_outage_by_postcode(episodes: DataFrame) -> DataFrame:
     """Episodes and minutes per UTC month of start and postal code."""
     out = episodes.groupBy(month_start("download_ts").alias("month"), "postal_code").agg(
@@ -263,6 +281,18 @@ SELECT number, CAST(make_timestamp(download_date * 1000000) AS DATE) AS day, cou
 FROM station_polls GROUP BY 1, 2
 """
 
+STATION_OUTAGE_CALENDAR_SQL = """
+WITH o AS (
+  SELECT number, CAST(make_timestamp(download_date * 1000000) AS DATE) AS day, available_bikes
+  FROM station_polls WHERE status = 'OPEN'
+)
+SELECT number, day, isodow(day) AS weekday_index, count(*) AS open_polls,
+       count(*) FILTER (WHERE available_bikes = 0) AS empty_polls,
+       20 * count(*) FILTER (WHERE available_bikes = 0) AS empty_minutes,
+       count(*) FILTER (WHERE available_bikes = 0) / count(*) AS empty_share
+FROM o GROUP BY 1, 2
+"""
+
 NETWORK_AVAILABILITY_TIMELINE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM station_polls)
 SELECT download_date, make_timestamp(download_date * 1000000) AS poll_ts, count(DISTINCT number) AS stations,

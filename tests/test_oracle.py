@@ -37,6 +37,7 @@ CASES = {
     "outage_by_hour": (jobs.outage_by_hour, reports.OUTAGE_BY_HOUR_SQL),
     "station_hourly_profile": (jobs.station_hourly_profile, reports.STATION_HOURLY_PROFILE_SQL),
     "station_daily_summary": (jobs.station_daily_summary, reports.STATION_DAILY_SUMMARY_SQL),
+    "station_outage_calendar": (jobs.station_outage_calendar, reports.STATION_OUTAGE_CALENDAR_SQL),
     "network_availability_timeline": (jobs.network_availability_timeline,
                                       reports.NETWORK_AVAILABILITY_TIMELINE_SQL),
     "observation_quality_report": (jobs.observation_quality_report, reports.OBSERVATION_QUALITY_REPORT_SQL),

@@ -26,3 +26,17 @@ def test_refresh_outputs_match_direct_builds(spark):
     totals = spark.read.parquet(f"{base}/reports/station_outage_totals")
     assert _sorted(totals) == _sorted(E.station_outage_totals(obs).select(*totals.columns))
     assert summary["reports/episode_minutes"] == E.episode_minutes(obs).count()
+
+
+def test_refresh_summary_reports_freshness(spark):
+    folder = data_dir("sf0.001")
+    base = fresh_dir(spark, "refresh_test")
+    rows = {r.output: r for r in refresh(
+        spark, jobs.table(spark, folder, "station_polls"), jobs.table(spark, folder, "archive_files"),
+        jobs.table(spark, folder, "station_registry"), jobs.table(spark, folder, "elevated_stations"), base).collect()}
+    obs = spark.read.parquet(f"{base}/observations")
+    from pyspark.sql import functions as F
+    latest = obs.agg(F.max(F.timestamp_seconds("download_date"))).first()[0]
+    assert rows["observations"].latest_poll_ts == latest
+    assert rows["reports/station_outage_calendar"].rows > 0
+    assert rows["reports/episode_minutes"].latest_poll_ts is None
