@@ -5,12 +5,13 @@ rows included, and ends with the same table the batch report would give on
 all rows.  No watermark is set, since no lateness bound may drop rows:
 
 * station state and daily counts are streaming aggregations whose state is
-  one row per station (or station and day);
+  one row per station (or station and day); station state is small and
+  rewritten whole, daily counts emit only the station-days a batch changed
+  and merge them into a table partitioned by day;
 * the poll timeline and the outage episodes depend on many rows at once, so
   each micro-batch stores its raw rows (partitioned by poll day, or by a
-  hash bucket of the station) and recomputes only the polls or stations it
-  touched, reading just their partitions, then rewrites the small result
-  table.
+  hash bucket of the station), recomputes the partitions it touched from
+  all their stored rows, and replaces just those partitions of the result.
 """
 
 from __future__ import annotations
@@ -24,15 +25,14 @@ from dockwatch.plans.observations import OBSERVATION_COLUMNS, episode_id
 from dockwatch.plans.reports import network_availability_timeline
 from dockwatch.plans.stations import with_station
 from dockwatch.operators.ntile import ntile
-from dockwatch.session import sized_broadcast
 from dockwatch.functions.time import epoch_seconds
-from dockwatch.streaming.state import EpochStore, VersionedTable, run_to_end
+from dockwatch.streaming.state import EpochStore, PartitionedResult, VersionedTable, run_to_end
+
 
 def _empty():
     return F.col("available_bikes") == 0
 
 
-
 def _complete(agg: DataFrame, work: str) -> VersionedTable:
     table = VersionedTable(agg.sparkSession, f"{work}/result")
     run_to_end(agg, f"{work}/checkpoint", lambda df, e: table.write(df, e), mode="complete")
@@ -52,23 +52,27 @@ def empty_counts(stream: DataFrame, work: str) -> DataFrame:
     """Per station and UTC day with an empty row: all rows and empty rows."""
     agg = stream.groupBy("number", utc_day("download_date").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(_empty(), 1)).alias("empty_rows"))
-    out = _complete(agg, work).latest()
+    table = PartitionedResult(stream.sparkSession, f"{work}/result")
+
+    def batch(updated: DataFrame, epoch: int) -> None:
+        table.merge(updated.withColumn("_part", F.col("day")), ["number", "day"], f"{work}/staging/epoch={epoch}")
+
+    run_to_end(agg, f"{work}/checkpoint", batch, mode="update")
+    out = table.latest()
     return out.where(F.col("empty_rows") > 0).select(
         "number", "day", F.col("rows").cast("long").alias("rows"), F.col("empty_rows").cast("long").alias("empty_rows"))
 
 
-def _recompute_by_key(stream: DataFrame, work: str, key: str, part, report) -> VersionedTable:
+def _recompute_by_part(stream: DataFrame, work: str, part, report) -> PartitionedResult:
     spark = stream.sparkSession
     store = EpochStore(spark, f"{work}/rows", part)
-    table = VersionedTable(spark, f"{work}/result")
+    table = PartitionedResult(spark, f"{work}/result")
 
     def batch(df: DataFrame, epoch: int) -> None:
         store.add(df, epoch)
-        touched = sized_broadcast(store.batch(epoch).select("_part", key).distinct())
-        fresh = report(store.rows_for(touched, key))
-        keys = touched.select(key)
-        prev = table.latest()
-        table.write(fresh if prev is None else prev.join(keys, key, "left_anti").unionByName(fresh), epoch)
+        parts = store.touched_parts(epoch)
+        if parts:
+            table.replace(report(store.rows_in(parts).drop("_part")).withColumn("_part", part()))
 
     run_to_end(stream, f"{work}/checkpoint", batch)
     return table
@@ -84,12 +88,12 @@ def _station_bucket():
 
 def network_timeline(stream: DataFrame, work: str) -> DataFrame:
     """Per poll counts of the whole network, each late row updating its poll."""
-    return _recompute_by_key(stream, work, "download_date", _poll_day, network_availability_timeline).latest()
+    return _recompute_by_part(stream, work, _poll_day, network_availability_timeline).latest()
 
 
 def outage_episodes(stream: DataFrame, dimension: DataFrame, work: str) -> DataFrame:
     """Outage episodes kept up to date as rows arrive; quartiles over the final set."""
-    table = _recompute_by_key(stream, work, "number", _station_bucket, episodes_with_start)
+    table = _recompute_by_part(stream, work, _station_bucket, episodes_with_start)
     ep = table.latest().withColumn("episode_id", episode_id())
     ep = with_station(ep, dimension)
     ep = with_calendar(ep.withColumn("download_ts", epoch_seconds("download_date")))

@@ -1,9 +1,13 @@
 """Stream sources and result tables shared by the streaming jobs.
 
-Results are kept as *versioned* Parquet tables: micro-batch ``e`` writes
-version ``e`` in full and readers take the highest version.  Writing a
-version is idempotent, so a batch replayed after a restart (Structured
-Streaming replays the last uncommitted batch) leaves the same table.
+Small results (one row per station) are kept as *versioned* Parquet tables:
+micro-batch ``e`` writes version ``e`` in full and readers take the highest
+version.  Results that grow with the data are *partitioned* tables: a
+micro-batch rewrites only the partitions it touched, each from everything
+known about it, so the work and the storage of a batch follow its own size,
+not the table's.  Both writes are idempotent, so a batch replayed after a
+restart (Structured Streaming replays the last uncommitted batch) leaves
+the same table.
 """
 
 from __future__ import annotations
@@ -57,6 +61,51 @@ class VersionedTable:
         return t.where(F.col("version") == top).drop("version")
 
 
+class PartitionedResult:
+    """A result table partitioned by ``_part`` whose partitions are replaced whole.
+
+    ``replace`` takes the complete new content of some partitions and
+    overwrites just those (dynamic partition overwrite); every other
+    partition keeps its files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def table(self) -> DataFrame | None:
+        """The whole table with its ``_part`` column, or None before the first write."""
+        try:
+            return self.spark.read.parquet(self.path)
+        except Exception:  # nothing written yet
+            return None
+
+    def latest(self) -> DataFrame | None:
+        t = self.table()
+        return None if t is None else t.drop("_part")
+
+    def replace(self, parts: DataFrame) -> None:
+        (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_part").parquet(self.path))
+
+    def merge(self, updated: DataFrame, keys: list[str], staging: str) -> None:
+        """Replace the rows of ``updated`` (matched on ``keys``), keeping the rest of their partitions.
+
+        The merged partitions are written to ``staging`` first, because the
+        table cannot be read and overwritten by one write; ``staging`` is a
+        folder of this batch and is removed once the table holds its rows.
+        """
+        old = self.table()
+        merged = updated
+        if old is not None:
+            touched = old.join(updated.select("_part").distinct(), "_part", "left_semi")
+            merged = touched.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
+        merged.write.mode("overwrite").parquet(staging)
+        self.replace(self.spark.read.parquet(staging))
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(staging)
+        jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 class EpochStore:
     """Raw rows of a stream, one folder per micro-batch (idempotent on replay).
 
@@ -77,15 +126,13 @@ class EpochStore:
     def batch(self, epoch: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/epoch={epoch}")
 
-    def rows_for(self, keys: DataFrame, key: str) -> DataFrame:
-        """Every stored row whose key is in ``keys`` (which carry ``_part``).
+    def touched_parts(self, epoch: int) -> list:
+        """The ``_part`` values of one batch: at most the bucket count, or the days the batch covers."""
+        return [r[0] for r in self.batch(epoch).select("_part").distinct().collect()]
 
-        The touched partition values are few (a hash bucket count, or the
-        days of one batch), so they are listed and pruned before the scan.
-        """
-        parts = [r[0] for r in keys.select("_part").distinct().collect()]
-        rows = self.spark.read.parquet(self.path).where(F.col("_part").isin(parts))
-        return rows.join(keys, ["_part", key], "left_semi").drop("_part", "epoch")
+    def rows_in(self, parts: list) -> DataFrame:
+        """Every stored row of the given partitions, from all batches, with ``_part`` kept."""
+        return self.spark.read.parquet(self.path).where(F.col("_part").isin(parts)).drop("epoch")
 
 
 def run_to_end(df: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int], None] | None = None,

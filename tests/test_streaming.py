@@ -9,7 +9,7 @@ from dockwatch.plans import reports as R
 from dockwatch.plans.stations import station_dimension
 from dockwatch.streaming import reports as SR
 from dockwatch.streaming.state import POLL_SCHEMA, parquet_stream
-from tests.oracle import assert_same_rows, data_dir, rows_of_spark
+from tests.oracle import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 
 
 def _shuffled_stream(spark, polls, parts=5):
@@ -34,3 +34,20 @@ def test_streams_equal_batch(spark):
     assert_same_rows(rows_of_spark(got), rows_of_spark(R.network_availability_timeline(polls)))
     got = SR.outage_episodes(_shuffled_stream(spark, polls), dim, f"{work}/episodes")
     assert_same_rows(rows_of_spark(got), rows_of_spark(E.outage_episodes(polls, dim)))
+    got = SR.empty_counts(_shuffled_stream(spark, polls), f"{work}/counts")
+    assert_same_rows(rows_of_spark(got), rows_of_sql(duck(folder), R.STREAM_EMPTY_COUNTS_SQL))
+
+
+def test_partitioned_result_replay_is_idempotent(spark):
+    from pyspark.sql import functions as F
+    from dockwatch.streaming.state import PartitionedResult
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    table = PartitionedResult(spark, f"{work}/result")
+    first = spark.createDataFrame([(1, 10, 1), (2, 20, 1), (3, 30, 2)], "k INT, v INT, _part INT")
+    table.merge(first, ["k"], f"{work}/staging/0")
+    update = spark.createDataFrame([(2, 21, 1)], "k INT, v INT, _part INT")
+    for attempt in range(2):  # the second call is a replay of the same batch
+        table.merge(update, ["k"], f"{work}/staging/1")
+        rows = sorted(tuple(r) for r in table.latest().select("k", "v").collect())
+        assert rows == [(1, 10), (2, 21), (3, 30)]
+    assert not os.path.exists(f"{work}/staging/1")
