@@ -17,6 +17,7 @@ from dockwatch.plans import episodes as E
 from dockwatch.plans import reports as R
 from dockwatch.plans import snapshots as S
 from dockwatch.plans import stations as ST
+from dockwatch.functions.time import epoch_seconds as epoch_seconds_col
 from dockwatch.plans.observations import OBSERVATION_COLUMNS
 from dockwatch.plans.observations import station_series as _station_series
 from dockwatch.session import fresh_dir, materialize, use_utc
@@ -437,6 +438,12 @@ def station_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.read_table(spark, path)
 
 
+def json_document_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation rows of every landing file that is one JSON array of stations, read whole."""
+    use_utc(spark)
+    return AF.document_rows(table(spark, data_dir, "archive_files")).select("path", *OBSERVATION_COLUMNS)
+
+
 def live_station_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live stations with latitude, longitude and UTC report time."""
     use_utc(spark)
@@ -554,6 +561,84 @@ def episode_first_row(spark: SparkSession, data_dir: str) -> DataFrame:
         "number", "episode_seq", "download_date", "bike_stands")
 
 
+def episodes_with_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each episode's first row with its duration, matched on the episode id.
+
+    The first row and the duration come out of one aggregation per episode,
+    so the match on the id needs no join.
+    """
+    from dockwatch.plans.observations import episode_id
+    return _station_episodes(spark, data_dir).select(
+        episode_id().alias("episode_id"), "number", "episode_seq",
+        epoch_seconds_col("download_date").alias("download_ts"), "bike_stands", "duration_minutes")
+
+
+def _labelled(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    return E.observation_runs(_polls(spark, data_dir)).select(
+        "number", "download_date", "last_update", "available_bikes", label)
+
+
+def empty_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open observations with the length so far of the empty run they are in (0 when stocked)."""
+    return _labelled(spark, data_dir, "streak")
+
+
+def episode_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open observations flagged 1 where an empty run starts."""
+    return _labelled(spark, data_dir, "is_start")
+
+
+def episode_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open observations with the number of empty runs started so far at their station."""
+    return _labelled(spark, data_dir, "episode_seq")
+
+
+def episode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open observations with the network-wide id of their station's latest episode."""
+    return _labelled(spark, data_dir, "episode_id")
+
+
+def capacity_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outage episodes at known stations with their capacity quartile (equal-count groups)."""
+    return _episodes(spark, data_dir).select("episode_id", "bike_stands", "capacity_quartile")
+
+
+def poll_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poll times (epoch seconds) as UTC timestamps."""
+    return _polls(spark, data_dir).select("number", "download_date",
+                                          epoch_seconds_col("download_date").alias("download_ts"))
+
+
+def report_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station report times (epoch milliseconds) as UTC timestamps, fractions kept."""
+    from dockwatch.functions.time import epoch_millis
+    return _polls(spark, data_dir).select("number", "last_update", epoch_millis("last_update").alias("last_update_ts"))
+
+
+def parsed_poll_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poll times written as date-time text and parsed back; text that does not parse gives null."""
+    from dockwatch.functions.time import parse_datetime
+    text = F.date_format(epoch_seconds_col("download_date"), "yyyy-MM-dd HH:mm:ss")
+    return _polls(spark, data_dir).select("number", "download_date", text.alias("download_text"),
+                                          parse_datetime(text).alias("parsed_ts"))
+
+
+def poll_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poll weekday label, its Monday-first position and the weekend flag."""
+    from dockwatch.functions.time import weekday_name, weekday_order, weekend_flag
+    ts = epoch_seconds_col("download_date")
+    return _polls(spark, data_dir).select("number", "download_date", weekday_name(ts).alias("weekday_name"),
+                                          weekday_order(weekday_name(ts)).alias("weekday_index"),
+                                          weekend_flag(ts).alias("is_weekend"))
+
+
+def live_positions_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live stations' ``"lat, lng"`` position text split into two numbers."""
+    from dockwatch.functions.position import split_position
+    lat, lng = split_position("position")
+    return table(spark, data_dir, "live_stations").select("number", "position", lat.alias("lat"), lng.alias("lng"))
+
+
 def snapshot_mean_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean capacity per poll (null when a capacity is missing)."""
     return S.capacity_series(_polls(spark, data_dir)).select("snapshot_key", "mean_capacity")
@@ -584,3 +669,40 @@ def union_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored polls and parsed archive lines on their shared columns, unioned by name."""
     return T.union_all([_polls(spark, data_dir).select(*OBSERVATION_COLUMNS),
                         AL.tolerant_read(_lines(spark, data_dir)).select(*OBSERVATION_COLUMNS)], fill=False)
+
+
+# DuckDB statements of the single-operator jobs above, over the same tables.
+
+def _runs_label_statement(label: str) -> str:
+    return (f"SELECT number, download_date, last_update, available_bikes, {label} "
+            f"FROM ({E.OBSERVATION_RUNS_SQL})")
+
+
+EMPTY_STREAK_SQL = _runs_label_statement("streak")
+EPISODE_STARTS_SQL = _runs_label_statement("is_start")
+EPISODE_SEQUENCE_SQL = _runs_label_statement("episode_seq")
+EPISODE_IDS_SQL = _runs_label_statement("episode_id")
+CAPACITY_QUARTILE_SQL = f"SELECT episode_id, bike_stands, capacity_quartile FROM ({E.OUTAGE_EPISODES_SQL})"
+POLL_TIMES_SQL = "SELECT number, download_date, make_timestamp(download_date * 1000000) AS download_ts FROM station_polls"
+REPORT_TIMES_SQL = "SELECT number, last_update, make_timestamp(last_update * 1000) AS last_update_ts FROM station_polls"
+PARSED_POLL_TIMES_SQL = """
+SELECT number, download_date, strftime(make_timestamp(download_date * 1000000), '%Y-%m-%d %H:%M:%S') AS download_text,
+       make_timestamp(download_date * 1000000) AS parsed_ts
+FROM station_polls
+"""
+# French weekday names, Monday first, as in dockwatch.functions.time.
+POLL_WEEKDAYS_SQL = """
+SELECT number, download_date,
+       ['lundi', 'mardi', 'mercredi', 'jeudi', 'vendredi', 'samedi', 'dimanche'][isodow(make_timestamp(download_date * 1000000))] AS weekday_name,
+       isodow(make_timestamp(download_date * 1000000)) AS weekday_index,
+       CASE WHEN isodow(make_timestamp(download_date * 1000000)) >= 6 THEN 1 ELSE 0 END AS is_weekend
+FROM station_polls
+"""
+LIVE_POSITIONS_SPLIT_SQL = r"""
+SELECT number, position,
+       CASE WHEN regexp_matches(position, '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*,\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$')
+            THEN CAST(trim(split_part(position, ',', 1)) AS DOUBLE) END AS lat,
+       CASE WHEN regexp_matches(position, '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*,\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$')
+            THEN CAST(trim(split_part(position, ',', 2)) AS DOUBLE) END AS lng
+FROM live_stations
+"""

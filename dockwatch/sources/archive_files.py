@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from dockwatch.session import fresh_dir, sized_broadcast
-from dockwatch.sources.archive_lines import FIELDS, explode_objects, kept, with_line_verdict
+from dockwatch.sources.archive_lines import FIELDS, elements, explode_objects, kept, with_line_verdict
 
 # Python workers may not have this package on their path; ship the decoder
 # with the task instead of importing it there.
@@ -85,12 +85,13 @@ _TYPES = (("number", "bigint"), ("status", "string"), ("bike_stands", "int"), ("
           ("available_bike_stands", "int"), ("download_date", "bigint"), ("last_update", "bigint"))
 
 
-def _document_rows(files: DataFrame, paths: DataFrame) -> DataFrame:
-    """Rows of files read whole as one JSON array of station objects."""
-    chosen = files.join(sized_broadcast(paths), "path", "left_semi")
-    text = _decoded(chosen).where(F.col("text").isNotNull())
-    doc = text.withColumn("_els", F.when(F.try_parse_json(F.col("text")).isNotNull(),
-                                         F.from_json(F.col("text"), "array<string>")))
+def document_rows(files: DataFrame) -> DataFrame:
+    """Rows of files (``path, content``) read whole as one JSON array of station objects.
+
+    A file that is not one such document, or does not decode, gives no rows.
+    """
+    text = _decoded(files.select("path", "content")).where(F.col("text").isNotNull())
+    doc = text.withColumn("_els", elements(F.col("text")))
     doc = doc.where(kept(F.col("_els")))
     return explode_objects(doc).select("path", F.lit(None).cast("long").alias("line_no"),
                                        F.lit("doc").alias("kind"), *FIELDS)
@@ -114,7 +115,7 @@ def ingest_files(files: DataFrame, staging: str) -> tuple[DataFrame, DataFrame]:
         F.count(F.when(F.col("kind") == "row", 1)).alias("line_rows"))
     listing = files.select("path").join(stats, "path", "left")
     no_good = listing.where(F.coalesce(F.col("good_lines"), F.lit(0)) == 0).select("path")
-    _document_rows(files, no_good).write.mode("errorifexists").parquet(f"{staging}/documents")
+    document_rows(files.join(sized_broadcast(no_good), "path", "left_semi")).write.mode("errorifexists").parquet(f"{staging}/documents")
     docs = spark.read.parquet(f"{staging}/documents")
     doc_counts = docs.groupBy("path").agg(F.count(F.lit(1)).alias("doc_rows"))
     s = listing.join(doc_counts, "path", "left")

@@ -6,9 +6,12 @@ observation per element.  A field whose value does not fit its column (say
 ``"N/A"`` for a count) becomes null and the rest of the line is kept.
 Blank lines are skipped; every other line is a *reject*.
 
-The line is parsed once into the raw text of its elements
-(``from_json(line, array<string>)``), which answers the keep test, and each
-kept element is parsed once into the typed fields.  Everything runs inside
+The line is parsed once into the raw text of its elements, which answers
+the keep test, and each kept element is parsed once into the typed fields.
+Spark's JSON parser stops after the first value and ignores what follows,
+so the line is parsed as the value of a wrapper object that ends with a
+marker field: text after the array either breaks the wrapper or hides the
+marker, and the line is then not an array.  Everything runs inside
 Spark's JSON expressions, so parsing is split across tasks like any scan.
 """
 
@@ -32,6 +35,21 @@ FIELDS = tuple(f.name for f in STATION_SCHEMA.fields)
 NUMERIC_FIELDS = ("number", "bike_stands", "available_bikes", "available_bike_stands", "download_date",
                   "last_update")
 _ELEMENTS = T.ArrayType(T.StringType())
+# Field that closes the wrapper object; it is read back only when nothing follows the value.
+_END_FIELD = "__line_end__"
+_WRAPPED = T.StructType([T.StructField("v", _ELEMENTS), T.StructField(_END_FIELD, T.IntegerType())])
+_WRAPPED_ANY = T.StructType([T.StructField("v", T.StringType()), T.StructField(_END_FIELD, T.IntegerType())])
+# Standard JSON only: no single-quoted strings, no NaN or Infinity.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _wrapped(text: Column, schema: T.StructType) -> Column:
+    return F.from_json(F.concat(F.lit('{"v":'), text, F.lit(f',"{_END_FIELD}":1}}')), schema, _STRICT)
+
+
+def is_json(text: Column) -> Column:
+    """True when the text is exactly one JSON value, with white space around it at most."""
+    return F.coalesce(_wrapped(text, _WRAPPED_ANY)[_END_FIELD] == 1, F.lit(False))
 
 
 def is_blank(line: Column) -> Column:
@@ -40,8 +58,13 @@ def is_blank(line: Column) -> Column:
 
 
 def elements(line: Column) -> Column:
-    """Raw JSON text of each element, or null when the line is not a JSON array."""
-    return F.from_json(line, _ELEMENTS)
+    """Raw JSON text of each element, or null when the text is not exactly one JSON array.
+
+    White space around the array is allowed; any other text before or after
+    it makes the whole text fail.
+    """
+    rec = _wrapped(line, _WRAPPED)
+    return F.when(rec[_END_FIELD] == 1, rec["v"])
 
 
 def kept(els: Column) -> Column:
@@ -139,7 +162,7 @@ def line_rejects(lines: DataFrame) -> DataFrame:
     """
     judged = with_line_verdict(lines.select("file_name", "line_no", "line"))
     bad = judged.where(~F.col("_blank") & ~F.col("_kept"))
-    valid = F.try_parse_json(F.col("line")).isNotNull()
+    valid = is_json(F.col("line"))
     reason = (F.when(~valid, F.lit("not_json"))
               .when(F.col("_els").isNull(), F.lit("not_array"))
               .when(F.size("_els") == 0, F.lit("empty_array"))

@@ -13,11 +13,15 @@ from dockwatch.functions.position import split_position
 def read_delimited(spark: SparkSession, path: str, sep: str = ";", schema: str | None = None) -> DataFrame:
     """CSV with a header and the given separator, every column as text unless a schema is given.
 
+    A bare empty field is a missing value (null); a quoted empty field
+    (``""``) is an empty text, so both survive a round trip.
     Decimal-comma numbers must be read as text and converted with
     :func:`dockwatch.functions.decimal_comma`; a plain double column would
     turn ``1,5`` into null without a word.
     """
-    reader = spark.read.option("header", True).option("sep", sep).option("escape", '"')
+    # No null marker: only a bare empty field reads as null.
+    reader = (spark.read.option("header", True).option("sep", sep).option("escape", '"')
+              .option("nullValue", None))
     if schema:
         reader = reader.schema(schema)
     return reader.csv(path)

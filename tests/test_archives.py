@@ -23,6 +23,8 @@ LINES = [
     '[{"number":6,"available_bikes":"x"},{"number":7,"available_bikes":2}]',
     '[{"number":8,"status":"a [b] \\"q\\" é","extra":1}]',
     '   ',
+    '[{"number":9,"available_bikes":0}] trailing',
+    '[{"number":10,"available_bikes":0}][{"number":10,"available_bikes":1}]',
 ]
 GOOD = ['[{"number":11,"available_bikes":0,"download_date":1772409600}]',
         '[{"number":12,"available_bikes":4,"download_date":1772409600}]']
@@ -42,7 +44,8 @@ def test_tolerant_read(spark):
 
 def test_rejects_and_field_errors(spark):
     rej = {r.line_no: r.reason for r in AL.line_rejects(_lines(spark, LINES)).collect()}
-    assert rej == {2: "not_json", 3: "empty_array", 4: "not_array", 5: "non_object_element", 6: "not_json"}
+    assert rej == {2: "not_json", 3: "empty_array", 4: "not_array", 5: "non_object_element", 6: "not_json",
+                   10: "not_json", 11: "not_json"}
     errs = AL.field_errors(_lines(spark, LINES)).collect()
     assert [(e.line_no, e.element, e.field, e.raw_value) for e in errs] == [(7, 1, "available_bikes", '"x"')]
 
@@ -108,3 +111,12 @@ def test_table_append_upsert_and_csv(spark):
     with pytest.raises(Exception):
         T.create_table(batch, f"{base}/obs")
     assert os.path.isdir(f"{base}/obs")
+
+
+def test_document_rows_read_whole_files_only(spark):
+    files = _file_rows(spark).union(spark.createDataFrame(
+        [("/landing/document.json.gz", gzip.compress(b'[{"number": 23, "available_bikes": 2}]'))],
+        "path STRING, content BINARY"))
+    got = sorted((r.path.rsplit("/", 1)[1], r.number) for r in AF.document_rows(files).collect())
+    # only files that are exactly one JSON array of objects are documents
+    assert got == [("document.json", 21), ("document.json", 22), ("document.json.gz", 23)]

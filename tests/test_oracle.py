@@ -62,6 +62,16 @@ CASES = {
     "table_scan": (jobs.table_scan, tables.TABLE_SCAN_SQL),
     "observations_csv_export": (jobs.observations_csv_export, tables.CSV_EXPORT_SQL),
     "keep_columns": (jobs.keep_columns, observations.KEEP_COLUMNS_SQL),
+    "empty_streak": (jobs.empty_streak, jobs.EMPTY_STREAK_SQL),
+    "episode_starts": (jobs.episode_starts, jobs.EPISODE_STARTS_SQL),
+    "episode_sequence": (jobs.episode_sequence, jobs.EPISODE_SEQUENCE_SQL),
+    "episode_ids": (jobs.episode_ids, jobs.EPISODE_IDS_SQL),
+    "capacity_quartile": (jobs.capacity_quartile, jobs.CAPACITY_QUARTILE_SQL),
+    "poll_times": (jobs.poll_times, jobs.POLL_TIMES_SQL),
+    "report_times": (jobs.report_times, jobs.REPORT_TIMES_SQL),
+    "parsed_poll_times": (jobs.parsed_poll_times, jobs.PARSED_POLL_TIMES_SQL),
+    "poll_weekdays": (jobs.poll_weekdays, jobs.POLL_WEEKDAYS_SQL),
+    "live_positions_split": (jobs.live_positions_split, jobs.LIVE_POSITIONS_SPLIT_SQL),
     "drop_contract": (jobs.drop_contract, observations.DROP_CONTRACT_SQL),
     "open_only": (jobs.open_only, observations.OPEN_ONLY_SQL),
     "empty_only": (jobs.empty_only, observations.EMPTY_ONLY_SQL),

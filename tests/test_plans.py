@@ -61,3 +61,14 @@ def test_approximate_reports_within_bounds(spark):
              .agg(F.count_distinct("number").alias("c")).collect()}
     for row in D.approx_distinct_stations_by_day(polls).collect():
         assert abs(row.stations - exact[row.day]) <= 0.05 * exact[row.day]
+
+
+def test_episode_durations_match_first_rows_and_minutes(spark):
+    folder = data_dir("odd")
+    got = {r.episode_id: (r.number, r.episode_seq, r.bike_stands, r.duration_minutes)
+           for r in jobs.episodes_with_duration(spark, folder).collect()}
+    minutes = {r.episode_id: r.duration_minutes for r in jobs.episode_minutes(spark, folder).collect()}
+    first = {(r.number, r.episode_seq): r.bike_stands for r in jobs.episode_first_row(spark, folder).collect()}
+    assert set(got) == set(minutes)
+    for eid, (number, seq, stands, mins) in got.items():
+        assert mins == minutes[eid] and stands == first[(number, seq)]
