@@ -85,7 +85,8 @@ class PartitionedResult:
         return None if t is None else t.drop("_part")
 
     def replace(self, parts: DataFrame) -> None:
-        (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One file per partition and write, however many tasks made the rows.
+        (parts.repartition("_part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_part").parquet(self.path))
 
     def merge(self, updated: DataFrame, keys: list[str], staging: str) -> None:
@@ -120,7 +121,9 @@ class EpochStore:
         self.part = part
 
     def add(self, df: DataFrame, epoch: int) -> None:
-        (df.withColumn("_part", self.part()).write.mode("overwrite").partitionBy("_part")
+        # Rows are clustered by partition first, so a batch writes one file per
+        # partition rather than one per task and partition.
+        (df.withColumn("_part", self.part()).repartition("_part").write.mode("overwrite").partitionBy("_part")
          .parquet(f"{self.path}/epoch={epoch}"))
 
     def batch(self, epoch: int) -> DataFrame:
