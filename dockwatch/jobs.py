@@ -103,9 +103,15 @@ def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _episodes(spark, data_dir)
 
 
+def _observation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of open observations with their run labels."""
+    return _derived(spark, data_dir, "observation_runs", ("station_polls",),
+                    lambda: E.observation_runs(_polls(spark, data_dir)))
+
+
 def observation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open observations labelled with empty streak, start flag and episode ids."""
-    return E.observation_runs(_polls(spark, data_dir))
+    return _observation_runs(spark, data_dir)
 
 
 def episode_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -574,7 +580,7 @@ def episodes_with_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    return E.observation_runs(_polls(spark, data_dir)).select(
+    return _observation_runs(spark, data_dir).select(
         "number", "download_date", "last_update", "available_bikes", label)
 
 
