@@ -352,9 +352,15 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "archive_lines")
 
 
+def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored observation rows of every kept archive line, parsed once per input version."""
+    return _derived(spark, data_dir, "tolerant_rows", ("archive_lines",),
+                    lambda: AL.tolerant_read(_lines(spark, data_dir)))
+
+
 def archive_lines_tolerant_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations of every well-formed archive line, appended to an observation table."""
-    rows = _stored(AL.tolerant_read(_lines(spark, data_dir)), "tolerant_rows")
+    rows = _parsed_lines(spark, data_dir)
     T.append_table(T.with_month(rows.select(*OBSERVATION_COLUMNS)), fresh_dir(spark, "observations"))
     return rows
 
@@ -417,14 +423,14 @@ def archive_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_archive_observations(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
     """Append the parsed archive lines to the month-partitioned table at ``table_path``, keeping every row."""
-    batch = AL.tolerant_read(_lines(spark, data_dir)).select(*OBSERVATION_COLUMNS)
+    batch = _parsed_lines(spark, data_dir).select(*OBSERVATION_COLUMNS)
     T.append_table(T.with_month(batch), table_path)
     return T.read_table(spark, table_path).select(*OBSERVATION_COLUMNS, "month")
 
 
 def merge_archive_observations(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
     """Merge the parsed archive lines into the table at ``table_path`` by identity, rewriting touched months."""
-    batch = AL.tolerant_read(_lines(spark, data_dir)).select(*OBSERVATION_COLUMNS)
+    batch = _parsed_lines(spark, data_dir).select(*OBSERVATION_COLUMNS)
     T.upsert_observations(spark, table_path, batch)
     return T.read_table(spark, table_path).select(*OBSERVATION_COLUMNS)
 
@@ -668,13 +674,13 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored polls and parsed archive lines, unioned by name with missing columns null."""
-    return T.union_all([_polls(spark, data_dir), AL.tolerant_read(_lines(spark, data_dir))], fill=True)
+    return T.union_all([_polls(spark, data_dir), _parsed_lines(spark, data_dir)], fill=True)
 
 
 def union_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored polls and parsed archive lines on their shared columns, unioned by name."""
     return T.union_all([_polls(spark, data_dir).select(*OBSERVATION_COLUMNS),
-                        AL.tolerant_read(_lines(spark, data_dir)).select(*OBSERVATION_COLUMNS)], fill=False)
+                        _parsed_lines(spark, data_dir).select(*OBSERVATION_COLUMNS)], fill=False)
 
 
 # DuckDB statements of the single-operator jobs above, over the same tables.
