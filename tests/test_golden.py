@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from dockwatch.plans import distributions as D
 from dockwatch.plans import episodes as E

@@ -39,7 +39,6 @@ def test_streams_equal_batch(spark):
 
 
 def test_partitioned_result_replay_is_idempotent(spark):
-    from pyspark.sql import functions as F
     from dockwatch.streaming.state import PartitionedResult
     work = tempfile.mkdtemp(prefix="stream-work-")
     table = PartitionedResult(spark, f"{work}/result")
