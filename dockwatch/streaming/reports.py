@@ -8,25 +8,34 @@ all rows.  No watermark is set, since no lateness bound may drop rows:
   one row per station (or station and day); station state is small and
   rewritten whole, daily counts emit only the station-days a batch changed
   and merge them into a table partitioned by day;
-* the poll timeline and the outage episodes depend on many rows at once, so
-  each micro-batch stores its raw rows (partitioned by poll day, or by a
-  hash bucket of the station), recomputes the partitions it touched from
-  all their stored rows, and replaces just those partitions of the result.
+* the poll timeline depends on every row of a poll, so each micro-batch
+  stores its raw rows by poll day, recomputes the days it touched from all
+  their stored rows, and replaces just those partitions of the result;
+* outage episodes keep run pieces per station and time bucket: a batch
+  reads the stored rows of the days around its own rows, re-detects runs in
+  the buckets it touched, merges the new pieces, and restitches the
+  episodes of the stations it touched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.functions.time import utc_day
-from dockwatch.plans.episodes import OUTAGE_COLUMNS, episodes_with_start, with_calendar
-from dockwatch.plans.observations import OBSERVATION_COLUMNS, episode_id
+from dockwatch.operators.runs import DAY_MS, STATION_REPORT_ORDER, detect_runs, hot_widths
+from dockwatch.plans.episodes import OUTAGE_COLUMNS, no_bikes, with_calendar
+from dockwatch.plans.observations import OBSERVATION_COLUMNS, POLL_MINUTES, episode_id, open_only
 from dockwatch.plans.reports import network_availability_timeline
 from dockwatch.plans.stations import with_station
 from dockwatch.operators.ntile import ntile
 from dockwatch.functions.time import epoch_seconds
-from dockwatch.streaming.state import EpochStore, PartitionedResult, VersionedTable, run_to_end
+from dockwatch.session import sized_broadcast
+from dockwatch.streaming.state import EpochStore, PartitionedResult, VersionedTable, remove_own_folder, run_to_end
+
+# Columns that run detection needs, and the first-row columns an episode reports.
+_RUN_COLUMNS = ["number", "download_date", "last_update", "available_bikes", "available_bike_stands", "bike_stands"]
+_RUN_FIRST = ("download_date", "bike_stands")
 
 
 def _empty():
@@ -91,9 +100,77 @@ def network_timeline(stream: DataFrame, work: str) -> DataFrame:
     return _recompute_by_part(stream, work, _poll_day, network_availability_timeline).latest()
 
 
+def _order_day():
+    """UTC day number of a row's order time: report time, or poll time when that is missing.
+
+    A run bucket is at most a day wide, so it spans at most two such days:
+    the rows of every bucket that new rows fall in lie within one day of the
+    new rows' own days.
+    """
+    t = F.coalesce(F.col("last_update"), F.col("download_date") * F.lit(1000))
+    return F.floor(t / F.lit(DAY_MS)).cast("long")
+
+
+def _fixed_widths(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Hot-station bucket widths, taken from the first batch and kept for the stream's life.
+
+    Pieces stored by earlier batches must line up with the buckets of later
+    ones, so the widths never change once written.
+    """
+    try:
+        return spark.read.parquet(path)
+    except Exception:  # first batch (or its replay): fix the widths now
+        hot_widths(rows, STATION_REPORT_ORDER).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+
+def _incremental_episodes(stream: DataFrame, work: str) -> PartitionedResult:
+    """Episodes kept from run pieces: each batch re-detects runs only in the buckets it touches.
+
+    The stored rows are partitioned by order day, so a batch reads just the
+    days around its own rows; the run pieces and the episodes are partitioned
+    by station bucket and merged, never rewritten whole.
+    """
+    spark = stream.sparkSession
+    store = EpochStore(spark, f"{work}/rows", _order_day)
+    pieces = PartitionedResult(spark, f"{work}/pieces")
+    episodes = PartitionedResult(spark, f"{work}/result")
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        store.add(df, epoch)
+        days = store.touched_parts(epoch)
+        if not days:
+            return
+        new_open = open_only(store.batch(epoch).drop("_part")).select(*_RUN_COLUMNS)
+        widths = _fixed_widths(spark, f"{work}/widths", new_open)
+        touched_path = f"{work}/staging/touched-{epoch}"
+        (detect_runs(new_open, STATION_REPORT_ORDER, no_bikes(), widths=widths).rows
+         .select("number", "_b").distinct().write.mode("overwrite").parquet(touched_path))
+        touched = sized_broadcast(spark.read.parquet(touched_path))
+        near = sorted({d + k for d in days for k in (-1, 0, 1)})
+        old_open = open_only(store.rows_in(near, exclude_epoch=epoch).drop("_part")).select(*_RUN_COLUMNS)
+        old_in_touched = (detect_runs(old_open, STATION_REPORT_ORDER, no_bikes(), widths=widths).rows
+                          .join(touched, ["number", "_b"], "left_semi").select(*_RUN_COLUMNS))
+        redo = detect_runs(old_in_touched.unionByName(new_open), STATION_REPORT_ORDER, no_bikes(), widths=widths)
+        pieces.merge(redo.pieces(_RUN_FIRST).withColumn("_part", _station_bucket()), ["number", "_b"],
+                     f"{work}/staging/pieces-{epoch}")
+        stations = touched.select("number").distinct()
+        runs = redo.runs_from_groups(pieces.latest().join(stations, "number", "left_semi"), _RUN_FIRST)
+        rebuilt = runs.select(
+            F.col("number").cast("long").alias("number"), F.col("run_seq").alias("episode_seq"),
+            "download_date", F.col("bike_stands").cast("int").alias("bike_stands"),
+            (F.col("run_rows") * POLL_MINUTES).cast("long").alias("duration_minutes"))
+        episodes.merge(rebuilt.withColumn("_part", _station_bucket()), ["number"],
+                       f"{work}/staging/episodes-{epoch}")
+        remove_own_folder(spark, touched_path)
+
+    run_to_end(stream, f"{work}/checkpoint", batch)
+    return episodes
+
+
 def outage_episodes(stream: DataFrame, dimension: DataFrame, work: str) -> DataFrame:
     """Outage episodes kept up to date as rows arrive; quartiles over the final set."""
-    table = _recompute_by_part(stream, work, _station_bucket, episodes_with_start)
+    table = _incremental_episodes(stream, work)
     ep = table.latest().withColumn("episode_id", episode_id())
     ep = with_station(ep, dimension)
     ep = with_calendar(ep.withColumn("download_ts", epoch_seconds("download_date")))

@@ -97,14 +97,20 @@ class PartitionedResult:
         folder of this batch and is removed once the table holds its rows.
         """
         old = self.table()
-        merged = updated
-        if old is not None:
-            touched = old.join(updated.select("_part").distinct(), "_part", "left_semi")
-            merged = touched.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
+        if old is None:  # nothing to keep: the rows go straight in
+            self.replace(updated)
+            return
+        touched = old.join(updated.select("_part").distinct(), "_part", "left_semi")
+        merged = touched.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
         merged.write.mode("overwrite").parquet(staging)
         self.replace(self.spark.read.parquet(staging))
-        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(staging)
-        jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(jpath, True)
+        remove_own_folder(self.spark, staging)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the current batch wrote itself."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
 class EpochStore:
@@ -133,9 +139,12 @@ class EpochStore:
         """The ``_part`` values of one batch: at most the bucket count, or the days the batch covers."""
         return [r[0] for r in self.batch(epoch).select("_part").distinct().collect()]
 
-    def rows_in(self, parts: list) -> DataFrame:
-        """Every stored row of the given partitions, from all batches, with ``_part`` kept."""
-        return self.spark.read.parquet(self.path).where(F.col("_part").isin(parts)).drop("epoch")
+    def rows_in(self, parts: list, exclude_epoch: int | None = None) -> DataFrame:
+        """Every stored row of the given partitions, from all batches (but ``exclude_epoch``), ``_part`` kept."""
+        rows = self.spark.read.parquet(self.path).where(F.col("_part").isin(parts))
+        if exclude_epoch is not None:
+            rows = rows.where(F.col("epoch") != exclude_epoch)
+        return rows.drop("epoch")
 
 
 def run_to_end(df: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int], None] | None = None,
