@@ -146,6 +146,8 @@ class Runs:
 
     spec: RunSpec
     rows: DataFrame
+    # Folder for the written piece table; by default a new one under the checkpoint root.
+    scratch: str | None = None
     _saved: dict = field(default_factory=dict)
 
     def _groups(self, first: Sequence[str] = ()) -> DataFrame:
@@ -163,7 +165,13 @@ class Runs:
                 return df
         aggs = [F.count(F.lit(1)).alias("_n"), F.sum("_e").alias("_ne")]
         aggs += [F.max(F.when(F.col("_start") == 1, F.col(c))).alias(c) for c in first]
-        df = materialize(self.rows.groupBy(self.spec.key, "_b", "_seq").agg(*aggs), "run_pieces")
+        grouped = self.rows.groupBy(self.spec.key, "_b", "_seq").agg(*aggs)
+        if self.scratch is None:
+            df = materialize(grouped, "run_pieces")
+        else:
+            path = f"{self.scratch.rstrip('/')}/run_pieces-{len(self._saved)}"
+            grouped.write.mode("overwrite").parquet(path)
+            df = grouped.sparkSession.read.parquet(path)
         self._saved[first] = df
         return df
 

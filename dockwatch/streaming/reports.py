@@ -152,6 +152,7 @@ def _incremental_episodes(stream: DataFrame, work: str) -> PartitionedResult:
         old_in_touched = (detect_runs(old_open, STATION_REPORT_ORDER, no_bikes(), widths=widths).rows
                           .join(touched, ["number", "_b"], "left_semi").select(*_RUN_COLUMNS))
         redo = detect_runs(old_in_touched.unionByName(new_open), STATION_REPORT_ORDER, no_bikes(), widths=widths)
+        redo.scratch = f"{work}/staging/redo-{epoch}"
         pieces.merge(redo.pieces(_RUN_FIRST).withColumn("_part", _station_bucket()), ["number", "_b"],
                      f"{work}/staging/pieces-{epoch}")
         stations = touched.select("number").distinct()
@@ -163,6 +164,7 @@ def _incremental_episodes(stream: DataFrame, work: str) -> PartitionedResult:
         episodes.merge(rebuilt.withColumn("_part", _station_bucket()), ["number"],
                        f"{work}/staging/episodes-{epoch}")
         remove_own_folder(spark, touched_path)
+        remove_own_folder(spark, redo.scratch)
 
     run_to_end(stream, f"{work}/checkpoint", batch)
     return episodes

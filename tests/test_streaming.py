@@ -34,6 +34,8 @@ def test_streams_equal_batch(spark):
     assert_same_rows(rows_of_spark(got), rows_of_spark(R.network_availability_timeline(polls)))
     got = SR.outage_episodes(_shuffled_stream(spark, polls), dim, f"{work}/episodes")
     assert_same_rows(rows_of_spark(got), rows_of_spark(E.outage_episodes(polls, dim)))
+    staging = f"{work}/episodes/staging"
+    assert not os.path.exists(staging) or not [n for n in os.listdir(staging) if not n.startswith(".")]
     got = SR.empty_counts(_shuffled_stream(spark, polls), f"{work}/counts")
     assert_same_rows(rows_of_spark(got), rows_of_sql(duck(folder), R.STREAM_EMPTY_COUNTS_SQL))
 
