@@ -124,19 +124,25 @@ def _fixed_widths(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
         return spark.read.parquet(path)
 
 
-def _incremental_episodes(stream: DataFrame, work: str) -> PartitionedResult:
+class IncrementalEpisodes:
     """Episodes kept from run pieces: each batch re-detects runs only in the buckets it touches.
 
     The stored rows are partitioned by order day, so a batch reads just the
     days around its own rows; the run pieces and the episodes are partitioned
-    by station bucket and merged, never rewritten whole.
+    by station bucket and merged, never rewritten whole.  :meth:`add` is the
+    micro-batch step; calling it again with the same batch and epoch (a
+    replay after a restart) leaves the same tables.
     """
-    spark = stream.sparkSession
-    store = EpochStore(spark, f"{work}/rows", _order_day)
-    pieces = PartitionedResult(spark, f"{work}/pieces")
-    episodes = PartitionedResult(spark, f"{work}/result")
 
-    def batch(df: DataFrame, epoch: int) -> None:
+    def __init__(self, spark: SparkSession, work: str):
+        self.spark = spark
+        self.work = work.rstrip("/")
+        self.store = EpochStore(spark, f"{self.work}/rows", _order_day)
+        self.pieces = PartitionedResult(spark, f"{self.work}/pieces")
+        self.episodes = PartitionedResult(spark, f"{self.work}/result")
+
+    def add(self, df: DataFrame, epoch: int) -> None:
+        spark, work, store = self.spark, self.work, self.store
         store.add(df, epoch)
         days = store.touched_parts(epoch)
         if not days:
@@ -153,21 +159,28 @@ def _incremental_episodes(stream: DataFrame, work: str) -> PartitionedResult:
                           .join(touched, ["number", "_b"], "left_semi").select(*_RUN_COLUMNS))
         redo = detect_runs(old_in_touched.unionByName(new_open), STATION_REPORT_ORDER, no_bikes(), widths=widths)
         redo.scratch = f"{work}/staging/redo-{epoch}"
-        pieces.merge(redo.pieces(_RUN_FIRST).withColumn("_part", _station_bucket()), ["number", "_b"],
-                     f"{work}/staging/pieces-{epoch}")
+        self.pieces.merge(redo.pieces(_RUN_FIRST).withColumn("_part", _station_bucket()), ["number", "_b"],
+                          f"{work}/staging/pieces-{epoch}")
         stations = touched.select("number").distinct()
-        runs = redo.runs_from_groups(pieces.latest().join(stations, "number", "left_semi"), _RUN_FIRST)
+        runs = redo.runs_from_groups(self.pieces.latest().join(stations, "number", "left_semi"), _RUN_FIRST)
         rebuilt = runs.select(
             F.col("number").cast("long").alias("number"), F.col("run_seq").alias("episode_seq"),
             "download_date", F.col("bike_stands").cast("int").alias("bike_stands"),
             (F.col("run_rows") * POLL_MINUTES).cast("long").alias("duration_minutes"))
-        episodes.merge(rebuilt.withColumn("_part", _station_bucket()), ["number"],
-                       f"{work}/staging/episodes-{epoch}")
+        self.episodes.merge(rebuilt.withColumn("_part", _station_bucket()), ["number"],
+                            f"{work}/staging/episodes-{epoch}")
         remove_own_folder(spark, touched_path)
         remove_own_folder(spark, redo.scratch)
 
-    run_to_end(stream, f"{work}/checkpoint", batch)
-    return episodes
+    def latest(self) -> DataFrame | None:
+        """``number, episode_seq, download_date, bike_stands, duration_minutes`` of every episode so far."""
+        return self.episodes.latest()
+
+
+def _incremental_episodes(stream: DataFrame, work: str) -> IncrementalEpisodes:
+    kept = IncrementalEpisodes(stream.sparkSession, work)
+    run_to_end(stream, f"{work}/checkpoint", kept.add)
+    return kept
 
 
 def outage_episodes(stream: DataFrame, dimension: DataFrame, work: str) -> DataFrame:

@@ -52,3 +52,16 @@ def test_partitioned_result_replay_is_idempotent(spark):
         rows = sorted(tuple(r) for r in table.latest().select("k", "v").collect())
         assert rows == [(1, 10), (2, 21), (3, 30)]
     assert not os.path.exists(f"{work}/staging/1")
+
+
+def test_replayed_batch_leaves_the_same_episodes(spark):
+    from pyspark.sql import functions as F
+    from dockwatch.streaming.reports import IncrementalEpisodes
+    polls = spark.read.parquet(f"{data_dir('odd')}/station_polls.parquet")
+    late = F.abs(F.hash("number", "download_date")) % 3 == 0
+    kept = IncrementalEpisodes(spark, tempfile.mkdtemp(prefix="stream-work-"))
+    kept.add(polls.where(~late), 0)
+    kept.add(polls.where(late), 1)
+    kept.add(polls.where(late), 1)  # the same batch again, as after a restart
+    expected = E.episodes_with_start(polls)
+    assert_same_rows(rows_of_spark(kept.latest().select(*expected.columns)), rows_of_spark(expected))
