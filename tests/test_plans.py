@@ -72,3 +72,13 @@ def test_episode_durations_match_first_rows_and_minutes(spark):
     assert set(got) == set(minutes)
     for eid, (number, seq, stands, mins) in got.items():
         assert mins == minutes[eid] and stands == first[(number, seq)]
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from dockwatch.session import sized_broadcast
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(sized_broadcast(spark.range(3), max_rows=5))
+    assert not hinted(sized_broadcast(spark.range(10), max_rows=5))
