@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text per batch. A task holds one batch and a few arrays of eight bytes for each of its bytes.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 3 << 20
 
 NAMES = "part int, batch int, names binary, notes binary"
 
 #: A name's note, as wide as a sender needs: a flag, a check value, or nothing.
-NOTE = np.uint16
+NOTE = np.uint32
 
 
 def in_batches(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> tuple[DataFrame, int]:
@@ -50,19 +50,39 @@ def sorted_texts(table: pa.Table) -> pa.Table:
     return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
+def rough(names: np.ndarray) -> np.ndarray:
+    """Names cut to 40 bits, enough where a later step compares the spans in full."""
+    return names & ~np.uint64((1 << 24) - 1)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Sorted or small numbers with their high bytes, mostly zeros, side by side, so that the shuffle compresses them."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+
+
+def _steps(names: np.ndarray) -> np.ndarray:
+    return np.diff(names, prepend=np.uint64(0))
+
+
+def _unpacked(blob: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def post(batch: int, names: np.ndarray, notes: np.ndarray, parts: int) -> pa.Table:
     """Rows that carry a batch's sorted, distinct names to their parts; low names go to low parts."""
     bounds = np.searchsorted(names, (np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)))
     bounds = np.concatenate([[0], bounds, [len(names)]])
     full = np.flatnonzero(np.diff(bounds))
     return pa.table({"part": pa.array(full, pa.int32()), "batch": pa.array(np.full(len(full), batch), pa.int32()),
-                     "names": pa.array([names[bounds[i]:bounds[i + 1]].tobytes() for i in full], pa.binary()),
-                     "notes": pa.array([notes[bounds[i]:bounds[i + 1]].tobytes() for i in full], pa.binary())})
+                     "names": pa.array([_packed(_steps(names[bounds[i]:bounds[i + 1]])) for i in full], pa.binary()),
+                     "notes": pa.array([_packed(notes[bounds[i]:bounds[i + 1]]) for i in full], pa.binary())})
 
 
-def unpack(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    """The values that a binary column holds, one row after another."""
-    return np.frombuffer(b"".join(table[column].to_pylist()), kind)
+def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All names and notes of some rows, and how many each row holds."""
+    names = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in table["names"].to_pylist()]
+    notes = [_unpacked(x, NOTE) for x in table["notes"].to_pylist()]
+    return np.concatenate([np.empty(0, np.uint64), *names]), np.concatenate([np.empty(0, NOTE), *notes]), np.array([len(x) for x in names], np.int64)
 
 
 def answers(sent: DataFrame, judge: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -72,8 +92,8 @@ def answers(sent: DataFrame, judge: Callable[[np.ndarray, np.ndarray, np.ndarray
     by name and then batch, and returns a mask and new notes.
     """
     def decide(table: pa.Table) -> pa.Table:
-        names, notes = unpack(table, "names", np.uint64), unpack(table, "notes", NOTE)
-        batches = np.repeat(table["batch"].to_numpy(), [len(x) // 8 for x in table["names"].to_pylist()])
+        names, notes, count = unpack(table)
+        batches = np.repeat(table["batch"].to_numpy(), count)
         order = np.lexsort((batches, names))
         names, batches, notes = names[order], batches[order], notes[order]
         keep, notes = judge(names, batches, notes)
@@ -83,8 +103,8 @@ def answers(sent: DataFrame, judge: Callable[[np.ndarray, np.ndarray, np.ndarray
         to, first = np.unique(batches, return_index=True)
         ends = np.append(first[1:], len(batches))
         return pa.table({"part": pa.array(np.full(len(to), table["part"][0].as_py()), pa.int32()), "batch": pa.array(to, pa.int32()),
-                         "names": pa.array([names[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
-                         "notes": pa.array([notes[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())})
+                         "names": pa.array([_packed(_steps(names[a:b])) for a, b in zip(first, ends)], pa.binary()),
+                         "notes": pa.array([_packed(notes[a:b]) for a, b in zip(first, ends)], pa.binary())})
 
     return sent.groupBy("part").applyInArrow(decide, NAMES)
 
@@ -105,7 +125,7 @@ class NameSet:
     """Membership of many names in an answer: a bitmap settles most of them, a search the rest."""
 
     def __init__(self, table: pa.Table):
-        names, notes = unpack(table, "names", np.uint64), unpack(table, "notes", NOTE)
+        names, notes, _ = unpack(table)
         order = np.argsort(names, kind="stable")
         self.names, self.notes = names[order], notes[order]
         self._map = np.zeros(1 << 22, bool)

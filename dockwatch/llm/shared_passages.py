@@ -68,7 +68,7 @@ def remove_shared_passages(docs: DataFrame, window: int = 13, batch_bytes: int =
         words = _Words(table, window)
         at = np.flatnonzero(words.whole(words.block))
         # The lowest bit of a name tells whether the batch has it as an index block.
-        names = words.hash(at, at + words.block) | np.uint64(1)
+        names = ex.rough(words.hash(at, at + words.block)) | np.uint64(1)
         names = np.sort(names - (~words.blocks()[at]).astype(np.uint64))
         last = np.append(names[1:] >> np.uint64(1) != names[:-1] >> np.uint64(1), True) if len(names) else np.empty(0, bool)
         names = names[last]
@@ -84,7 +84,7 @@ def remove_shared_passages(docs: DataFrame, window: int = 13, batch_bytes: int =
         words = _Words(left, window)
         hits = ex.NameSet(right)
         block = np.flatnonzero(words.blocks())
-        names = words.hash(block, block + words.block) | np.uint64(1)
+        names = ex.rough(words.hash(block, block + words.block)) | np.uint64(1)
         hit = np.zeros(len(words.doc) + words.block, bool)
         for low in (0, 1):
             hit[block[hits.find(names - np.uint64(low))[0]]] = True

@@ -7,8 +7,6 @@ equal byte for byte have equal hashes wherever they lie.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 
@@ -43,16 +41,20 @@ def text_bytes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(parts) if parts else np.empty(0, np.uint8), np.concatenate(starts)
 
 
-@lru_cache(maxsize=4)
+_KEPT: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    base = int(mix(np.array([seed + 1], np.uint64))[0]) & ~7 | 5
-    inverse = pow(base, -1, 1 << 64)
-    out = []
-    for x in (base, inverse):
-        steps = np.full(size, x, np.uint64)
-        steps[0] = 1
-        out.append(np.multiply.accumulate(steps))
-    return out[0], out[1]
+    """Powers of the seed's odd base and of its inverse, kept for the longest input so far."""
+    if seed not in _KEPT or len(_KEPT[seed][0]) < size:
+        base = int(mix(np.array([seed + 1], np.uint64))[0]) & ~7 | 5
+        both = []
+        for x in (base, pow(base, -1, 1 << 64)):
+            steps = np.full(size + size // 8, x, np.uint64)
+            steps[:1] = 1
+            both.append(np.multiply.accumulate(steps))
+        _KEPT[seed] = both[0], both[1]
+    return _KEPT[seed]
 
 
 class SpanHash:
@@ -60,7 +62,7 @@ class SpanHash:
 
     def __init__(self, values: np.ndarray, seed: int = 0):
         n = len(values)
-        up, self._down = _powers(1 << max(12, int(n).bit_length()), seed)
+        up, self._down = _powers(n + 1, seed)
         if values.dtype == np.uint8:
             values = mix(np.arange(256, dtype=np.uint64) + np.uint64(1000 * (seed + 1)))[values]
         self._sums = np.zeros(n + 1, np.uint64)
