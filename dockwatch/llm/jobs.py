@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.llm.near_duplicates import near_duplicates
+from dockwatch.llm.packing import pack, token_pieces
+from dockwatch.llm.repeated_bytes import remove_repeated_bytes
 from dockwatch.llm.shared_passages import remove_shared_passages
+from dockwatch.llm.tokens import tokenizer_file
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,3 +20,20 @@ def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in 13-word passages of earlier documents, and a digest of the rest."""
     cut = remove_shared_passages(_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def byte_repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many bytes lie in 100-byte strings that start earlier, in how many runs, and a digest of the rest."""
+    cut = remove_repeated_bytes(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in sequences of at most 4096, with a checksum of the ids."""
+    pieces = token_pieces(_table(spark, data_dir, "documents"), tokenizer_file())
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
