@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.llm.components import components
-from dockwatch.llm.text_arrays import SpanHash, mix, owners, text_bytes, word_spans
+from dockwatch.llm.text_arrays import SpanHash, mix, owners, text_bytes, text_chunks, word_spans
 from dockwatch.session import checkpoint_root
 
 #: 24 bands of 5 slots miss one pair in 14,000 at a similarity of 0.8.
@@ -29,20 +29,6 @@ BANDS, ROWS = 24, 5
 #: The last cross-component candidates are compared all at once if they are at most so many times the bucket entries.
 DIRECT_PAIRS = 4
 
-CHUNK = 1 << 22
-
-
-def _chunks(batches, limit: int = CHUNK):
-    """Batches cut so that each holds about ``limit`` bytes of text."""
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        ends = text_bytes(table["text"])[1][1:]
-        edges = [0, *(np.flatnonzero(np.diff(ends // limit)) + 1), batch.num_rows]
-        for a, b in zip(edges[:-1], edges[1:]):
-            if b > a:
-                yield table.slice(a, b - a)
-
-
 def _shingles(table: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shingle hashes, the row that each belongs to, and two digests per row of all its words."""
     data, starts = text_bytes(table["text"])
@@ -92,7 +78,7 @@ def bag_signatures(hashes: np.ndarray, row: np.ndarray, count: np.ndarray, rows:
 def signatures(docs: DataFrame, words: int = 5, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(doc_id, d1, d2, size, bands): digests of the word sequence, number of shingles and a key for each band. Texts without words are left out."""
     def sign(batches):
-        for table in _chunks(batches):
+        for table in text_chunks(batches):
             hashes, row, digests = _shingles(table, words)
             size = np.bincount(row, minlength=table.num_rows)
             drawn = bag_signatures(*_counted(hashes, row), table.num_rows, bands * rows)[size > 0]
@@ -109,7 +95,7 @@ def signatures(docs: DataFrame, words: int = 5, bands: int = BANDS, rows: int =
 def _bags(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(doc_id, bag): each wanted document's shingles, sorted; the n-th copy of a shingle is an entry of its own."""
     def bag(batches):
-        for table in _chunks(batches):
+        for table in text_chunks(batches):
             hashes, row, _ = _shingles(table, words)
             hashes, row, count = _counted(hashes, row)
             copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)

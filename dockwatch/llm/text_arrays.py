@@ -7,6 +7,8 @@ equal byte for byte have equal hashes wherever they lie.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -41,6 +43,15 @@ def text_bytes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(parts) if parts else np.empty(0, np.uint8), np.concatenate(starts)
 
 
+def text_chunks(batches: Iterable[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.Table]:
+    """Batches with a ``text`` column, cut so that each holds about ``size`` bytes of text."""
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        ends = text_bytes(table["text"])[1][1:]
+        edges = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), batch.num_rows]
+        yield from (table.slice(a, b - a) for a, b in zip(edges[:-1], edges[1:]) if b > a)
+
+
 _KEPT: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
