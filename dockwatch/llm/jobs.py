@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.llm.decontamination import find_items
+from dockwatch.llm.language_id import predict, train
 from dockwatch.llm.near_duplicates import near_duplicates
 from dockwatch.llm.packing import pack, token_pieces
 from dockwatch.llm.repeated_bytes import remove_repeated_bytes
@@ -37,3 +39,16 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in sequences of at most 4096, with a checksum of the ids."""
     pieces = token_pieces(_table(spark, data_dir, "documents"), tokenizer_file())
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document by a model that never saw the held-out fifth of them."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train(docs.where(~held_out))
+    return predict(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place and the edits between them."""
+    return find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
