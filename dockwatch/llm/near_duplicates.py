@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.llm.components import components
 from dockwatch.llm.text_arrays import SpanHash, mix, owners, text_bytes, text_chunks, word_spans
-from dockwatch.session import checkpoint_root
+from dockwatch.session import BROADCAST_MAX_ROWS, checkpoint_root
 
 #: 24 bands of 5 slots miss one pair in 14,000 at a similarity of 0.8.
 BANDS, ROWS = 24, 5
@@ -92,39 +92,44 @@ def signatures(docs: DataFrame, words: int = 5, bands: int = BANDS, rows: int =
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, d1 long, d2 long, size long, bands array<long>")
 
 
-def _bags(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(doc_id, bag): each wanted document's shingles, sorted; the n-th copy of a shingle is an entry of its own."""
+def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows whose ``doc_id`` is wanted. Up to two million ids are broadcast, which spares a shuffle of the rows."""
+    few = wanted.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    return rows.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
+
+
+def _bags(docs: DataFrame, words: int) -> DataFrame:
+    """(doc_id, bag): each document's shingles as sorted 32-bit hashes; the n-th copy of a shingle is an entry of its own."""
     def bag(batches):
         for table in text_chunks(batches):
             hashes, row, _ = _shingles(table, words)
             hashes, row, count = _counted(hashes, row)
             copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            entries, row = mix(np.repeat(hashes, count) + mix(copy.astype(np.uint64))), np.repeat(row, count)
+            entries, row = mix(np.repeat(hashes, count) + mix(copy.astype(np.uint64))).astype(np.uint32), np.repeat(row, count)
             entries = entries[np.lexsort((entries, row))]
             ends = np.cumsum(np.bincount(row, minlength=table.num_rows))
             yield pa.RecordBatch.from_pydict({"doc_id": table["doc_id"].combine_chunks(), "bag": pa.array([x.tobytes() for x in np.split(entries, ends[:-1])], pa.binary())})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi").mapInArrow(bag, "doc_id long, bag binary")
+    return docs.mapInArrow(bag, "doc_id long, bag binary")
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, words: int, threshold: float) -> DataFrame:
+def _similar(bags: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose multisets overlap by the threshold or more."""
     def compare(batches):
         for batch in batches:
             keep = []
-            for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for x, y in zip(batch["x"], batch["y"]):
+                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
                 same = np.concatenate([x, y])
                 same.sort(kind="stable")
                 shared = np.count_nonzero(same[1:] == same[:-1])
                 keep.append(shared >= threshold * (len(same) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.drop_columns(["x", "y"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    bags = _bags(docs, wanted, words)
+    bags = _only(bags, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     both = (pairs.join(bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("x")), "a")
-            .join(bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("y")), "b"))
-    return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+            .join(bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("y")), "b").select(*pairs.columns, "x", "y"))
+    return both.mapInArrow(compare, pairs.schema)
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
@@ -146,36 +151,41 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) ->
     signed = signatures(docs, words).checkpoint()
     first = signed.groupBy("d1", "d2").agg(F.min(F.struct("doc_id", "size", "bands")).alias("x"))
     copies = signed.select("doc_id", "d1", "d2").join(first.select("d1", "d2", F.col("x.doc_id").alias("first")), ["d1", "d2"]).where("doc_id != first")
-    bucket = Window.partitionBy("key")
-    entries = first.select("x.doc_id", "x.size", F.explode("x.bands").alias("key"))
-    sizes = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    entries = entries.join(sizes, "key").checkpoint()
-    links, classes = None, None
-    while True:
-        open_ = entries.withColumn("class", F.col("doc_id"))
-        if classes is not None:
-            open_ = entries.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", "size", F.coalesce("component", "doc_id").alias("class"))
-        spread = open_.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min(F.struct("doc_id", "size", "class")).alias("hub"), F.count("*").alias("n")).where("low < high")
-        counts = spread.agg(F.sum("n").alias("entries"), F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("pairs")).first()
-        if not counts["entries"]:
+    # Rows that share an id may stand for several texts, so copies are linked before anything else.
+    merges = [components(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))).checkpoint()]
+    entries = first.select("x.doc_id", "x.size", F.explode("x.bands").alias("key"), F.col("x.doc_id").alias("class"))
+    entries, bags, settled = _merged(entries, merges[0]), None, False
+    while not settled:
+        entries = entries.checkpoint()
+        hub = F.min(F.struct("doc_id", "size", "class")).alias("hub")
+        open_ = entries.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), hub, F.count("*").alias("n")).where("low < high").drop("low", "high").checkpoint()
+        total = open_.agg(F.sum("n").alias("entries"), F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("pairs")).first()
+        if not total["entries"]:
             break
-        last = links is not None and counts["pairs"] <= DIRECT_PAIRS * counts["entries"] + 100_000
-        if last:
-            left = open_.join(spread.select("key"), "key")
-            other = left.select("key", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "class")])
-            pairs = left.join(other, "key").where("doc_id > other_doc_id and class != other_class")
+        entries = entries.join(open_.select("key", "hub"), "key")
+        if bags is None:
+            # First each document meets one hub, which joins most of them.
+            pairs = entries.where("class != hub.class").groupBy("doc_id", "size", "class").agg(F.min("hub").alias("other"))
+            bags = _bags(_only(docs, entries.select("doc_id").distinct()), words).checkpoint()
+        elif total["pairs"] > DIRECT_PAIRS * total["entries"] + 100_000:
+            pairs = entries.select("doc_id", "size", "class", F.col("hub").alias("other"))
+            entries = entries.where("doc_id != hub.doc_id")
         else:
-            pairs = open_.join(spread.select("key", *[F.col(f"hub.{c}").alias(f"other_{c}") for c in ("doc_id", "size", "class")]), "key").where("class != other_class")
-            entries = open_.join(spread.select("key", "hub.doc_id"), ["key", "doc_id"], "left_anti").join(spread.select("key"), "key", "left_semi").select("key", "doc_id", "size").checkpoint()
-        near_size = F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")
-        pairs = pairs.where(near_size).select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct().checkpoint()
-        found = _similar(docs, pairs, words, threshold).checkpoint()
-        links = found if links is None else links.union(found)
-        classes = components(links).checkpoint()
-        if last:
-            break
-    all_links = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    named = docs.select("doc_id").distinct()
-    if classes is not None:
-        all_links = all_links.union(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
-    return named.join(components(all_links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
+            pairs = entries.drop("hub").join(entries.select("key", F.struct("doc_id", "size", "class").alias("other")), "key").where("doc_id > other.doc_id")
+            settled = True
+        near_size = F.least("size", "other.size") >= threshold * F.greatest("size", "other.size")
+        pairs = pairs.where(near_size & (F.col("class") != F.col("other.class")))
+        pairs = pairs.select(F.col("doc_id").alias("a"), F.col("other.doc_id").alias("b"), F.col("class").alias("class_a"), F.col("other.class").alias("class_b")).distinct()
+        found = _similar(bags, pairs.checkpoint(), threshold)
+        merges.append(components(found.select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))).checkpoint())
+        entries = _merged(entries.drop("hub"), merges[-1])
+    named = docs.select("doc_id", F.col("doc_id").alias("class")).distinct()
+    for merge in merges:
+        named = _merged(named, merge)
+    return named.select("doc_id", F.col("class").alias("class_id"))
+
+
+def _merged(rows: DataFrame, merge: DataFrame) -> DataFrame:
+    """Rows with their class replaced by the component that it has joined."""
+    joined = rows.join(merge.withColumnRenamed("node", "class"), "class", "left")
+    return joined.select(*[F.coalesce("component", "class").alias("class") if c == "class" else c for c in rows.columns])
