@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.llm.chat_windows import format_windows, read_back
 from dockwatch.llm.decontamination import find_items
 from dockwatch.llm.language_id import predict, train
 from dockwatch.llm.near_duplicates import near_duplicates
 from dockwatch.llm.packing import pack, token_pieces
+from dockwatch.llm.quality_rules import FEATURES, learn_rules, text_statistics, verdict
 from dockwatch.llm.repeated_bytes import remove_repeated_bytes
 from dockwatch.llm.shared_passages import remove_shared_passages
 from dockwatch.llm.tokens import tokenizer_file
+from dockwatch.session import checkpoint_root
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +55,25 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with its place and the edits between them."""
     return find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether plain limits and learned rules keep it."""
+    checkpoint_root(spark)
+    counts = text_statistics(_table(spark, data_dir, "documents")).checkpoint()
+    rated = counts.select("*", *[F.expr(value).alias(name) for name, value in FEATURES.items()])
+    labels = _table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    rules = learn_rules(rated.join(labels, "doc_id"), list(FEATURES))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    named = F.element_at(F.array(*[F.lit(" and ".join(map(str, rule))) for rule in rules], F.lit(None).cast("string")), F.coalesce(verdict(rules), F.lit(-1)))
+    return rated.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                        (~failed & verdict(rules).isNull()).alias("kept"), named.alias("rule"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations as windows, read them back, and return counts and digests of what was read."""
+    read = read_back(format_windows(turns))
+    spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join("learned", "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
+                       F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), F.col("chars").alias("formatted_chars"))
