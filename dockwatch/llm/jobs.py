@@ -10,11 +10,13 @@ from dockwatch.llm.decontamination import find_items
 from dockwatch.llm.language_id import predict, train
 from dockwatch.llm.near_duplicates import near_duplicates
 from dockwatch.llm.packing import pack, token_pieces
+from dockwatch.llm.private_data import replace_private_data
 from dockwatch.llm.quality_rules import FEATURES, learn_rules, text_statistics, verdict
 from dockwatch.llm.repeated_bytes import remove_repeated_bytes
 from dockwatch.llm.shared_passages import remove_shared_passages
+from dockwatch.llm.token_rollups import changed_counts, commit, count_tokens, totals
 from dockwatch.llm.tokens import tokenizer_file
-from dockwatch.session import checkpoint_root
+from dockwatch.session import checkpoint_root, fresh_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,3 +79,23 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     learned = F.array_join("learned", "")
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
                        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), F.col("chars").alias("formatted_chars"))
+
+
+def documents_without_private_data(spark: SparkSession, data_dir: str, key: str = "set a secret of your own") -> DataFrame:
+    """Every document with surrogates for personal data and secrets, and how many were put in."""
+    return replace_private_data(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens by source and language after a change of tokenizer.
+
+    A first batch loads counts of plain words. A second replaces them by token
+    counts, as a pipeline does when it moves to a new tokenizer version.
+    """
+    path = fresh_dir(spark, "token-totals")
+    docs = _table(spark, data_dir, "documents").select("source", "lang", "text", F.size(F.array_remove(F.split("text", r"[ \t-\r]+"), "")).alias("words"))
+    counted = count_tokens(docs, tokenizer_file()).checkpoint()
+    words, tokens = (counted.select("source", "lang", F.lit(version).alias("tokenizer"), F.col(column).alias("tokens")) for version, column in (("words", "words"), ("word_bpe_49k", "tokens")))
+    commit(changed_counts(words.limit(0), words), path, "load")
+    commit(changed_counts(words, tokens), path, "new tokenizer")
+    return totals(spark, path)

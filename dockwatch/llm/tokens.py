@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 from functools import lru_cache
 
 import pyarrow as pa
 
 #: Words whose ids a worker process remembers, about 150 bytes each.
-REMEMBERED = 500_000
+REMEMBERED = 700_000
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -17,11 +19,15 @@ def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -
         return file.read()
 
 
+#: A plain word and the marks after it, which never share a token.
+MARKED = re.compile(rb"([a-z0-9]+)([!#$%&*+,.:;?|]+)")
+
+
 class WordTokenizer:
-    """Encodes texts word by word, for tokenizers whose tokens never cross white space.
+    """Encodes texts word by word, for tokenizers that fold case and whose tokens never cross white space.
 
-    Most words of a corpus have been seen before, so only new ones reach the
-    tokenizer and the others are looked up.
+    Most words of a corpus have been seen before, with other marks or another
+    case, so only new ones reach the tokenizer and the others are looked up.
     """
 
     def __init__(self, definition: str):
@@ -33,13 +39,16 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        if len(self._known) + len(new) > REMEMBERED:
+        # Special tokens such as <|endoftext|> are the one thing in which case counts.
+        split = [(text if b"<|" in text else text.lower()).split() for text in texts]
+        if len(self._known) > REMEMBERED:
             self._known.clear()
-            new = list(set().union(*split))
-        found = self._tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self._known.update((word, b"".join([i.to_bytes(4, "little") for i in x.ids])) for word, x in zip(new, found))
+        new = set().union(*split).difference(self._known)
+        marked = {word: found.groups() for word in new if (found := MARKED.fullmatch(word))}
+        parts = list(new.difference(marked).union(*marked.values()).difference(self._known))
+        found = self._tokenizer.encode_batch_fast([part.decode() for part in parts], add_special_tokens=False)
+        self._known.update(zip(parts, [struct.pack(f"<{len(x)}I", *x.ids) for x in found]))
+        self._known.update((word, self._known[plain] + self._known[marks]) for word, (plain, marks) in marked.items())
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 

@@ -30,7 +30,8 @@ def best_fit(lengths, limit):
 
 
 def test_pieces_hold_the_tokenizers_ids(spark):
-    texts = ["Two  words", "ÉTÉ l'été don't 12,5!\n x y\x1cz é", "", None, " \n", "word " * 70, "<|endoftext|> a", "ΑΣ ΑΣ."]
+    texts = ["Two  words", "ÉTÉ l'été don't 12,5!\n x y\x1cz é", "", None, " \n", "word " * 70, "<|endoftext|> a", "<|ENDOFTEXT|> B.", "ΑΣ ΑΣ.",
+             "Word. word, WORD... 12,! a.b x!!? it's. 'll. é. İ. I\u0307 K, e\u0301."]
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, piece long")
     definition = tokenizer_file()
     found = defaultdict(list)
