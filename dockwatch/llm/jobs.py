@@ -9,7 +9,7 @@ from dockwatch.llm.chat_windows import format_windows, read_back
 from dockwatch.llm.decontamination import find_items
 from dockwatch.llm.language_id import predict, train
 from dockwatch.llm.near_duplicates import near_duplicates
-from dockwatch.llm.packing import pack, token_pieces
+from dockwatch.llm.packing import pack_documents
 from dockwatch.llm.private_data import replace_private_data
 from dockwatch.llm.quality_rules import FEATURES, learn_rules, text_statistics, verdict
 from dockwatch.llm.repeated_bytes import remove_repeated_bytes
@@ -42,8 +42,7 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in sequences of at most 4096, with a checksum of the ids."""
-    pieces = token_pieces(_table(spark, data_dir, "documents"), tokenizer_file())
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return pack_documents(_table(spark, data_dir, "documents"), tokenizer_file())
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,3 +141,9 @@ def pack(pieces: DataFrame, max_tokens: int = 4096, max_documents: int | None =
 
     schema = ranked.drop("rank").schema.add("sequence_id", "long").add("offset", "long")
     return ranked.mapInArrow(place, schema).select(*[c for c in pieces.columns if c != "block"], "sequence_id", "offset")
+
+
+def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Places of whole documents in sequences of at most 4096 tokens, with a checksum of each piece's ids instead of the ids."""
+    pieces = token_pieces(docs, tokenizer)
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

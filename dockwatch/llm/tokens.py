@@ -23,6 +23,10 @@ def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -
 MARKED = re.compile(rb"([a-z0-9]+)([!#$%&*+,.:;?|]+)")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokenizer:
     """Encodes texts word by word, for tokenizers that fold case and whose tokens never cross white space.
 
@@ -45,9 +49,14 @@ class WordTokenizer:
             self._known.clear()
         new = set().union(*split).difference(self._known)
         marked = {word: found.groups() for word in new if (found := MARKED.fullmatch(word))}
-        parts = list(new.difference(marked).union(*marked.values()).difference(self._known))
-        found = self._tokenizer.encode_batch_fast([part.decode() for part in parts], add_special_tokens=False)
-        self._known.update(zip(parts, [struct.pack(f"<{len(x)}I", *x.ids) for x in found]))
+        parts = new.difference(marked).union(*marked.values()).difference(self._known)
+        # Plain lower-case words need neither folding nor splitting and go straight to the model.
+        plain = [part for part in parts if part.isalpha() and part.islower()]
+        tokenize = self._tokenizer.model.tokenize
+        self._known.update((part, _packed([token.id for token in tokenize(part.decode())])) for part in plain)
+        others = list(parts.difference(plain))
+        found = self._tokenizer.encode_batch_fast([part.decode() for part in others], add_special_tokens=False)
+        self._known.update(zip(others, [_packed(x.ids) for x in found]))
         self._known.update((word, self._known[plain] + self._known[marks]) for word, (plain, marks) in marked.items())
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
