@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.llm.components import components
 from dockwatch.llm.text_arrays import SpanHash, mix, owners, text_bytes, text_chunks, word_spans
-from dockwatch.session import BROADCAST_MAX_ROWS, checkpoint_root
+from dockwatch.session import checkpoint_root, sized_broadcast
 
 #: 24 bands of 5 slots miss one pair in 14,000 at a similarity of 0.8.
 BANDS, ROWS = 24, 5
@@ -93,9 +93,8 @@ def signatures(docs: DataFrame, words: int = 5, bands: int = BANDS, rows: int =
 
 
 def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows whose ``doc_id`` is wanted. Up to two million ids are broadcast, which spares a shuffle of the rows."""
-    few = wanted.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
-    return rows.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
+    """Rows whose ``doc_id`` is wanted. While the ids are few, the rows need no shuffle."""
+    return rows.join(sized_broadcast(wanted), "doc_id", "left_semi")
 
 
 def _bags(docs: DataFrame, words: int) -> DataFrame:
@@ -151,34 +150,38 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) ->
     signed = signatures(docs, words).checkpoint()
     first = signed.groupBy("d1", "d2").agg(F.min(F.struct("doc_id", "size", "bands")).alias("x"))
     copies = signed.select("doc_id", "d1", "d2").join(first.select("d1", "d2", F.col("x.doc_id").alias("first")), ["d1", "d2"]).where("doc_id != first")
-    # Rows that share an id may stand for several texts, so copies are linked before anything else.
-    merges = [components(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))).checkpoint()]
+    links = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     entries = first.select("x.doc_id", "x.size", F.explode("x.bands").alias("key"), F.col("x.doc_id").alias("class"))
-    entries, bags, settled = _merged(entries, merges[0]), None, False
+    merges: list[DataFrame] = []
+    bags, settled = None, False
     while not settled:
-        entries = entries.checkpoint()
         hub = F.min(F.struct("doc_id", "size", "class")).alias("hub")
-        open_ = entries.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), hub, F.count("*").alias("n")).where("low < high").drop("low", "high").checkpoint()
-        total = open_.agg(F.sum("n").alias("entries"), F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("pairs")).first()
-        if not total["entries"]:
-            break
-        entries = entries.join(open_.select("key", "hub"), "key")
-        if bags is None:
-            # First each document meets one hub, which joins most of them.
+        if merges:
+            entries = _merged(entries, merges[-1]).checkpoint()
+        open_ = entries.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), hub, F.count("*").alias("n")).where("low < high").select("key", "hub", "n").checkpoint()
+        entries = entries.join(open_, "key")
+        if not merges:
+            # First each document meets one hub, which joins most of them. Copies are linked as they are.
+            entries = entries.checkpoint()
             pairs = entries.where("class != hub.class").groupBy("doc_id", "size", "class").agg(F.min("hub").alias("other"))
             bags = _bags(_only(docs, entries.select("doc_id").distinct()), words).checkpoint()
-        elif total["pairs"] > DIRECT_PAIRS * total["entries"] + 100_000:
-            pairs = entries.select("doc_id", "size", "class", F.col("hub").alias("other"))
-            entries = entries.where("doc_id != hub.doc_id")
         else:
-            pairs = entries.drop("hub").join(entries.select("key", F.struct("doc_id", "size", "class").alias("other")), "key").where("doc_id > other.doc_id")
-            settled = True
+            total = open_.agg(F.sum("n").alias("entries"), F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("pairs")).first()
+            if not total["entries"]:
+                break
+            settled = total["pairs"] <= DIRECT_PAIRS * total["entries"] + 100_000
+            if settled:
+                other = entries.select("key", F.struct("doc_id", "size", "class").alias("other"))
+                pairs = entries.join(other, "key").where("doc_id > other.doc_id")
+            else:
+                pairs = entries.select("doc_id", "size", "class", F.col("hub").alias("other"))
+                entries = entries.where("doc_id != hub.doc_id")
         near_size = F.least("size", "other.size") >= threshold * F.greatest("size", "other.size")
         pairs = pairs.where(near_size & (F.col("class") != F.col("other.class")))
         pairs = pairs.select(F.col("doc_id").alias("a"), F.col("other.doc_id").alias("b"), F.col("class").alias("class_a"), F.col("other.class").alias("class_b")).distinct()
-        found = _similar(bags, pairs.checkpoint(), threshold)
-        merges.append(components(found.select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))).checkpoint())
-        entries = _merged(entries.drop("hub"), merges[-1])
+        found = _similar(bags, pairs.checkpoint(), threshold).select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+        merges.append(components(found if merges else found.union(links)).checkpoint())
+        entries = entries.select("key", "doc_id", "size", "class")
     named = docs.select("doc_id", F.col("doc_id").alias("class")).distinct()
     for merge in merges:
         named = _merged(named, merge)
