@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dockwatch.plans import distributions as D
 from dockwatch.plans import episodes as E
 from dockwatch.plans import reports as R
+from dockwatch.plans import service as V
 from dockwatch.plans import snapshots as S
 from dockwatch.plans import stations as ST
 from dockwatch.functions.time import epoch_seconds as epoch_seconds_col
@@ -45,55 +46,14 @@ def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
                                 table(spark, data_dir, "elevated_stations"))
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a new Parquet table and return the table read back."""
-    return materialize(df, name)
-
-
-# Derived tables already written in this session, by name, data folder and
-# input version.  A report that needs one reads it instead of rebuilding it.
-_DERIVED: dict[tuple[str, str, tuple], str] = {}
-
-
-def _input_version(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> tuple:
-    """Size and modification time of each input table (files or folders)."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    out = []
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
-        summary = path.getFileSystem(conf).getContentSummary(path)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        out.append((name, summary.getLength(), summary.getFileCount(), status.getModificationTime()))
-    return tuple(out)
-
-
-def _derived(spark: SparkSession, data_dir: str, name: str, inputs: tuple[str, ...], build) -> DataFrame:
-    """A derived table written once per input version, then read back."""
-    key = (name, data_dir, _input_version(spark, data_dir, inputs))
-    path = _DERIVED.get(key)
-    if path is not None:
-        try:
-            return spark.read.parquet(path)
-        except Exception:  # the folder is gone: build it again
-            _DERIVED.pop(key, None)
-    path = fresh_dir(spark, name)
-    build().write.mode("errorifexists").parquet(path)
-    _DERIVED[key] = path
-    return spark.read.parquet(path)
-
-
 def _station_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored episodes of open stations, registry or not, with first-row time and capacity."""
-    return _derived(spark, data_dir, "station_episodes", ("station_polls",),
-                    lambda: E.episodes_with_start(_polls(spark, data_dir)))
+    """Episodes of open stations, registry or not, with first-row time and capacity."""
+    return E.episodes_with_start(_polls(spark, data_dir))
 
 
 def _episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored outage-episode table that the distribution reports read."""
-    use_utc(spark)
-    return _derived(spark, data_dir, "outage_episodes", ("station_polls", "station_registry", "elevated_stations"),
-                    lambda: E.outage_episodes_from(_station_episodes(spark, data_dir), _dimension(spark, data_dir)))
+    """Outage episodes at known stations; runs are detected once and kept in the checkpoint folder."""
+    return E.outage_episodes_from(materialize(_station_episodes(spark, data_dir)), _dimension(spark, data_dir))
 
 
 # Outage episodes and their reports.
@@ -104,9 +64,8 @@ def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _observation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of open observations with their run labels."""
-    return _derived(spark, data_dir, "observation_runs", ("station_polls",),
-                    lambda: E.observation_runs(_polls(spark, data_dir)))
+    """Open observations with their run labels."""
+    return E.observation_runs(_polls(spark, data_dir))
 
 
 def observation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +143,7 @@ def approx_distinct_stations_by_day(spark: SparkSession, data_dir: str) -> DataF
 
 def hist_station_hours(spark: SparkSession, data_dir: str, station: int = 1013) -> DataFrame:
     """Histogram of one station's episode hours."""
-    return D.histogram(_stored(E.station_episode_hours(_polls(spark, data_dir), station), "station_hours"), "hours")
+    return D.histogram(materialize(E.station_episode_hours(_polls(spark, data_dir), station), "station_hours"))
 
 
 def hist_episode_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,12 +284,12 @@ def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capacity history per station as intervals of constant value."""
-    return _stored(R.capacity_changes(_polls(spark, data_dir)), "capacity_history")
+    return materialize(R.capacity_changes(_polls(spark, data_dir)))
 
 
 def station_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest observed state of every station, kept as a current-state table."""
-    return _stored(R.station_latest_state(_polls(spark, data_dir)), "station_state")
+    return materialize(R.station_latest_state(_polls(spark, data_dir)))
 
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,6 +304,33 @@ def registry_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
                                       table(spark, data_dir, "elevated_stations"))
 
 
+# Service to riders.
+
+def station_outage_streaks_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest empty streak per station and day, to rank its worst days."""
+    return V.outage_streaks_by_day(_polls(spark, data_dir))
+
+
+def station_bike_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes that arrived and left per station and day."""
+    return V.bike_turnover(_polls(spark, data_dir))
+
+
+def outages_without_alternative(spark: SparkSession, data_dir: str, m: int = 3) -> DataFrame:
+    """How often stations were empty while their nearest neighbours had no bike either."""
+    return V.outages_without_alternative(_polls(spark, data_dir), DL.live_positions(table(spark, data_dir, "live_stations")), m)
+
+
+def empty_station_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance for every station and poll of the last week that it is empty an hour later."""
+    return V.empty_station_forecast(_polls(spark, data_dir))
+
+
+def station_usage_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Stations grouped by the shape of their day."""
+    return V.usage_clusters(_polls(spark, data_dir), k)
+
+
 # Archive lines and files.
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,26 +339,25 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored observation rows of every kept archive line, parsed once per input version."""
-    return _derived(spark, data_dir, "tolerant_rows", ("archive_lines",),
-                    lambda: AL.tolerant_read(_lines(spark, data_dir)))
+    """Observation rows of every kept archive line."""
+    return AL.tolerant_read(_lines(spark, data_dir))
 
 
-def archive_lines_tolerant_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations of every well-formed archive line, appended to an observation table."""
-    rows = _parsed_lines(spark, data_dir)
-    T.append_table(T.with_month(rows.select(*OBSERVATION_COLUMNS)), fresh_dir(spark, "observations"))
+def archive_lines_tolerant_read(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Observations of every well-formed archive line, appended to the table at ``table_path`` or to a new one."""
+    rows = materialize(_parsed_lines(spark, data_dir))
+    T.append_table(T.with_month(rows.select(*OBSERVATION_COLUMNS)), table_path or fresh_dir(spark, "observations"))
     return rows
 
 
 def archive_lines_strict_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations of every archive line; the job stops on the first malformed line."""
-    return _stored(AL.strict_read(_lines(spark, data_dir)), "strict_rows")
+    return materialize(AL.strict_read(_lines(spark, data_dir)))
 
 
 def archive_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected archive lines with their reason, written to a quarantine table."""
-    return _stored(AL.line_rejects(_lines(spark, data_dir)), "line_quarantine")
+    return materialize(AL.line_rejects(_lines(spark, data_dir)))
 
 
 def archive_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,18 +375,19 @@ def late_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return AL.late_lines(_lines(spark, data_dir))
 
 
-def _ingest(spark: SparkSession, data_dir: str):
+def _ingest(spark: SparkSession, data_dir: str, table_path: str | None = None):
     use_utc(spark)
-    base = fresh_dir(spark, "landing_ingest")
+    base = fresh_dir(spark, "landing")
+    table_path = table_path or f"{base}/observations"
     rows, status = AF.ingest_files(table(spark, data_dir, "archive_files"), f"{base}/staging")
-    T.append_table(T.with_month(rows.select(*OBSERVATION_COLUMNS)), f"{base}/observations")
-    status.write.mode("errorifexists").parquet(f"{base}/file_status")
-    return rows, spark.read.parquet(f"{base}/file_status")
+    T.append_table(T.with_month(rows.select(*OBSERVATION_COLUMNS)), table_path)
+    status.write.mode("append").parquet(f"{table_path}_files")
+    return rows, status
 
 
-def archive_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observation rows of every landing-folder file, appended to an observation table."""
-    return _ingest(spark, data_dir)[0]
+def archive_files_ingest(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Observation rows of every landing-folder file, appended to the table at ``table_path`` or to a new one."""
+    return _ingest(spark, data_dir, table_path)[0]
 
 
 def archive_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,11 +398,11 @@ def archive_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing folder twice into one table; the second run finds nothing new."""
     use_utc(spark)
-    base = fresh_dir(spark, "incremental")
+    store = fresh_dir(spark, "incremental")
     files = table(spark, data_dir, "archive_files")
     for _ in range(2):
-        INC.ingest_new_files(spark, files, f"{base}/observations", f"{base}/file_status")
-    return INC.incremental_table(spark, f"{base}/observations")
+        INC.ingest_new_files(spark, files, store)
+    return INC.incremental_table(spark, store)
 
 
 # Stored observation tables.

@@ -9,10 +9,9 @@ A plain ``Window.partitionBy(key)`` would put every row of a key into one
 task, and a single hub station may hold a large share of all rows.  Instead
 each key's series is cut into *time buckets* that follow the sort order:
 
-1. Rows are bucketed by the first order column (a time), with a finer
-   bucket for the few keys that hold many rows.  The hot keys come from a
-   top-k count, so the table that carries their widths has a fixed bound
-   and is broadcast.
+1. Rows are bucketed by the first order column (a time), one day each.  A
+   key's day that holds too many rows is split into equal parts; a count per
+   key and day finds such days, however many there are.
 2. One window per ``(key, bucket)`` finds runs inside each bucket.  This is
    the only exchange of the full rows.
 3. A summary row per bucket (row count, local starts, first and last flag,
@@ -29,18 +28,19 @@ runs on collapsed data (one row per bucket or per run piece).
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockwatch.session import materialize
+from dockwatch.session import materialize, sized_broadcast
 
 DAY_MS = 86_400_000
 # Buckets of rows whose first order column is null come after all others.
 _NULL_BUCKET_BASE = 1 << 61
+# Parts that one bucket width of a key may be split into.
+_MOST_PARTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -58,9 +58,7 @@ class RunSpec:
     order: tuple[str, ...]
     to_ms: tuple[int, ...]
     bucket_ms: int = DAY_MS
-    hot_share: float = 0.01
-    hot_bucket_rows: int = 250_000
-    min_bucket_ms: int = 1_000
+    max_bucket_rows: int = 250_000
 
 
 # Rows tied on both times should be exact repeats; when a load breaks that,
@@ -82,55 +80,32 @@ def _time_ms(spec: RunSpec, i: int) -> Column:
     return F.col(spec.order[i]).cast("long") * F.lit(spec.to_ms[i])
 
 
-def _hot_widths(df: DataFrame, spec: RunSpec) -> DataFrame:
-    """Bucket width for the keys that hold the most rows.
+def _bucket_time(spec: RunSpec) -> Column:
+    """The time in milliseconds that places a row: its first order column, else its second."""
+    return F.coalesce(*[_time_ms(spec, i) for i in range(min(2, len(spec.order)))], F.lit(0))
 
-    Any key with more than ``hot_share`` of all rows is among the top
-    ``ceil(1 / hot_share)`` keys by count, so this table never has more rows
-    than that and is safe to broadcast.  A hot key gets buckets of about
-    ``hot_bucket_rows`` rows, never coarser than the default width.
-    """
-    k = max(1, math.ceil(1.0 / spec.hot_share))
-    t = F.coalesce(_time_ms(spec, 0), _time_ms(spec, 1)) if len(spec.order) > 1 else _time_ms(spec, 0)
-    stats = (df.groupBy(spec.key)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1"))
-             .orderBy(F.desc("_n"), F.asc(spec.key)).limit(k))
-    span = F.col("_t1") - F.col("_t0") + F.lit(1)
-    width = F.floor(span.cast("double") * F.lit(float(spec.hot_bucket_rows)) / F.col("_n")).cast("long")
-    width = F.greatest(F.lit(spec.min_bucket_ms), F.least(F.lit(spec.bucket_ms), width))
-    return stats.select(F.col(spec.key), width.alias("_width"))
-
-
-def hot_widths(df: DataFrame, spec: RunSpec) -> DataFrame:
-    """The hot-key width table as a small local relation, to broadcast or save.
-
-    The top-k list has at most ``ceil(1 / hot_share)`` rows, so it is
-    gathered once (one aggregation job) and handed back as a local table:
-    every later use broadcasts it without running the aggregation again.
-    """
-    spark = df.sparkSession
-    rows = _hot_widths(df, spec).collect()
-    schema = f"{spec.key} BIGINT, _width BIGINT"
-    return spark.createDataFrame([(int(r[0]), int(r[1])) for r in rows if r[0] is not None], schema)
-
-
-def _with_bucket(df: DataFrame, spec: RunSpec, split_hot: bool, widths: DataFrame | None = None) -> DataFrame:
-    if widths is None and split_hot:
-        widths = hot_widths(df, spec)
-    if widths is not None:
-        widths = F.broadcast(widths.withColumnRenamed(spec.key, "_hot_key"))
-        df = df.join(widths, F.col(spec.key) == F.col("_hot_key"), "left").drop("_hot_key")
-        w = F.coalesce(F.col("_width"), F.lit(spec.bucket_ms))
-    else:
-        w = F.lit(spec.bucket_ms)
-    first = F.floor(_time_ms(spec, 0) / w)
-    if len(spec.order) > 1:
-        second = F.lit(_NULL_BUCKET_BASE) + F.coalesce(F.floor(_time_ms(spec, 1) / w), F.lit(0))
-    else:
-        second = F.lit(_NULL_BUCKET_BASE)
-    bucket = F.when(F.col(spec.order[0]).isNotNull(), first).otherwise(second).cast("long")
-    out = df.withColumn("_b", bucket)
-    return out.drop("_width") if "_width" in out.columns else out
+
+def crowded_days(df: DataFrame, spec: RunSpec) -> DataFrame:
+    """(key, ``_day``, ``_parts``) for each bucket width of a key with more than ``max_bucket_rows`` rows."""
+    counts = df.groupBy(spec.key, F.floor(_bucket_time(spec) / spec.bucket_ms).alias("_day")).agg(F.count("*").alias("_n"))
+    parts = F.least(F.ceil(F.col("_n") / spec.max_bucket_rows), F.lit(_MOST_PARTS))
+    return materialize(counts.where(F.col("_n") > spec.max_bucket_rows).select(spec.key, "_day", parts.alias("_parts")))
+
+
+def _with_bucket(df: DataFrame, spec: RunSpec, split_hot: bool, crowded: DataFrame | None = None) -> DataFrame:
+    """Add ``_b``, a bucket number that follows the order; rows without a first time come after all others."""
+    if crowded is None and split_hot:
+        crowded = crowded_days(df, spec)
+    time = _bucket_time(spec)
+    df = df.withColumn("_day", F.floor(time / spec.bucket_ms))
+    parts = F.lit(1)
+    if crowded is not None:
+        crowded = crowded.withColumnRenamed(spec.key, "_hot_key").withColumnRenamed("_day", "_hot_day")
+        df = df.join(sized_broadcast(crowded), (F.col(spec.key) == F.col("_hot_key")) & (F.col("_day") == F.col("_hot_day")), "left")
+        parts = F.coalesce("_parts", F.lit(1))
+    part = F.floor((time - F.col("_day") * spec.bucket_ms) * parts / spec.bucket_ms)
+    late = F.when(F.col(spec.order[0]).isNull(), _NULL_BUCKET_BASE).otherwise(0)
+    return df.withColumn("_b", (late + F.col("_day") * _MOST_PARTS + part).cast("long")).drop("_day", "_hot_key", "_hot_day", "_parts")
 
 
 @dataclass
@@ -167,7 +142,7 @@ class Runs:
         aggs += [F.max(F.when(F.col("_start") == 1, F.col(c))).alias(c) for c in first]
         grouped = self.rows.groupBy(self.spec.key, "_b", "_seq").agg(*aggs)
         if self.scratch is None:
-            df = materialize(grouped, "run_pieces")
+            df = materialize(grouped)
         else:
             path = f"{self.scratch.rstrip('/')}/run_pieces-{len(self._saved)}"
             grouped.write.mode("overwrite").parquet(path)
@@ -212,7 +187,7 @@ class Runs:
         # Every row is needed twice (for the carry table and for the labels),
         # so the bucketed rows are written once rather than shuffled twice.
         if "rows" not in self._saved:
-            self.rows = materialize(self.rows, "run_rows")
+            self.rows = materialize(self.rows)
             self._saved.clear()
             self._saved["rows"] = None
         carry = self._buckets(self._groups()).drop("_last")
@@ -258,17 +233,17 @@ class Runs:
 
 
 def detect_runs(df: DataFrame, spec: RunSpec, condition: Column, split_hot: bool = True,
-                widths: DataFrame | None = None) -> Runs:
+                crowded: DataFrame | None = None) -> Runs:
     """Find runs of ``condition`` per ``spec.key`` in ``spec.order``.
 
     ``condition`` is a boolean column; null counts as false and ends a run.
     Rows equal on every order column are taken in an arbitrary order, so
-    they should be exact repeats.  ``widths`` (key, ``_width``) fixes the
-    bucket widths, for runs that must line up with an earlier computation.
+    they should be exact repeats.  ``crowded`` (see :func:`crowded_days`) fixes
+    the buckets, for runs that must line up with an earlier computation.
     """
     k = spec.key
     base = df.withColumn("_e", F.when(condition, 1).otherwise(0))
-    base = _with_bucket(base, spec, split_hot, widths)
+    base = _with_bucket(base, spec, split_hot, crowded)
     w = Window.partitionBy(k, "_b").orderBy(*_order_cols(spec))
     wr = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = (base

@@ -53,7 +53,7 @@ def constant_spells(df: DataFrame, spec: RunSpec, value: str, time_col: str, spl
         F.first(value, ignorenulls=False).alias("_v"),
         F.count(F.lit(1)).alias("_n"),
         F.min(time_col).alias("_t0"), F.max(time_col).alias("_t1"),
-        F.sum("_newt").alias("_nt")), "spell_pieces")
+        F.sum("_newt").alias("_nt")))
     bucket = pieces.groupBy(k, "_b").agg(
         F.min_by("_v", F.col("_seq")).alias("_fv"), F.max_by("_v", F.col("_seq")).alias("_lv"),
         F.max("_seq").alias("_ns"))

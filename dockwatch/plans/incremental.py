@@ -2,7 +2,7 @@
 
 The saved state of an episode table is its run *pieces*: per station and
 time bucket, the local runs found there (see :mod:`dockwatch.operators.runs`),
-plus the bucket widths used.  New rows only change the buckets they fall
+plus the crowded days, which are split.  New rows only change the buckets they fall
 in, so an update
 
 1. re-detects runs in the touched buckets from their stored rows plus the
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwatch.operators.runs import STATION_REPORT_ORDER, detect_runs, hot_widths
+from dockwatch.operators.runs import STATION_REPORT_ORDER, detect_runs, crowded_days
 from dockwatch.plans.episodes import no_bikes
 from dockwatch.plans.observations import POLL_MINUTES, episode_id, open_only
 from dockwatch.session import materialize, sized_broadcast
@@ -39,9 +39,9 @@ def _episodes(runs) -> DataFrame:
 
 @dataclass
 class EpisodeState:
-    """Stored state of an episode table: widths, pieces and episodes."""
+    """Stored state of an episode table: crowded days, pieces and episodes."""
 
-    widths: DataFrame
+    crowded: DataFrame
     pieces: DataFrame
     episodes: DataFrame
 
@@ -49,28 +49,28 @@ class EpisodeState:
     def build(history: DataFrame) -> EpisodeState:
         """Episodes of ``history`` with the state needed to extend them."""
         rows = open_only(history).select(*_COLS)
-        widths = materialize(hot_widths(rows, STATION_REPORT_ORDER), "episode_widths")
-        runs = detect_runs(rows, STATION_REPORT_ORDER, no_bikes(), widths=widths)
+        crowded = crowded_days(rows, STATION_REPORT_ORDER)
+        runs = detect_runs(rows, STATION_REPORT_ORDER, no_bikes(), crowded=crowded)
         pieces = runs.pieces(_FIRST)
-        episodes = materialize(_episodes(runs.runs_from_groups(pieces, _FIRST)), "episodes")
-        return EpisodeState(widths, pieces, episodes)
+        episodes = materialize(_episodes(runs.runs_from_groups(pieces, _FIRST)))
+        return EpisodeState(crowded, pieces, episodes)
 
     def update(self, history: DataFrame, new_rows: DataFrame) -> EpisodeState:
         """State after adding ``new_rows`` to a table whose earlier rows are ``history``."""
         new_open = open_only(new_rows).select(*_COLS)
-        probe = detect_runs(new_open, STATION_REPORT_ORDER, no_bikes(), widths=self.widths)
-        touched = sized_broadcast(materialize(probe.rows.select("number", "_b").distinct(), "touched_buckets"))
+        probe = detect_runs(new_open, STATION_REPORT_ORDER, no_bikes(), crowded=self.crowded)
+        touched = sized_broadcast(materialize(probe.rows.select("number", "_b").distinct()))
         old_open = open_only(history).select(*_COLS)
-        old_in_touched = (detect_runs(old_open, STATION_REPORT_ORDER, no_bikes(), widths=self.widths).rows
+        old_in_touched = (detect_runs(old_open, STATION_REPORT_ORDER, no_bikes(), crowded=self.crowded).rows
                           .join(touched, ["number", "_b"], "left_semi").select(*_COLS))
-        redo = detect_runs(old_in_touched.unionByName(new_open), STATION_REPORT_ORDER, no_bikes(), widths=self.widths)
+        redo = detect_runs(old_in_touched.unionByName(new_open), STATION_REPORT_ORDER, no_bikes(), crowded=self.crowded)
         fresh = redo.pieces(_FIRST)
         kept = self.pieces.join(touched, ["number", "_b"], "left_anti")
-        pieces = materialize(kept.unionByName(fresh), "run_pieces")
+        pieces = materialize(kept.unionByName(fresh))
         stations = touched.select("number").distinct()
         rebuilt = _episodes(redo.runs_from_groups(pieces.join(stations, "number", "left_semi"), _FIRST))
         episodes = self.episodes.join(stations, "number", "left_anti").unionByName(rebuilt)
-        return EpisodeState(self.widths, pieces, materialize(episodes, "episodes"))
+        return EpisodeState(self.crowded, pieces, materialize(episodes))
 
 
 def extend_episodes(history: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -211,12 +211,12 @@ def poll_coverage(polls: DataFrame) -> DataFrame:
 
 # Poll order with the remaining columns as tie-breakers, for spell reports.
 POLL_SPELL_ORDER = RunSpec("number", ("download_date", "last_update", "bike_stands", "available_bikes",
-                                      "available_bike_stands", "status"), (1000, 1))
+                                      "available_bike_stands", "status", "contract_name"), (1000, 1))
 
 
 def stale_report_runs(polls: DataFrame, m: int = 3, split_hot: bool = True) -> DataFrame:
     """Spells of at least ``m`` polls in which a station repeated one report time."""
-    rows = polls.select(*OBSERVATION_COLUMNS)
+    rows = polls.select(*OBSERVATION_COLUMNS, "contract_name")
     spells = constant_spells(rows, POLL_SPELL_ORDER, "last_update", "download_date", split_hot, distinct_rows=True)
     out = spells.where(F.col("value").isNotNull() & (F.col("rows") >= m))
     return out.select("number", F.col("first_time").alias("first_poll"), F.col("last_time").alias("last_poll"),
@@ -357,11 +357,10 @@ UNION ALL SELECT number, 'elevated_unknown', coalesce(k, 0) FROM x WHERE ine AND
 """
 
 STALE_REPORT_RUNS_SQL = """
-WITH d AS (SELECT DISTINCT number, status, bike_stands, available_bikes, available_bike_stands, download_date, last_update
-           FROM station_polls),
+WITH d AS (SELECT DISTINCT * FROM station_polls),
 r AS (SELECT *, lag(last_update) OVER w AS pl, row_number() OVER w AS rn FROM d
       WINDOW w AS (PARTITION BY number ORDER BY download_date, last_update NULLS LAST, bike_stands NULLS LAST,
-                   available_bikes NULLS LAST, available_bike_stands NULLS LAST, status NULLS LAST)),
+                   available_bikes NULLS LAST, available_bike_stands NULLS LAST, status NULLS LAST, contract_name NULLS LAST)),
 s AS (SELECT *, sum(CASE WHEN last_update IS NULL OR pl IS NULL OR last_update <> pl THEN 1 ELSE 0 END)
                  OVER (PARTITION BY number ORDER BY rn ROWS UNBOUNDED PRECEDING) AS sp FROM r)
 SELECT number, min(download_date) AS first_poll, max(download_date) AS last_poll, count(*) AS polls,

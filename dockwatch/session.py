@@ -12,11 +12,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Above this many rows a dimension is joined by shuffle instead of broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Above this size a dimension is joined by shuffle instead of broadcast.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -50,24 +51,36 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/dockwatch/{name}-{uuid.uuid4().hex}"
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked first.
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast hint for a side whose size is checked first.
 
-    Runs one count; below ``max_rows`` the frame is marked for broadcast,
-    otherwise it is returned as is and the join shuffles both sides.
+    Adds up the text and binary columns and eight bytes for every other value.
+    Up to ``max_bytes`` the frame is marked for broadcast, otherwise it is
+    returned as is and the join shuffles both sides.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    wide = [f.name for f in df.schema.fields if f.dataType.simpleString() in ("string", "binary")]
+    row = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in wide), F.lit(16 + 8 * len(df.columns)))
+    size = df.agg(F.sum(row.cast("long"))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into the checkpoint folder.
 
-    Cuts the lineage so that several consumers of ``df`` share one
-    computation, and a lost executor never forces the upstream shuffles to
-    run again.
+    Several consumers then share one computation, and a lost executor never
+    forces the upstream shuffles to run again. Spark removes the files once the
+    frame is no longer used, if ``spark.cleaner.referenceTracking.cleanCheckpoints``
+    is true.
     """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str | None) -> DataFrame | None:
+    """A stored table. If there is none at ``path`` yet, an empty one with the given schema, or None without."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema) if schema else None

@@ -1,88 +1,111 @@
 """Raw archive files from a landing folder: decode, split, parse, report.
 
-A file is gzip (decompressed once) or plain UTF-8 text.  Its lines go
-through the tolerant line test of :mod:`dockwatch.sources.archive_lines`; a
-file in which no line is kept is read once more as a single JSON document.
-Files that are empty, truncated, compressed twice or otherwise unreadable
-give no rows and never stop the others.
-
-Only the byte decoding runs in Python (an Arrow-batched pandas UDF, one
-file per value); splitting, JSON parsing and all counting are Spark
-expressions.  The ingest writes its rows once, and the per-file status is
-counted from that written table, so no file is decoded twice except the
-rare ones that need the whole-document fallback.
+A file is gzip (decompressed once) or plain UTF-8 text. Its lines go through the
+tolerant line test of :mod:`dockwatch.sources.archive_lines`; a file in which no
+line is kept is read once more as a single JSON document. Files that are
+empty, truncated, compressed twice or otherwise unreadable give no rows and
+never stop the others.
+
+Only the decoding runs in Python. It decompresses a file as a stream and hands
+its lines on in chunks, so a task holds the compressed bytes and one chunk.
+Whether a file was whole shows only at its end, so a last record says so and the
+rows of broken files are left out afterwards.
 """
 
 from __future__ import annotations
 
-import gzip
 import sys
 import zlib
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from dockwatch.session import fresh_dir, sized_broadcast
 from dockwatch.sources.archive_lines import FIELDS, elements, explode_objects, kept, with_line_verdict
+from dockwatch.sources.tables import append_table, with_month
 
 # Python workers may not have this package on their path; ship the decoder
 # with the task instead of importing it there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _GZIP_MAGIC = b"\x1f\x8b"
-# Files per Arrow batch when decoding: bounds the memory one task holds.
-DECODE_BATCH_FILES = 16
-
-
-def decode_bytes(data: bytes | None) -> tuple[str | None, str | None]:
-    """Text of one file and the reason it could not be read (one of them is None)."""
-    if data is None or len(data) == 0:
-        return None, "empty"
-    raw = bytes(data)
-    if raw[:2] == _GZIP_MAGIC:
+# Bytes that are decompressed, and text that is handed on, at a time.
+CHUNK_BYTES = 1 << 20
+_LINES = "path string, line_no long, line string, broken boolean"
+
+
+def text_chunks(data: bytes) -> Iterator[bytes]:
+    """The decoded bytes of one file; raises ``ValueError`` where they are not whole."""
+    if not data:
+        raise ValueError("empty")
+    if data[:2] != _GZIP_MAGIC:
+        yield from (data[i:i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES))
+        return
+    rest, first = data, True
+    while rest:  # a gzip file may hold several members
+        member = zlib.decompressobj(wbits=31)
         try:
-            raw = gzip.decompress(raw)
-        except (EOFError, OSError, zlib.error) as exc:
-            return None, f"gzip: {type(exc).__name__}"
-    try:
-        return raw.decode("utf-8"), None
-    except UnicodeDecodeError:
-        return None, "not utf-8"
-
-
-@pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("error", T.StringType())]))
-def decode_archive(content: pd.Series) -> pd.DataFrame:
-    """Vectorised wrapper of :func:`decode_bytes` over a batch of files."""
-    out = [decode_bytes(b) for b in content]
-    return pd.DataFrame({"text": [t for t, _ in out], "error": [e for _, e in out]})
-
-
-def _decoded(files: DataFrame) -> DataFrame:
-    spark = files.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DECODE_BATCH_FILES))
-    d = files.select("path", decode_archive(F.col("content")).alias("_d"))
-    return d.select("path", F.col("_d.text").alias("text"), F.col("_d.error").alias("error"))
-
-
-def _line_rows(decoded: DataFrame) -> DataFrame:
-    """Observation rows of kept lines, plus one marker row per rejected line."""
-    lines = decoded.select("path", F.posexplode(F.split(F.col("text"), "\n")).alias("_i", "line"))
-    lines = lines.select("path", (F.col("_i") + 1).cast("long").alias("line_no"),
-                         F.regexp_replace("line", "\r$", "").alias("line"))
-    judged = with_line_verdict(lines).where(~F.col("_blank"))
-    rows = explode_objects(judged.where(F.col("_kept"))).select(
-        "path", "line_no", F.lit("row").alias("kind"), *FIELDS)
-    bad = judged.where(~F.col("_kept")).select(
-        "path", "line_no", F.lit("bad").alias("kind"), *[F.lit(None).cast(t).alias(n) for n, t in _TYPES])
-    return rows.unionByName(bad)
-
-
-_TYPES = (("number", "bigint"), ("status", "string"), ("bike_stands", "int"), ("available_bikes", "int"),
-          ("available_bike_stands", "int"), ("download_date", "bigint"), ("last_update", "bigint"))
+            while not member.eof:
+                if not rest:
+                    raise ValueError("truncated")
+                out = member.decompress(rest, CHUNK_BYTES)
+                rest = member.unconsumed_tail
+                if first and out[:2] == _GZIP_MAGIC:
+                    raise ValueError("compressed twice")
+                first = first and not out
+                yield out
+        except zlib.error as error:
+            raise ValueError(str(error)) from error
+        rest = member.unused_data.lstrip(b"\0")
+
+
+def file_lines(data: bytes) -> Iterator[str]:
+    """The lines of one file, without line ends."""
+    left = b""
+    for chunk in text_chunks(data):
+        *lines, left = (left + chunk).split(b"\n")
+        yield from (line.decode() for line in lines)
+    yield left.decode()
+
+
+def _decoded_lines(files: DataFrame) -> DataFrame:
+    """(path, line_no, line, broken): every line, then one record per file with ``broken`` set."""
+    def decode(batches):
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                path, lines, size, number, broken = path.as_py(), [], 0, 0, False
+
+                def record(last: bool = False):
+                    count = len(lines) + last
+                    return pa.RecordBatch.from_pydict({
+                        "path": [path] * count, "line_no": [*range(number - len(lines) + 1, number + 1), *[None] * last],
+                        "line": pa.array([*lines, *[None] * last], pa.string()), "broken": pa.array([None] * len(lines) + [broken] * last, pa.bool_())})
+
+                try:
+                    for line in file_lines(content.as_py() or b""):
+                        lines.append(line)
+                        number, size = number + 1, size + len(line)
+                        if size > CHUNK_BYTES:
+                            yield record()
+                            lines, size = [], 0
+                except ValueError:  # also text that is not UTF-8
+                    broken = True
+                yield record(last=True)
+
+    return files.select("path", "content").mapInArrow(decode, _LINES)
+
+
+def _parsed_lines(files: DataFrame) -> DataFrame:
+    """One row per station object, per rejected line and per file end, told apart by ``kind``."""
+    lines = _decoded_lines(files).withColumn("line", F.regexp_replace("line", "\r$", ""))
+    judged = with_line_verdict(lines).where(~F.col("_blank") | F.col("broken").isNotNull())
+    kind = (F.when(F.col("broken"), "broken").when(~F.col("broken"), "whole").when(F.col("_kept"), "row").otherwise("bad"))
+    one = F.array(F.lit(None).cast("string"))
+    rows = judged.select("path", "line_no", kind.alias("kind"), F.when(F.col("_kept"), F.col("_els")).otherwise(one).alias("_els"))
+    return explode_objects(rows).select("path", "line_no", "kind", *FIELDS)
 
 
 def document_rows(files: DataFrame) -> DataFrame:
@@ -90,11 +113,18 @@ def document_rows(files: DataFrame) -> DataFrame:
 
     A file that is not one such document, or does not decode, gives no rows.
     """
-    text = _decoded(files.select("path", "content")).where(F.col("text").isNotNull())
-    doc = text.withColumn("_els", elements(F.col("text")))
-    doc = doc.where(kept(F.col("_els")))
-    return explode_objects(doc).select("path", F.lit(None).cast("long").alias("line_no"),
-                                       F.lit("doc").alias("kind"), *FIELDS)
+    def decode(batches):
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                try:
+                    text = b"".join(text_chunks(content.as_py() or b"")).decode()
+                except ValueError:
+                    continue
+                yield pa.RecordBatch.from_pydict({"path": [path.as_py()], "text": [text]})
+
+    doc = files.select("path", "content").mapInArrow(decode, "path string, text string").withColumn("_els", elements(F.col("text")))
+    doc = doc.where(kept(F.col("text"), F.col("_els")))
+    return explode_objects(doc).select("path", F.lit(None).cast("long").alias("line_no"), F.lit("doc").alias("kind"), *FIELDS)
 
 
 def ingest_files(files: DataFrame, staging: str) -> tuple[DataFrame, DataFrame]:
@@ -107,8 +137,10 @@ def ingest_files(files: DataFrame, staging: str) -> tuple[DataFrame, DataFrame]:
     """
     spark = files.sparkSession
     files = files.select("path", "content")
-    _line_rows(_decoded(files)).write.mode("errorifexists").parquet(f"{staging}/lines")
+    _parsed_lines(files).write.mode("errorifexists").parquet(f"{staging}/lines")
     lines = spark.read.parquet(f"{staging}/lines")
+    broken = sized_broadcast(lines.where("kind = 'broken'").select("path"))
+    lines = lines.where("kind in ('row', 'bad')").join(broken, "path", "left_anti")
     stats = lines.groupBy("path").agg(
         F.count_distinct(F.when(F.col("kind") == "row", F.col("line_no"))).alias("good_lines"),
         F.count(F.when(F.col("kind") == "bad", 1)).alias("bad_lines"),
@@ -130,6 +162,14 @@ def ingest_files(files: DataFrame, staging: str) -> tuple[DataFrame, DataFrame]:
     return rows, status_df
 
 
-def ingest_folder(files: DataFrame, spark_dir_name: str = "archive_ingest") -> tuple[DataFrame, DataFrame]:
-    """:func:`ingest_files` with a fresh staging folder under the checkpoint root."""
-    return ingest_files(files, fresh_dir(files.sparkSession, spark_dir_name))
+def load_archive_folder(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
+    """Append the observations of every file in ``folder`` to the table at ``table_path``, creating it if absent.
+
+    Returns the status of each file, failed ones included, but for files of zero
+    bytes, which Spark's file scan leaves out. A second load of the
+    same folder adds its rows again; :mod:`dockwatch.sources.incremental` loads each file once.
+    """
+    files = spark.read.format("binaryFile").load(folder).select("path", "content")
+    rows, status = ingest_files(files, fresh_dir(spark, "archive_folder"))
+    append_table(with_month(rows.select(*FIELDS)), table_path)
+    return status

@@ -38,6 +38,8 @@ _ELEMENTS = T.ArrayType(T.StringType())
 # Field that closes the wrapper object; it is read back only when nothing follows the value.
 _END_FIELD = "__line_end__"
 _WRAPPED = T.StructType([T.StructField("v", _ELEMENTS), T.StructField(_END_FIELD, T.IntegerType())])
+# Spark gives a null array where an element is no object; no such field need exist.
+_WRAPPED_OBJECTS = T.StructType([T.StructField("v", T.ArrayType(T.StructType([T.StructField("_", T.IntegerType())])))])
 _WRAPPED_ANY = T.StructType([T.StructField("v", T.StringType()), T.StructField(_END_FIELD, T.IntegerType())])
 # Standard JSON only: no single-quoted strings, no NaN or Infinity.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -54,7 +56,7 @@ def is_json(text: Column) -> Column:
 
 def is_blank(line: Column) -> Column:
     """Empty or only white space (a null line counts as blank)."""
-    return F.coalesce(F.trim(line) == "", F.lit(True))
+    return F.coalesce(line.rlike(r"^\s*$"), F.lit(True))
 
 
 def elements(line: Column) -> Column:
@@ -67,17 +69,22 @@ def elements(line: Column) -> Column:
     return F.when(rec[_END_FIELD] == 1, rec["v"])
 
 
-def kept(els: Column) -> Column:
-    """The keep test on the element texts: a non-empty array of objects only."""
+def kept(line: Column, els: Column) -> Column:
+    """The keep test: a non-empty array of objects only.
+
+    A string that holds the text of an object looks like one among the element
+    texts, so lines with a quote right before a brace are parsed once more.
+    """
     objects = F.forall(els, lambda e: F.coalesce(F.ltrim(e).startswith("{"), F.lit(False)))
-    return F.coalesce(els.isNotNull() & (F.size(els) > 0) & objects, F.lit(False))
+    no_text = F.when(line.rlike(r'"\s*\{'), _wrapped(line, _WRAPPED_OBJECTS)["v"].isNotNull()).otherwise(F.lit(True))
+    return F.coalesce(els.isNotNull() & (F.size(els) > 0) & objects & no_text, F.lit(False))
 
 
 def with_line_verdict(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_els`` (element texts), ``_blank`` and ``_kept`` to every line."""
     return (lines.withColumn("_els", elements(F.col(line)))
             .withColumn("_blank", is_blank(F.col(line)))
-            .withColumn("_kept", kept(F.col("_els"))))
+            .withColumn("_kept", kept(F.col(line), F.col("_els"))))
 
 
 def explode_objects(df: DataFrame, els: str = "_els") -> DataFrame:
@@ -98,21 +105,25 @@ def tolerant_read(lines: DataFrame) -> DataFrame:
     return explode_objects(judged).select("file_name", "line_no", *FIELDS)
 
 
+def raw_value(obj: Column, field: str) -> Column:
+    """JSON text of one field of an object, so that strings keep their quotes."""
+    return F.get_json_object(F.concat(F.lit("["), obj, F.lit("]")), f"$[*].{field}")
+
+
 def field_error_flags(df: DataFrame) -> DataFrame:
     """Per exploded element, the numeric fields that were present but did not fit.
 
     Adds ``_bad``: an array of ``(field, raw_value)`` structs, raw values as
     JSON text.  A field counts when it is present, not JSON null, and its
     typed value came out null.  Only elements with a null numeric field can
-    hold such a value, so only those are parsed a second time.
+    hold such a value, so only those are looked at a second time.
     """
     suspect = F.lit(False)
     for f in NUMERIC_FIELDS:
         suspect = suspect | F.col(f).isNull()
-    v = F.parse_json(F.col("_obj"))
     bad = []
     for f in NUMERIC_FIELDS:
-        raw = F.to_json(F.try_variant_get(v, f"$.{f}", "variant"))
+        raw = raw_value(F.col("_obj"), f)
         wrong = F.col(f).isNull() & raw.isNotNull() & (raw != "null")
         bad.append(F.when(wrong, F.struct(F.lit(f).alias("field"), raw.alias("raw_value"))))
     none = F.array().cast("array<struct<field:string,raw_value:string>>")
@@ -151,7 +162,9 @@ def strict_read(lines: DataFrame) -> DataFrame:
                      F.col("_bad")[0]["field"], F.lit(" value "), F.col("_bad")[0]["raw_value"])
     rows = rows.withColumn("_ok", F.when(F.size("_bad") == 0, F.lit(True)).otherwise(F.raise_error(wrong)
                                                                                       .cast("boolean")))
-    return rows.where(F.col("_ok")).select(*FIELDS, "file_name", "line_no")
+    status = F.when(F.col("status").isNull() | raw_value(F.col("_obj"), "status").startswith('"'), F.lit(True)).otherwise(
+        F.raise_error(F.concat(where, F.lit(" element "), F.col("_pos").cast("string"), F.lit(" field status"))).cast("boolean"))
+    return rows.where(F.col("_ok") & status).select(*FIELDS, "file_name", "line_no")
 
 
 def line_rejects(lines: DataFrame) -> DataFrame:
@@ -173,7 +186,7 @@ def line_rejects(lines: DataFrame) -> DataFrame:
 def late_lines(lines: DataFrame) -> DataFrame:
     """Kept lines filed under a day other than the UTC day of their earliest poll."""
     judged = with_line_verdict(lines.select("file_name", "line_no", "line")).where(F.col("_kept"))
-    polls = F.transform(F.col("_els"), lambda e: F.get_json_object(e, "$.download_date").try_cast("long"))
+    polls = F.transform(F.col("_els"), lambda e: F.from_json(e, "download_date BIGINT")["download_date"])
     first = F.array_min(F.filter(polls, lambda x: x.isNotNull()))
     file_day = F.try_to_date(F.regexp_extract(F.col("file_name"), r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
     out = judged.select("file_name", "line_no", file_day.alias("file_day"),
@@ -212,7 +225,7 @@ def json_document_read(spark, path: str, schema: T.StructType = STATION_SCHEMA)
 _KEPT_LINES_SQL = """
 WITH l AS (
   SELECT file_name, line_no, line FROM archive_lines
-  WHERE trim(line) <> '' AND json_valid(line) AND json_type(line) = 'ARRAY' AND json_array_length(line) > 0
+  WHERE regexp_matches(line, '\\S') AND json_valid(line) AND json_type(line) = 'ARRAY' AND json_array_length(line) > 0
 ), k AS (
   SELECT * FROM l
   WHERE list_bool_and(list_transform(json_extract(line, '$[*]'), lambda x: json_type(x) = 'OBJECT'))
@@ -258,7 +271,7 @@ WITH v AS (
               WHEN list_bool_and(list_transform(json_extract(line, '$[*]'), lambda x: json_type(x) = 'OBJECT'))
                 THEN 'kept'
               ELSE 'non_object_element' END AS reason
-  FROM archive_lines WHERE trim(line) <> ''
+  FROM archive_lines WHERE regexp_matches(line, '\\S')
 )
 SELECT file_name, line_no, reason, line FROM v WHERE reason <> 'kept'
 """
@@ -266,12 +279,13 @@ SELECT file_name, line_no, reason, line FROM v WHERE reason <> 'kept'
 LINE_DUPLICATES_SQL = """
 SELECT min({'f': file_name, 'l': line_no}).f AS first_file, min({'f': file_name, 'l': line_no}).l AS first_line_no,
        count(*) AS copies, count(DISTINCT file_name) AS files
-FROM archive_lines WHERE trim(line) <> '' GROUP BY line HAVING count(*) > 1
+FROM archive_lines WHERE regexp_matches(line, '\\S') GROUP BY line HAVING count(*) > 1
 """
 
 LATE_LINES_SQL = _KEPT_LINES_SQL + """
 , p AS (
-  SELECT file_name, line_no, min(TRY_CAST(json_extract_string(o, '$.download_date') AS BIGINT)) AS first_poll
+  SELECT file_name, line_no, min(CASE WHEN json_type(o, '$.download_date') IN ('BIGINT', 'UBIGINT')
+                                    THEN TRY_CAST(json_extract_string(o, '$.download_date') AS BIGINT) END) AS first_poll
   FROM o GROUP BY file_name, line_no
 )
 SELECT file_name, line_no, TRY_CAST(regexp_extract(file_name, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS file_day,

@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.plans.observations import OBSERVATION_COLUMNS
-from dockwatch.session import fresh_dir
+from dockwatch.session import fresh_dir, read_if_present, sized_broadcast
+
+# Text stays as it is: no trimming, and quotes inside quotes are doubled.
+CSV_AS_IS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 IDENTITY = ("number", "download_date", "last_update")
 
@@ -27,16 +30,12 @@ def with_month(df: DataFrame) -> DataFrame:
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("month",)) -> None:
     """Append rows, creating the table on first write; duplicates stay.
 
-    Columns are aligned by name with the table's when it exists, so the
-    column set fixed by the first write is kept.
+    The first write fixes the columns and their types. Later batches are
+    aligned by name, and a column that a batch lacks is null in its rows.
     """
-    spark = df.sparkSession
-    try:
-        existing = spark.read.parquet(path).columns
-    except Exception:  # no table yet: the first write fixes the columns
-        existing = None
-    if existing is not None:
-        df = df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in existing])
+    stored = read_if_present(df.sparkSession, path, None)
+    if stored is not None:
+        df = df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in stored.schema.fields])
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
@@ -51,17 +50,17 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Comma-separated part files with one header each; nulls are empty fields."""
-    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
-     .option("nullValue", "").option("emptyValue", '""').csv(path))
+    """Comma-separated part files with one header each; nulls are empty fields, empty text is a quoted one."""
+    df.write.mode("errorifexists").options(**CSV_AS_IS, nullValue="", emptyValue='""').csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """Read back an exported observation table with its types."""
     schema = ("number BIGINT, status STRING, bike_stands INT, available_bikes INT, available_bike_stands INT, "
               "download_date BIGINT, last_update BIGINT")
-    return (spark.read.option("header", True).option("escape", '"').option("nullValue", "")
-            .schema(schema).csv(path))
+    # Spark tells a quoted empty field from a bare one only if the value for null cannot occur in the text.
+    rows = spark.read.options(**CSV_AS_IS, multiLine=True, nullValue="\0", emptyValue="").schema(schema).csv(path)
+    return rows
 
 
 def union_all(frames: Sequence[DataFrame], fill: bool = True) -> DataFrame:
@@ -92,7 +91,7 @@ def upsert_observations(spark: SparkSession, path: str, batch: DataFrame) -> Non
     batch = with_month(batch.select(*OBSERVATION_COLUMNS))
     stored = spark.read.parquet(path)
     months = batch.select("month").distinct()
-    touched = stored.join(F.broadcast(months), stored["month"].eqNullSafe(months["month"]), "left_semi")
+    touched = stored.join(sized_broadcast(months), stored["month"].eqNullSafe(months["month"]), "left_semi")
     merged = with_month(merge_observations(touched, batch))
     staged = fresh_dir(spark, "merge_staging")
     merged.write.mode("errorifexists").partitionBy("month").parquet(staged)
@@ -100,6 +99,17 @@ def upsert_observations(spark: SparkSession, path: str, batch: DataFrame) -> Non
      .partitionBy("month").parquet(path))
 
 
+def keep_unique(spark: SparkSession, path: str) -> None:
+    """Replace the month-partitioned table at ``path`` by its distinct rows, null equal to null.
+
+    The clean rows are complete in a folder of their own before any month is replaced.
+    """
+    staged = fresh_dir(spark, "unique_staging")
+    spark.read.parquet(path).distinct().write.partitionBy("month").parquet(staged)
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(path))
+
+
 # DuckDB statement of a whole scan of the stored polls.
 TABLE_SCAN_SQL = "SELECT * FROM station_polls"
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.functions.time import utc_day
-from dockwatch.operators.runs import DAY_MS, STATION_REPORT_ORDER, detect_runs, hot_widths
+from dockwatch.operators.runs import DAY_MS, STATION_REPORT_ORDER, detect_runs, crowded_days
 from dockwatch.plans.episodes import OUTAGE_COLUMNS, no_bikes, with_calendar
 from dockwatch.plans.observations import OBSERVATION_COLUMNS, POLL_MINUTES, episode_id, open_only
 from dockwatch.plans.reports import network_availability_timeline
@@ -111,16 +111,16 @@ def _order_day():
     return F.floor(t / F.lit(DAY_MS)).cast("long")
 
 
-def _fixed_widths(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
-    """Hot-station bucket widths, taken from the first batch and kept for the stream's life.
+def _fixed_buckets(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Crowded station days, taken from the first batch and kept for the stream's life.
 
     Pieces stored by earlier batches must line up with the buckets of later
-    ones, so the widths never change once written.
+    ones, so the table never changes once written.
     """
     try:
         return spark.read.parquet(path)
-    except Exception:  # first batch (or its replay): fix the widths now
-        hot_widths(rows, STATION_REPORT_ORDER).write.mode("overwrite").parquet(path)
+    except Exception:  # first batch (or its replay): fix the buckets now
+        crowded_days(rows, STATION_REPORT_ORDER).write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
 
@@ -148,16 +148,16 @@ class IncrementalEpisodes:
         if not days:
             return
         new_open = open_only(store.batch(epoch).drop("_part")).select(*_RUN_COLUMNS)
-        widths = _fixed_widths(spark, f"{work}/widths", new_open)
+        crowded = _fixed_buckets(spark, f"{work}/crowded", new_open)
         touched_path = f"{work}/staging/touched-{epoch}"
-        (detect_runs(new_open, STATION_REPORT_ORDER, no_bikes(), widths=widths).rows
+        (detect_runs(new_open, STATION_REPORT_ORDER, no_bikes(), crowded=crowded).rows
          .select("number", "_b").distinct().write.mode("overwrite").parquet(touched_path))
         touched = sized_broadcast(spark.read.parquet(touched_path))
         near = sorted({d + k for d in days for k in (-1, 0, 1)})
         old_open = open_only(store.rows_in(near, exclude_epoch=epoch).drop("_part")).select(*_RUN_COLUMNS)
-        old_in_touched = (detect_runs(old_open, STATION_REPORT_ORDER, no_bikes(), widths=widths).rows
+        old_in_touched = (detect_runs(old_open, STATION_REPORT_ORDER, no_bikes(), crowded=crowded).rows
                           .join(touched, ["number", "_b"], "left_semi").select(*_RUN_COLUMNS))
-        redo = detect_runs(old_in_touched.unionByName(new_open), STATION_REPORT_ORDER, no_bikes(), widths=widths)
+        redo = detect_runs(old_in_touched.unionByName(new_open), STATION_REPORT_ORDER, no_bikes(), crowded=crowded)
         redo.scratch = f"{work}/staging/redo-{epoch}"
         self.pieces.merge(redo.pieces(_RUN_FIRST).withColumn("_part", _station_bucket()), ["number", "_b"],
                           f"{work}/staging/pieces-{epoch}")

@@ -120,3 +120,31 @@ def test_document_rows_read_whole_files_only(spark):
     got = sorted((r.path.rsplit("/", 1)[1], r.number) for r in AF.document_rows(files).collect())
     # only files that are exactly one JSON array of objects are documents
     assert got == [("document.json", 21), ("document.json", 22), ("document.json.gz", 23)]
+
+
+# Made-up lines for rules that are easily missed: text that looks like an object, white space, repeated keys, numbers with a fraction.
+SUBTLE = [
+    '["{\\"number\\":1}"]',
+    '\t',
+    '[{"number":1,"number":2}]',
+    '[{"number":1.0,"available_bikes":true,"last_update":{"b":1,"a":2}}]',
+    '[{"number":5,"status":5,"download_date":"1772409600"}]',
+    '[{"number":6,"position":{"lat":1}},null]',
+]
+
+
+def test_subtle_lines_in_every_reader(spark):
+    lines = _lines(spark, SUBTLE)
+    assert sorted((r.line_no, r.number) for r in AL.tolerant_read(lines).collect() if r.line_no != 3) == [(4, None), (5, 5)]
+    assert {r.line_no: r.reason for r in AL.line_rejects(lines).collect()} == {1: "non_object_element", 6: "non_object_element"}
+    errors = {(r.line_no, r.field): r.raw_value for r in AL.field_errors(lines).collect()}
+    assert errors == {(4, "number"): "1.0", (4, "available_bikes"): "true", (4, "last_update"): '{"b":1,"a":2}', (5, "download_date"): '"1772409600"'}
+    late = {r.line_no: r.poll_day for r in AL.late_lines(lines).collect()}
+    assert late[5] is None
+    assert AL.strict_read(_lines(spark, ["\t", " \r"])).collect() == []
+    for text in (SUBTLE[0], SUBTLE[4].replace(',"download_date":"1772409600"', "")):
+        with pytest.raises(Exception, match="malformed archive line"):
+            AL.strict_read(_lines(spark, [text])).collect()
+    files = spark.createDataFrame([("/in/a", "\n".join(SUBTLE).encode())], "path STRING, content BINARY")
+    rows, status = AF.ingest_files(files, tempfile.mkdtemp() + "/staging")
+    assert rows.count() == 3 and tuple(status.first())[1:4] == ("partial", 3, 2)

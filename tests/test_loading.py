@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from dockwatch.sources import archive_lines as AL
 from dockwatch.sources import delimited as DL
 from dockwatch.sources import incremental as INC
-from dockwatch.sources.archive_files import ingest_files
+from dockwatch.session import fresh_dir
+from dockwatch.sources import tables as T
+from dockwatch.sources.archive_files import ingest_files, load_archive_folder
 from dockwatch.streaming import reports as SR
 from dockwatch.streaming.state import parquet_stream
 
@@ -31,20 +33,55 @@ def _sorted(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_incremental_ingest_resumes_and_replaces(spark):
-    base = tempfile.mkdtemp(prefix="incremental-test-")
-    a = {"/in/a.jsonl.gz": (1, [_line(1, 100), _line(2, 100)])}
+def test_incremental_ingest_loads_each_file_version_once(spark):
+    store = tempfile.mkdtemp(prefix="incremental-test-")
+    a = {"/in/a.jsonl.gz": (1, [_line(1, 100), _line(2, 100)]), "/in/none.jsonl.gz": (1, ["<html>"])}
     b = {"/in/b.jsonl.gz": (2, [_line(3, 200)])}
-    b2 = {"/in/b.jsonl.gz": (5, [_line(3, 200), _line(4, 200)])}
-    # First run sees only a; a later run sees a, b; the last sees b changed.
-    INC.ingest_new_files(spark, _files(spark, a), f"{base}/t", f"{base}/s")
-    INC.ingest_new_files(spark, _files(spark, {**a, **b}), f"{base}/t", f"{base}/s")
-    INC.ingest_new_files(spark, _files(spark, {**a, **b}), f"{base}/t", f"{base}/s")
-    INC.ingest_new_files(spark, _files(spark, {**a, **b2}), f"{base}/t", f"{base}/s")
-    got = INC.incremental_table(spark, f"{base}/t")
-    full, _ = ingest_files(_files(spark, {**a, **b2}).select("path", "content"), f"{base}/full")
-    assert _sorted(got) == _sorted(full)
-    assert got.count() == 4
+    changed = {"/in/b.jsonl.gz": (5, [_line(3, 200), _line(4, 200)])}
+    emptied = {"/in/b.jsonl.gz": (6, [""])}
+    for seen, new in ((a, 2), ({**a, **b}, 1), ({**a, **b}, 0), ({**a, **changed}, 1), ({**a, **emptied}, 1), ({**a, **emptied}, 0)):
+        assert INC.ingest_new_files(spark, _files(spark, seen), store).count() == new
+        full, _ = ingest_files(_files(spark, seen).select("path", "content"), fresh_dir(spark, "full"))
+        assert _sorted(INC.incremental_table(spark, store)) == _sorted(full)
+    assert INC.file_records(spark, store).count() == 5
+    # Rows of a run that stopped before its records were written do not count.
+    INC.incremental_table(spark, store).write.parquet(f"{store}/rows/load=stopped")
+    assert INC.incremental_table(spark, store).count() == 2
+
+
+def test_folder_of_archives_loads_into_a_named_table(spark, tmp_path):
+    folder, table = tmp_path / "landing", str(tmp_path / "observations")
+    folder.mkdir()
+    lines = [_line(n, 1772409600 + n) for n in range(12_000)]
+    packed = gzip.compress("\n".join(lines).encode())
+    files = {"large.gz": packed, "plain.gz": (lines[1] + "\r\n").encode(), "cut.gz": packed[:-30], "twice.gz": gzip.compress(packed), "none.gz": b"",
+             "parts.gz": gzip.compress(lines[2].encode() + b"\n") + gzip.compress(lines[3].encode()), "latin.gz": "é".encode("latin-1"),
+             "document.json": b"[\n" + lines[4][1:-1].encode() + b"\n]\n"}
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    status = {os.path.basename(r.path): (r.status, r.rows) for r in load_archive_folder(spark, str(folder), table).collect()}
+    assert status == {"large.gz": ("lines", 12_000), "plain.gz": ("lines", 1), "parts.gz": ("lines", 2), "document.json": ("document", 1),
+                      **{name: ("failed", 0) for name in ("cut.gz", "twice.gz", "latin.gz")}}
+    assert spark.read.parquet(table).count() == 12_004
+    load_archive_folder(spark, str(folder), table)
+    assert spark.read.parquet(table).count() == 2 * 12_004
+
+
+def test_append_fills_a_missing_column_with_nulls_of_its_type(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.createDataFrame([(1, "OPEN", 5, "2026-03")], "number LONG, status STRING, bikes INT, month STRING")
+    T.append_table(rows, path)
+    T.append_table(rows.drop("status", "bikes"), path)
+    T.append_table(rows.withColumn("bikes", F.lit(7).cast("long")), path)
+    assert sorted(map(str, spark.read.parquet(path).select("status", "bikes").collect())) == ["Row(status='OPEN', bikes=5)", "Row(status='OPEN', bikes=7)", "Row(status=None, bikes=None)"]
+
+
+def test_exported_text_comes_back_as_it_was(spark, tmp_path):
+    texts = [" OPEN ", "", None, "a,b", 'say "x"', "two\nlines", "\\", '"', " "]
+    rows = spark.createDataFrame([(n, text, None, 1, 2, 3, 4) for n, text in enumerate(texts)],
+                                 "number LONG, status STRING, bike_stands INT, available_bikes INT, available_bike_stands INT, download_date LONG, last_update LONG")
+    T.export_csv(rows, str(tmp_path / "csv"))
+    assert {r.number: r.status for r in T.read_csv_export(spark, str(tmp_path / "csv")).collect()} == dict(enumerate(texts))
 
 
 def test_stream_ingest_resumes_exactly_once(spark):

@@ -34,15 +34,17 @@ def test_analyses_run_without_python(spark):
 
 def test_ntile_has_no_single_partition_sort_of_rows(spark):
     folder = data_dir("sf0.001")
-    df = jobs.outage_episodes(spark, folder)
     from dockwatch.plans import episodes as E
     from dockwatch.plans.stations import station_dimension
     polls = jobs.table(spark, folder, "station_polls")
     dim = station_dimension(jobs.table(spark, folder, "station_registry"),
                             jobs.table(spark, folder, "elevated_stations"))
     plan = E.outage_episodes(polls, dim)._jdf.queryExecution().executedPlan().toString()
-    assert "ntile" not in plan.lower()
-    assert df.count() >= 0
+    # Only the counts per capacity and the running offsets may meet in one task, never the episodes.
+    single = [line for line in plan.splitlines() if "SinglePartition" in line]
+    assert "ntile" not in plan.lower() and len(single) <= 2
+    windows = [line for line in plan.splitlines() if "Window" in line and "row_number" in line]
+    assert windows and all("[]" not in line.split("row_number")[1].split("windowspecdefinition")[0] for line in windows)
 
 
 def test_approximate_reports_within_bounds(spark):
@@ -74,11 +76,59 @@ def test_episode_durations_match_first_rows_and_minutes(spark):
         assert mins == minutes[eid] and stands == first[(number, seq)]
 
 
-def test_broadcast_only_below_the_row_bound(spark):
+def test_broadcast_only_below_the_size_bound(spark):
     from dockwatch.session import sized_broadcast
 
     def hinted(df):
         return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
 
-    assert hinted(sized_broadcast(spark.range(3), max_rows=5))
-    assert not hinted(sized_broadcast(spark.range(10), max_rows=5))
+    assert hinted(sized_broadcast(spark.range(3), max_bytes=100))
+    assert not hinted(sized_broadcast(spark.range(10), max_bytes=100))
+    text = spark.createDataFrame([("x" * 500,)], "t STRING")
+    assert not hinted(sized_broadcast(text, max_bytes=400))
+
+
+def test_single_operators_on_small_tables(spark, tmp_path):
+    columns = "number LONG, status STRING, bike_stands INT, available_bikes INT, available_bike_stands INT, download_date LONG, last_update LONG, contract_name STRING"
+    monday = 1_772_409_600  # 2026-03-02 00:00 UTC
+    polls = [(2, "OPEN", 10, 0, 10, monday, 5, "A"), (1, "OPEN", 10, 3, 7, monday, None, "A"), (1, "OPEN", 20, None, None, monday, 9, "A"), (1, "CLOSED", 20, 0, 20, monday, 4, None)]
+    spark.createDataFrame(polls, columns).write.parquet(str(tmp_path / "station_polls.parquet"))
+    line = '[{"number":7,"status":"OPEN","bike_stands":4,"available_bikes":1,"available_bike_stands":3,"download_date":8,"last_update":9}]'
+    spark.createDataFrame([("f", 1, line)], "file_name STRING, line_no LONG, line STRING").write.parquet(str(tmp_path / "archive_lines.parquet"))
+    folder = str(tmp_path)
+
+    assert [(r.number, r.last_update) for r in jobs.order_observations(spark, folder).collect()] == [(1, 4), (1, 9), (1, None), (2, 5)]
+    flags = jobs.empty_flags(spark, folder)
+    added = [c for c in flags.columns if c not in polls_columns(columns)]
+    assert len(added) == 2
+    assert {(r.available_bikes, r[added[0]], r[added[1]]) for r in flags.where("available_bikes is not null").collect()} == {(0, 1, 0), (3, 0, 1)}
+    labels = jobs.label_columns(spark, folder).collect()
+    assert sorted((r.station_label, r.empty_count, r.weekday_name) for r in labels) == [("1", 1, "lundi"), ("2", 1, "lundi")]
+    filled, strict = jobs.union_fill(spark, folder), jobs.union_strict(spark, folder)
+    assert set(filled.columns) == {*polls_columns(columns), "file_name", "line_no"} and set(strict.columns) == set(polls_columns(columns)) - {"contract_name"}
+    loaded = filled.where("number = 7").first()
+    assert (loaded.contract_name, loaded.file_name, loaded.bike_stands) == (None, "f", 4) and filled.count() == strict.count() == 5
+
+
+def polls_columns(schema):
+    return [field.split()[0] for field in schema.split(", ")]
+
+
+def test_approximate_deciles_of_episode_minutes(spark):
+    folder = data_dir("sf0.01")
+    minutes = sorted(r.duration_minutes for r in jobs.episode_minutes(spark, folder).collect())
+    rows = jobs.approx_episode_minutes_quantiles(spark, folder).orderBy("p").collect()
+    assert [round(10 * r.p) for r in rows] == [*range(1, 10)] and {r.episodes for r in rows} == {len(minutes)}
+    for r in rows:
+        ranks = [k for k, value in enumerate(minutes, 1) if value == r.minutes]
+        target = -(-r.p * len(minutes) // 1)
+        assert min(abs(k - target) for k in ranks) <= 0.01 * len(minutes)
+
+
+def test_rows_that_differ_only_in_the_network_name_count_for_stale_reports(spark):
+    from dockwatch.plans.reports import stale_report_runs
+
+    columns = "number LONG, status STRING, bike_stands INT, available_bikes INT, available_bike_stands INT, download_date LONG, last_update LONG, contract_name STRING"
+    rows = [(1, "OPEN", 9, 1, 8, 100, 50, "A"), (1, "OPEN", 9, 1, 8, 100, 50, "B"), (1, "OPEN", 9, 1, 8, 100, 50, "B"), (1, "OPEN", 9, 1, 8, 200, 50, "A"),
+            (2, "OPEN", 9, 1, 8, 100, 50, "A"), (2, "OPEN", 9, 1, 8, 100, 50, "A"), (2, "OPEN", 9, 1, 8, 200, 50, "A")]
+    assert [tuple(r) for r in stale_report_runs(spark.createDataFrame(rows, columns)).collect()] == [(1, 100, 200, 3, 50)]

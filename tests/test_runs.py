@@ -39,8 +39,7 @@ def test_runs_equal_ordered_scan(spark, seed):
     df = spark.createDataFrame(rows, "k BIGINT, t BIGINT, d BIGINT, v INT")
     want = brute(rows)
     for spec in (RunSpec("k", ("t", "d", "v"), (1, 1000)),
-                 RunSpec("k", ("t", "d", "v"), (1, 1000), bucket_ms=3_600_000, hot_share=0.2,
-                         hot_bucket_rows=7, min_bucket_ms=1)):
+                 RunSpec("k", ("t", "d", "v"), (1, 1000), bucket_ms=3_600_000, max_bucket_rows=7)):
         runs = detect_runs(df, spec, F.col("v") == 0).runs()
         got = {(r.k, r.run_seq): r.run_rows for r in runs.collect()}
         assert got == want
@@ -53,3 +52,14 @@ def test_labels_cross_buckets(spark):
     lab = detect_runs(df, spec, F.col("v") == 0, split_hot=False).labelled().orderBy("t").collect()
     assert [r.streak for r in lab][:8] == [1, 2, 3, 4, 5, 0, 1, 2]
     assert [r.run_seq for r in lab][-1] == 3 and sum(r.is_start for r in lab) == 3
+
+
+def test_crowded_days_are_split_whatever_else_the_table_holds(spark):
+    # 150 large stations on one day each, and one row far away in time.
+    day = 86_400_000
+    rows = [(k, 20_000 * day + i * 900_000, i, 0) for k in range(150) for i in range(90)] + [(0, 0, 0, 1), (0, None, 0, 1)]
+    df = spark.createDataFrame(rows, "k BIGINT, t BIGINT, d BIGINT, v INT")
+    spec = RunSpec("k", ("t", "d"), (1, 1000), max_bucket_rows=30)
+    runs = detect_runs(df, spec, F.col("v") == 0)
+    assert runs.rows.groupBy("k", "_b").count().agg(F.max("count")).first()[0] <= 35
+    assert {r.run_rows for r in runs.runs().collect()} == {90}
