@@ -11,28 +11,29 @@ from dockwatch.session import checkpoint_root
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (columns ``a`` and ``b``); a component is named by its least node.
 
-    Alternates two steps until nothing changes: every node hands its larger
-    neighbours to its least one, then its smaller ones. Links never multiply,
-    and each pass is a map-side minimum and a join that Spark may split where
-    a node has very many links. Null links are ignored; a link to itself makes
-    a component of one.
+    Alternates two steps until every link leads straight to the least node of
+    its component: each node hands its larger neighbours to its least one, then
+    its smaller ones. Links never multiply, and each step is a map-side minimum
+    and a join that Spark may split where a node has very many links. Null links
+    are ignored; a link to itself makes a component of one.
     """
     checkpoint_root(links.sparkSession)
-    pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null and b is not null")
+    pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null and b is not null").distinct().checkpoint()
     alone = pairs.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
-    pairs, before = pairs.where("a > b").distinct().checkpoint(), None
-    while True:
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
-        both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    pairs = pairs.where("a > b")
+    while not _flat(pairs):
+        both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select("x.*")
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        pairs = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        pairs = pairs.where("a > b").distinct()
+        pairs = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct().checkpoint()
         least = pairs.groupBy("a").agg(F.min("b").alias("least"))
-        pairs = pairs.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("x"))
-        pairs = pairs.select("x.a", "x.b").where("a > b").distinct().checkpoint()
-    linked = pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    roots = linked.select(F.col("component").alias("node"), "component")
-    return linked.union(roots).union(alone).groupBy("node").agg(F.min("component").alias("component"))
+        down = F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))
+        pairs = pairs.join(least, "a").select(F.explode(down).alias("x")).select("x.*").where("a > b").distinct().checkpoint()
+    ends = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("component")), F.struct(F.col("b").alias("node"), F.col("b").alias("component")))
+    return pairs.select(F.explode(ends).alias("x")).select("x.*").union(alone).groupBy("node").agg(F.min("component").alias("component"))
+
+
+def _flat(pairs: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most, and that one has none."""
+    smaller = pairs.groupBy("a").agg(F.count("*").alias("n"))
+    deeper = pairs.select(F.col("b").alias("a")).distinct().withColumn("linked", F.lit(True))
+    return smaller.join(deeper, "a", "left").where("n > 1 or linked").isEmpty()

@@ -120,9 +120,12 @@ def train(docs: DataFrame, rows_per_language: int = 800, passes: int = 3, rate:
     frequency[found["bucket"].to_numpy(np.int64)] = found["texts"]
     rarity = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
 
-    key = F.xxhash64("text")
-    chosen = docs.select("lang", "text", key.alias("key")).withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("key", "text")))
-    sample = chosen.where(F.col("place") <= rows_per_language).mapInArrow(counted, "lang string, buckets binary, counts binary").collect()
+    # Texts are chosen by their hashes first, so that only the chosen ones move.
+    keyed = docs.withColumn("key", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = keyed.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= rows_per_language)
+    texts = keyed.join(F.broadcast(chosen.select("lang", "key")), ["lang", "key"]).groupBy("lang", "key").agg(F.first("text").alias("text"))
+    sample = texts.select("lang", "text").mapInArrow(counted, "lang string, buckets binary, counts binary").orderBy("lang", "buckets", "counts").collect()
     languages = sorted({r["lang"] for r in sample if r["buckets"]})
     model = LanguageModel(languages, rarity, np.zeros((BUCKETS, len(languages))))
     rows = []
