@@ -24,10 +24,10 @@ def components(links: DataFrame) -> DataFrame:
     while not _flat(pairs):
         both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select("x.*")
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        pairs = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct().checkpoint()
+        pairs = both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct().checkpoint()
         least = pairs.groupBy("a").agg(F.min("b").alias("least"))
         down = F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))
-        pairs = pairs.join(least, "a").select(F.explode(down).alias("x")).select("x.*").where("a > b").distinct().checkpoint()
+        pairs = pairs.join(least.hint("merge"), "a").select(F.explode(down).alias("x")).select("x.*").where("a > b").distinct().checkpoint()
     ends = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("component")), F.struct(F.col("b").alias("node"), F.col("b").alias("component")))
     return pairs.select(F.explode(ends).alias("x")).select("x.*").union(alone).groupBy("node").agg(F.min("component").alias("component"))
 
@@ -36,4 +36,4 @@ def _flat(pairs: DataFrame) -> bool:
     """Whether every node has one smaller neighbour at most, and that one has none."""
     smaller = pairs.groupBy("a").agg(F.count("*").alias("n"))
     deeper = pairs.select(F.col("b").alias("a")).distinct().withColumn("linked", F.lit(True))
-    return smaller.join(deeper, "a", "left").where("n > 1 or linked").isEmpty()
+    return smaller.join(deeper.hint("merge"), "a", "left").where("n > 1 or linked").isEmpty()

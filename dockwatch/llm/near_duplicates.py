@@ -151,40 +151,36 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) ->
     first = signed.groupBy("d1", "d2").agg(F.min(F.struct("doc_id", "size", "bands")).alias("x"))
     copies = signed.select("doc_id", "d1", "d2").join(first.select("d1", "d2", F.col("x.doc_id").alias("first")), ["d1", "d2"]).where("doc_id != first")
     links = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    # Documents of one class are known to be linked. Links that join whole classes are followed once, at the end.
     entries = first.select("x.doc_id", "x.size", F.explode("x.bands").alias("key"), F.col("x.doc_id").alias("class"))
-    merges: list[DataFrame] = []
     bags, settled = None, False
     while not settled:
         hub = F.min(F.struct("doc_id", "size", "class")).alias("hub")
-        if merges:
-            entries = _merged(entries, merges[-1]).checkpoint()
-        open_ = entries.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), hub, F.count("*").alias("n")).where("low < high").select("key", "hub", "n").checkpoint()
-        entries = entries.join(open_, "key")
-        if not merges:
-            # First each document meets one hub, which joins most of them. Copies are linked as they are.
-            entries = entries.checkpoint()
+        open_ = entries.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), hub, F.count("*").alias("n")).where("low < high").select("key", "hub", "n")
+        entries = entries.join(open_, "key").checkpoint()
+        if bags is None:
+            # First each document meets one hub, which joins most of them.
             pairs = entries.where("class != hub.class").groupBy("doc_id", "size", "class").agg(F.min("hub").alias("other"))
             bags = _bags(_only(docs, entries.select("doc_id").distinct()), words).checkpoint()
         else:
-            total = open_.agg(F.sum("n").alias("entries"), F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("pairs")).first()
+            total = entries.agg(F.count("*").alias("entries"), F.sum((F.col("n") - 1) / 2).alias("pairs")).first()
             if not total["entries"]:
                 break
             settled = total["pairs"] <= DIRECT_PAIRS * total["entries"] + 100_000
             if settled:
                 other = entries.select("key", F.struct("doc_id", "size", "class").alias("other"))
-                pairs = entries.join(other, "key").where("doc_id > other.doc_id")
+                pairs = entries.drop("hub").join(other, "key").where("doc_id > other.doc_id")
             else:
                 pairs = entries.select("doc_id", "size", "class", F.col("hub").alias("other"))
                 entries = entries.where("doc_id != hub.doc_id")
         near_size = F.least("size", "other.size") >= threshold * F.greatest("size", "other.size")
         pairs = pairs.where(near_size & (F.col("class") != F.col("other.class")))
         pairs = pairs.select(F.col("doc_id").alias("a"), F.col("other.doc_id").alias("b"), F.col("class").alias("class_a"), F.col("other.class").alias("class_b")).distinct()
-        found = _similar(bags, pairs.checkpoint(), threshold).select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
-        merges.append(components(found if merges else found.union(links)).checkpoint())
-        entries = entries.select("key", "doc_id", "size", "class")
-    named = docs.select("doc_id", F.col("doc_id").alias("class")).distinct()
-    for merge in merges:
-        named = _merged(named, merge)
+        found = _similar(bags, pairs.checkpoint(), threshold).checkpoint()
+        links = links.union(found.select("a", "b"))
+        joined = found.groupBy(F.greatest("class_a", "class_b").alias("node")).agg(F.min(F.least("class_a", "class_b")).alias("component"))
+        entries = _merged(entries.select("key", "doc_id", "size", "class"), joined)
+    named = _merged(docs.select("doc_id", F.col("doc_id").alias("class")).distinct(), components(links))
     return named.select("doc_id", F.col("class").alias("class_id"))
 
 
