@@ -81,7 +81,7 @@ def _decoded_lines(files: DataFrame) -> DataFrame:
                 def record(last: bool = False):
                     count = len(lines) + last
                     return pa.RecordBatch.from_pydict({
-                        "path": [path] * count, "line_no": [*range(number - len(lines) + 1, number + 1), *[None] * last],
+                        "path": [path] * count, "line_no": pa.array([*range(number - len(lines) + 1, number + 1), *[None] * last], pa.int64()),
                         "line": pa.array([*lines, *[None] * last], pa.string()), "broken": pa.array([None] * len(lines) + [broken] * last, pa.bool_())})
 
                 try:
