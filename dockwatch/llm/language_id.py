@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockwatch.session import sized_broadcast
+
 BUCKETS = 1 << 16
 LONGEST = 3
 
@@ -124,7 +126,7 @@ def train(docs: DataFrame, rows_per_language: int = 800, passes: int = 3, rate:
     keyed = docs.withColumn("key", F.xxhash64("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
     chosen = keyed.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= rows_per_language)
-    texts = keyed.join(F.broadcast(chosen.select("lang", "key")), ["lang", "key"]).groupBy("lang", "key").agg(F.first("text").alias("text"))
+    texts = keyed.join(sized_broadcast(chosen.select("lang", "key")), ["lang", "key"]).groupBy("lang", "key").agg(F.first("text").alias("text"))
     sample = texts.select("lang", "text").mapInArrow(counted, "lang string, buckets binary, counts binary").orderBy("lang", "buckets", "counts").collect()
     languages = sorted({r["lang"] for r in sample if r["buckets"]})
     model = LanguageModel(languages, rarity, np.zeros((BUCKETS, len(languages))))

@@ -29,7 +29,7 @@ NOTE = np.uint32
 
 
 def in_batches(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> tuple[DataFrame, int]:
-    """(batch, doc_id, text) and the number of batches; smaller ids never lie in later batches.
+    """(batch, doc_id, text) and the number of parts for names; smaller ids never lie in later batches.
 
     A null text counts as empty, and a null id as the smallest possible one.
     """
@@ -37,12 +37,13 @@ def in_batches(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> tuple[DataFra
                        F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text")).alias("bytes")).first()["bytes"] or 0
     count = max(1, -(-size // batch_bytes))
+    parts = max(count, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     edges = docs.approxQuantile("doc_id", [i / count for i in range(1, count)], 0.2 / count) if count > 1 else []
     if not edges:
-        return docs.select(F.lit(0).alias("batch"), "doc_id", "text"), count
+        return docs.select(F.lit(0).alias("batch"), "doc_id", "text"), parts
     number = Bucketizer(splits=[-float("inf"), *sorted(set(edges)), float("inf")], inputCol="at", outputCol="in_batch")
     placed = number.transform(docs.withColumn("at", F.col("doc_id").cast("double")))
-    return placed.select(F.col("in_batch").cast("int").alias("batch"), "doc_id", "text"), count
+    return placed.select(F.col("in_batch").cast("int").alias("batch"), "doc_id", "text"), parts
 
 
 def sorted_texts(table: pa.Table) -> pa.Table:
