@@ -21,13 +21,15 @@ def components(links: DataFrame) -> DataFrame:
     pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null and b is not null").distinct().checkpoint()
     alone = pairs.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
     pairs = pairs.where("a > b")
-    while not _flat(pairs):
+    flat = False
+    while not flat:
         both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select("x.*")
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        pairs = both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct().checkpoint()
+        pairs = both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).checkpoint()
         least = pairs.groupBy("a").agg(F.min("b").alias("least"))
         down = F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))
         pairs = pairs.join(least.hint("merge"), "a").select(F.explode(down).alias("x")).select("x.*").where("a > b").distinct().checkpoint()
+        flat = _flat(pairs)
     ends = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("component")), F.struct(F.col("b").alias("node"), F.col("b").alias("component")))
     return pairs.select(F.explode(ends).alias("x")).select("x.*").union(alone).groupBy("node").agg(F.min("component").alias("component"))
 

@@ -92,11 +92,6 @@ def signatures(docs: DataFrame, words: int = 5, bands: int = BANDS, rows: int =
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, d1 long, d2 long, size long, bands array<long>")
 
 
-def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows whose ``doc_id`` is wanted. While the ids are few, the rows need no shuffle."""
-    return rows.join(sized_broadcast(wanted), "doc_id", "left_semi")
-
-
 def _bags(docs: DataFrame, words: int) -> DataFrame:
     """(doc_id, bag): each document's shingles as sorted 32-bit hashes; the n-th copy of a shingle is an entry of its own."""
     def bag(batches):
@@ -125,7 +120,6 @@ def _similar(bags: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
                 keep.append(shared >= threshold * (len(same) - shared))
             yield batch.drop_columns(["x", "y"]).filter(pa.array(keep, pa.bool_()))
 
-    bags = _only(bags, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     both = (pairs.join(bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("x")), "a")
             .join(bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("y")), "b").select(*pairs.columns, "x", "y"))
     return both.mapInArrow(compare, pairs.schema)
@@ -161,7 +155,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) ->
         if bags is None:
             # First each document meets one hub, which joins most of them.
             pairs = entries.where("class != hub.class").groupBy("doc_id", "size", "class").agg(F.min("hub").alias("other"))
-            bags = _bags(_only(docs, entries.select("doc_id").distinct()), words).checkpoint()
+            # The ids of candidates; while they are few, the texts need no shuffle.
+            candidates = entries.groupBy("doc_id").count().select("doc_id").checkpoint()
+            bags = _bags(docs.join(sized_broadcast(candidates), "doc_id", "left_semi"), words).checkpoint()
         else:
             total = entries.agg(F.count("*").alias("entries"), F.sum((F.col("n") - 1) / 2).alias("pairs")).first()
             if not total["entries"]:
@@ -176,7 +172,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) ->
         near_size = F.least("size", "other.size") >= threshold * F.greatest("size", "other.size")
         pairs = pairs.where(near_size & (F.col("class") != F.col("other.class")))
         pairs = pairs.select(F.col("doc_id").alias("a"), F.col("other.doc_id").alias("b"), F.col("class").alias("class_a"), F.col("other.class").alias("class_b")).distinct()
-        found = _similar(bags, pairs.checkpoint(), threshold).checkpoint()
+        found = _similar(bags, pairs, threshold).checkpoint()
         links = links.union(found.select("a", "b"))
         joined = found.groupBy(F.greatest("class_a", "class_b").alias("node")).agg(F.min(F.least("class_a", "class_b")).alias("component"))
         entries = _merged(entries.select("key", "doc_id", "size", "class"), joined)
