@@ -159,13 +159,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) ->
             candidates = entries.groupBy("doc_id").count().select("doc_id").checkpoint()
             bags = _bags(docs.join(sized_broadcast(candidates), "doc_id", "left_semi"), words).checkpoint()
         else:
-            total = entries.agg(F.count("*").alias("entries"), F.sum((F.col("n") - 1) / 2).alias("pairs")).first()
+            total = entries.agg(F.count("*").alias("entries"), F.sum(F.when(F.col("class") != F.col("hub.class"), F.col("n"))).alias("pairs")).first()
             if not total["entries"]:
                 break
             settled = total["pairs"] <= DIRECT_PAIRS * total["entries"] + 100_000
             if settled:
                 other = entries.select("key", F.struct("doc_id", "size", "class").alias("other"))
-                pairs = entries.drop("hub").join(other, "key").where("doc_id > other.doc_id")
+                # Most of a bucket is in its hub's class by now; only the others are paired.
+                pairs = entries.where("class != hub.class").join(other, "key").where("other.class = hub.class or doc_id > other.doc_id")
             else:
                 pairs = entries.select("doc_id", "size", "class", F.col("hub").alias("other"))
                 entries = entries.where("doc_id != hub.doc_id")
