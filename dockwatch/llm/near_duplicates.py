@@ -26,8 +26,6 @@ from dockwatch.session import checkpoint_root, sized_broadcast
 #: 24 bands of 5 slots miss one pair in 14,000 at a similarity of 0.8.
 BANDS, ROWS = 24, 5
 
-#: The last cross-component candidates are compared all at once if they are at most so many times the bucket entries.
-DIRECT_PAIRS = 4
 
 def _shingles(table: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shingle hashes, the row that each belongs to, and two digests per row of all its words."""
@@ -107,22 +105,22 @@ def _bags(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(bag, "doc_id long, bag binary")
 
 
-def _similar(bags: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose multisets overlap by the threshold or more."""
+def _compared(bags: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) with their ``similarity``."""
     def compare(batches):
         for batch in batches:
-            keep = []
+            found = []
             for x, y in zip(batch["x"], batch["y"]):
                 x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
                 same = np.concatenate([x, y])
                 same.sort(kind="stable")
                 shared = np.count_nonzero(same[1:] == same[:-1])
-                keep.append(shared >= threshold * (len(same) - shared))
-            yield batch.drop_columns(["x", "y"]).filter(pa.array(keep, pa.bool_()))
+                found.append(shared / (len(same) - shared))
+            yield batch.drop_columns(["x", "y"]).append_column("similarity", pa.array(found, pa.float64()))
 
     both = (pairs.join(bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("x")), "a")
             .join(bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("y")), "b").select(*pairs.columns, "x", "y"))
-    return both.mapInArrow(compare, pairs.schema)
+    return both.mapInArrow(compare, "a long, b long, similarity double")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
@@ -145,38 +143,26 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) ->
     first = signed.groupBy("d1", "d2").agg(F.min(F.struct("doc_id", "size", "bands")).alias("x"))
     copies = signed.select("doc_id", "d1", "d2").join(first.select("d1", "d2", F.col("x.doc_id").alias("first")), ["d1", "d2"]).where("doc_id != first")
     links = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    # Documents of one class are known to be linked. Links that join whole classes are followed once, at the end.
-    entries = first.select("x.doc_id", "x.size", F.explode("x.bands").alias("key"), F.col("x.doc_id").alias("class"))
-    bags, settled = None, False
-    while not settled:
-        hub = F.min(F.struct("doc_id", "size", "class")).alias("hub")
-        open_ = entries.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), hub, F.count("*").alias("n")).where("low < high").select("key", "hub", "n")
-        entries = entries.join(open_, "key").checkpoint()
-        if bags is None:
-            # First each document meets one hub, which joins most of them.
-            pairs = entries.where("class != hub.class").groupBy("doc_id", "size", "class").agg(F.min("hub").alias("other"))
-            # The ids of candidates; while they are few, the texts need no shuffle.
-            candidates = entries.groupBy("doc_id").count().select("doc_id").checkpoint()
-            bags = _bags(docs.join(sized_broadcast(candidates), "doc_id", "left_semi"), words).checkpoint()
-        else:
-            total = entries.agg(F.count("*").alias("entries"), F.sum(F.when(F.col("class") != F.col("hub.class"), F.col("n"))).alias("pairs")).first()
-            if not total["entries"]:
-                break
-            settled = total["pairs"] <= DIRECT_PAIRS * total["entries"] + 100_000
-            if settled:
-                other = entries.select("key", F.struct("doc_id", "size", "class").alias("other"))
-                # Most of a bucket is in its hub's class by now; only the others are paired.
-                pairs = entries.where("class != hub.class").join(other, "key").where("other.class = hub.class or doc_id > other.doc_id")
-            else:
-                pairs = entries.select("doc_id", "size", "class", F.col("hub").alias("other"))
-                entries = entries.where("doc_id != hub.doc_id")
-        near_size = F.least("size", "other.size") >= threshold * F.greatest("size", "other.size")
-        pairs = pairs.where(near_size & (F.col("class") != F.col("other.class")))
-        pairs = pairs.select(F.col("doc_id").alias("a"), F.col("other.doc_id").alias("b"), F.col("class").alias("class_a"), F.col("other.class").alias("class_b")).distinct()
-        found = _similar(bags, pairs, threshold).checkpoint()
-        links = links.union(found.select("a", "b"))
-        joined = found.groupBy(F.greatest("class_a", "class_b").alias("node")).agg(F.min(F.least("class_a", "class_b")).alias("component"))
-        entries = _merged(entries.select("key", "doc_id", "size", "class"), joined)
+    entries = first.select("x.doc_id", "x.size", F.explode("x.bands").alias("key"))
+    hubs = entries.groupBy("key").agg(F.min(F.struct("doc_id", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    entries = entries.join(hubs, "key").checkpoint()
+    candidates = entries.groupBy("doc_id").count().select("doc_id").checkpoint()
+    # While the candidates are few, the texts need no shuffle.
+    bags = _bags(docs.join(sized_broadcast(candidates), "doc_id", "left_semi"), words).checkpoint()
+    met = entries.where("doc_id != hub.doc_id").groupBy("doc_id").agg(F.min("hub.doc_id").alias("b")).select(F.col("doc_id").alias("a"), "b")
+    met = _compared(bags, met).groupBy("a", "b").agg(F.max("similarity").alias("similarity")).checkpoint()
+    near = F.col("similarity") >= threshold
+    # Each document's hub, its similarity to it, and its class so far. A hub is its own.
+    known = met.select(F.col("a").alias("doc_id"), F.col("b").alias("ref"), "similarity", F.when(near, F.col("b")).otherwise(F.col("a")).alias("class"))
+    entries = entries.drop("hub").join(known, "doc_id", "left").select(
+        "key", "doc_id", "size", F.coalesce("ref", "doc_id").alias("ref"), F.coalesce("similarity", F.lit(1.0)).alias("s"), F.coalesce("class", "doc_id").alias("class"))
+    other = entries.select(*[F.col(c).alias(f"other_{c}") for c in entries.columns])
+    # One minus the similarity is a distance: two documents cannot be closer than their distances to one hub differ.
+    apart = (F.col("ref") == F.col("other_ref")) & (F.abs(F.col("s") - F.col("other_s")) > 1 - threshold + 0.001)
+    near_size = F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")
+    open_ = (F.col("key") == F.col("other_key")) & (F.col("doc_id") > F.col("other_doc_id")) & (F.col("class") != F.col("other_class")) & near_size & ~apart
+    pairs = entries.join(other, open_).select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct()
+    links = links.union(met.where(near).select("a", "b")).union(_compared(bags, pairs).where(near).select("a", "b"))
     named = _merged(docs.select("doc_id", F.col("doc_id").alias("class")).distinct(), components(links))
     return named.select("doc_id", F.col("class").alias("class_id"))
 
