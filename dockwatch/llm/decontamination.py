@@ -10,6 +10,9 @@ reach the wanted recall, and the true edit distance decides.
 Windows as long as an item are hashed only where an item may lie: a string
 within ``e`` edits of an item of n bytes shares at least n - q + 1 - q * e of
 its q-grams, so places with fewer are ruled out without loss.
+
+Letter case does not count: items and documents are compared case-folded, and
+what is found is given by its place in the document as it stands.
 """
 
 from __future__ import annotations
@@ -71,12 +74,13 @@ class Items:
 
     def __init__(self, ids: list[int], texts: list[str], share: float):
         self.ids = np.array(ids, np.int64)
-        self.bytes = [np.frombuffer(x.encode(), np.uint8) for x in texts]
+        self.bytes = [np.frombuffer(x.casefold().encode(), np.uint8) for x in texts]
         self.length = np.array([len(x) for x in self.bytes], np.int64)
         # Few enough edits that one whole q-gram at least is left.
         self.edits = np.minimum((share * self.length).astype(np.int64), (self.length - GRAM) // GRAM)
         self.need = self.length - GRAM + 1 - GRAM * self.edits
         grams = [SpanHash(x).rolling(GRAM) for x in self.bytes]
+        self.own = grams
         names, item = np.concatenate(grams), np.repeat(np.arange(len(grams)), [len(x) for x in grams])
         offset = np.concatenate([np.arange(len(x)) for x in grams])
         order = np.argsort(names, kind="stable")
@@ -89,6 +93,21 @@ class Items:
         self.keys, self.key_item = keys.ravel()[order], self.key_item[order]
 
 
+def _folded(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts case-folded, and where each begins now: some letters change their number of bytes."""
+    texts = [data[a:b].tobytes().decode(errors="surrogateescape").casefold().encode(errors="surrogateescape") for a, b in zip(starts[:-1], starts[1:])]
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+
+
+def _letter_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where letters begin and end in the folded text, and the same edges in the text itself."""
+    if text.isascii():
+        return np.array([0, len(text)]), np.array([0, len(text)])
+    letters = text.decode(errors="surrogateescape")
+    folded, whole = ([len(x.encode(errors="surrogateescape")) for x in form] for form in (map(str.casefold, letters), letters))
+    return np.cumsum([0, *folded]), np.cumsum([0, *whole])
+
+
 def _rows(strings: list[np.ndarray]) -> np.ndarray:
     out = np.zeros((len(strings), max(map(len, strings), default=0)), np.uint8)
     for row, x in zip(out, strings):
@@ -127,7 +146,8 @@ def _windows(items: Items, data: np.ndarray, starts: np.ndarray) -> tuple[np.nda
 def find_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.08) -> DataFrame:
     """Where documents hold an item within ``share`` of its length in edits: ``doc_id``, ``item_id``, ``start``, ``length``, ``edits``.
 
-    Lengths, offsets and edits count UTF-8 bytes. A document returns one row
+    Lengths, offsets and edits count UTF-8 bytes; a letter in another case is
+    no edit. A document returns one row
     for each item in it, with its closest copy (the first of equals). Items of
     fewer than 10 bytes or without text are not searched for, and an item
     allows fewer edits where ``share`` would leave none of its 10-byte strings
@@ -152,7 +172,8 @@ def _search(shared):
     def search(batches):
         items = shared.value
         for table in text_chunks(batches):
-            data, starts = text_bytes(table["text"])
+            original, edges = text_bytes(table["text"])
+            data, starts = _folded(original, edges)
             begin, length = _windows(items, data, starts)
             best: dict[tuple[int, int], tuple[int, int, int]] = {}
             if len(begin):
@@ -165,11 +186,18 @@ def _search(shared):
                     low = max(int(starts[doc]), int(begin[window]) - slack)
                     text = data[low:min(int(starts[doc + 1]), int(begin[window] + length[window]) + slack)]
                     exact = text.tobytes().find(items.bytes[item].tobytes())
+                    # Words repeated over and over meet the same few q-grams of an item again and again; each counts once here.
+                    if exact < 0 and np.isin(items.own[item], SpanHash(text).rolling(GRAM)).sum() < items.need[item]:
+                        continue
                     edits, a, b = (0, exact, exact + int(items.length[item])) if exact >= 0 else closest(items.bytes[item], text)
                     if edits <= items.edits[item]:
                         place = edits, low + a - int(starts[doc]), b - a
                         best[doc, item] = min(best.get((doc, item), place), place)
             where = pa.array([doc for doc, _ in best], pa.int64())
+            letters = {doc: _letter_edges(original[edges[doc]:edges[doc + 1]].tobytes()) for doc in {doc for doc, _ in best}}
+            for (doc, item), (edits, a, size) in best.items():
+                a, b = np.interp([a, a + size], *letters[doc])
+                best[doc, item] = edits, int(a), int(np.ceil(b)) - int(a)
             values = np.array(list(best.values()), np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": table["doc_id"].combine_chunks().take(where), "item_id": items.ids[[item for _, item in best]] if best else np.empty(0, np.int64),

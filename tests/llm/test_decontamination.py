@@ -64,6 +64,21 @@ def test_recall_and_precision_against_brute_force(spark):
         assert r.edits == fewest_edits(named[r.item_id].encode(), part)
 
 
+def test_letter_case_does_not_count(spark):
+    rng = random.Random(5)
+    items = [(i, prose(rng, 120) + "Straße ΣΟΦΟΣ") for i in range(20)]
+    # Letters before and inside the copy that take more or fewer bytes in another case.
+    rows = [(i, "İ\u212aȺß " + text.upper() + " ẞ tail") for i, text in items]
+    rows += [(i + 100, edited(rng, text, 4).title()) for i, text in items]
+    found = find_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i + more, i) for i, _ in items for more in (0, 100)}
+    texts, named = dict(rows), dict(items)
+    for r in found:
+        part = texts[r.doc_id].encode()[r.start:r.start + r.length].decode()
+        assert r.edits == fewest_edits(named[r.item_id].casefold().encode(), part.casefold().encode())
+        assert r.doc_id >= 100 or (r.edits == 0 and part == named[r.item_id].upper())
+
+
 def test_empty_tables(spark):
     none, one = (spark.createDataFrame(rows, "doc_id long, item_id long, text string") for rows in ([], [(1, 2, "some text that is long enough")]))
     assert find_items(none, one).collect() == find_items(one, none).collect() == []
