@@ -23,6 +23,9 @@ from dockwatch.llm.components import components
 from dockwatch.llm.text_arrays import SpanHash, mix, owners, text_bytes, text_chunks, word_spans
 from dockwatch.session import checkpoint_root, sized_broadcast
 
+#: A distinct text: the least id that has it, and a digest of its words, since an id can have several texts.
+NODE = "struct<doc_id: long, d1: long>"
+
 #: 24 bands of 5 slots miss one pair in 14,000 at a similarity of 0.8.
 BANDS, ROWS = 24, 5
 
@@ -91,18 +94,19 @@ def signatures(docs: DataFrame, words: int = 5, bands: int = BANDS, rows: int =
 
 
 def _bags(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, bag): each document's shingles as sorted 32-bit hashes; the n-th copy of a shingle is an entry of its own."""
+    """(node, bag): each text's shingles as sorted 32-bit hashes; the n-th copy of a shingle is an entry of its own."""
     def bag(batches):
         for table in text_chunks(batches):
-            hashes, row, _ = _shingles(table, words)
+            hashes, row, digests = _shingles(table, words)
             hashes, row, count = _counted(hashes, row)
             copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             entries, row = mix(np.repeat(hashes, count) + mix(copy.astype(np.uint64))).astype(np.uint32), np.repeat(row, count)
             entries = entries[np.lexsort((entries, row))]
             ends = np.cumsum(np.bincount(row, minlength=table.num_rows))
-            yield pa.RecordBatch.from_pydict({"doc_id": table["doc_id"].combine_chunks(), "bag": pa.array([x.tobytes() for x in np.split(entries, ends[:-1])], pa.binary())})
+            node = pa.StructArray.from_arrays([pa.concat_arrays(table["doc_id"].chunks), pa.array(digests[0].view(np.int64))], ["doc_id", "d1"])
+            yield pa.RecordBatch.from_pydict({"node": node, "bag": pa.array([x.tobytes() for x in np.split(entries, ends[:-1])], pa.binary())})
 
-    return docs.mapInArrow(bag, "doc_id long, bag binary")
+    return docs.mapInArrow(bag, f"node {NODE}, bag binary")
 
 
 def _compared(bags: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -118,9 +122,9 @@ def _compared(bags: DataFrame, pairs: DataFrame) -> DataFrame:
                 found.append(shared / (len(same) - shared))
             yield batch.drop_columns(["x", "y"]).append_column("similarity", pa.array(found, pa.float64()))
 
-    both = (pairs.join(bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("x")), "a")
-            .join(bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("y")), "b").select(*pairs.columns, "x", "y"))
-    return both.mapInArrow(compare, "a long, b long, similarity double")
+    both = (pairs.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("x")), "a")
+            .join(bags.select(F.col("node").alias("b"), F.col("bag").alias("y")), "b").select(*pairs.columns, "x", "y"))
+    return both.mapInArrow(compare, f"a {NODE}, b {NODE}, similarity double").distinct()
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
@@ -143,26 +147,26 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) ->
     first = signed.groupBy("d1", "d2").agg(F.min(F.struct("doc_id", "size", "bands")).alias("x"))
     copies = signed.select("doc_id", "d1", "d2").join(first.select("d1", "d2", F.col("x.doc_id").alias("first")), ["d1", "d2"]).where("doc_id != first")
     links = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    entries = first.select("x.doc_id", "x.size", F.explode("x.bands").alias("key"))
-    hubs = entries.groupBy("key").agg(F.min(F.struct("doc_id", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    entries = first.select(F.struct("x.doc_id", "d1").alias("node"), "x.size", F.explode("x.bands").alias("key"))
+    hubs = entries.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     entries = entries.join(hubs, "key").checkpoint()
-    candidates = entries.groupBy("doc_id").count().select("doc_id").checkpoint()
+    candidates = entries.select("node.doc_id").distinct().checkpoint()
     # While the candidates are few, the texts need no shuffle.
     bags = _bags(docs.join(sized_broadcast(candidates), "doc_id", "left_semi"), words).checkpoint()
-    met = entries.where("doc_id != hub.doc_id").groupBy("doc_id").agg(F.min("hub.doc_id").alias("b")).select(F.col("doc_id").alias("a"), "b")
-    met = _compared(bags, met).groupBy("a", "b").agg(F.max("similarity").alias("similarity")).checkpoint()
+    met = entries.where("node != hub").groupBy("node").agg(F.min("hub").alias("b")).select(F.col("node").alias("a"), "b")
+    met = _compared(bags, met).checkpoint()
     near = F.col("similarity") >= threshold
-    # Each document's hub, its similarity to it, and its class so far. A hub is its own.
-    known = met.select(F.col("a").alias("doc_id"), F.col("b").alias("ref"), "similarity", F.when(near, F.col("b")).otherwise(F.col("a")).alias("class"))
-    entries = entries.drop("hub").join(known, "doc_id", "left").select(
-        "key", "doc_id", "size", F.coalesce("ref", "doc_id").alias("ref"), F.coalesce("similarity", F.lit(1.0)).alias("s"), F.coalesce("class", "doc_id").alias("class"))
+    # Each text's hub, its similarity to it, and its class so far. A hub is its own.
+    known = met.select(F.col("a").alias("node"), F.col("b").alias("ref"), "similarity", F.when(near, F.col("b")).otherwise(F.col("a")).alias("class"))
+    entries = entries.drop("hub").join(known, "node", "left").select(
+        "key", "node", "size", F.coalesce("ref", "node").alias("ref"), F.coalesce("similarity", F.lit(1.0)).alias("s"), F.coalesce("class", "node").alias("class"))
     other = entries.select(*[F.col(c).alias(f"other_{c}") for c in entries.columns])
     # One minus the similarity is a distance: two documents cannot be closer than their distances to one hub differ.
     apart = (F.col("ref") == F.col("other_ref")) & (F.abs(F.col("s") - F.col("other_s")) > 1 - threshold + 0.001)
     near_size = F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")
-    open_ = (F.col("key") == F.col("other_key")) & (F.col("doc_id") > F.col("other_doc_id")) & (F.col("class") != F.col("other_class")) & near_size & ~apart
-    pairs = entries.join(other, open_).select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct()
-    links = links.union(met.where(near).select("a", "b")).union(_compared(bags, pairs).where(near).select("a", "b"))
+    open_ = (F.col("key") == F.col("other_key")) & (F.col("node") > F.col("other_node")) & (F.col("class") != F.col("other_class")) & near_size & ~apart
+    pairs = entries.join(other, open_).select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+    links = links.union(met.union(_compared(bags, pairs)).where(near).select("a.doc_id", "b.doc_id"))
     named = _merged(docs.select("doc_id", F.col("doc_id").alias("class")).distinct(), components(links))
     return named.select("doc_id", F.col("class").alias("class_id"))
 

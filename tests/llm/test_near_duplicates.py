@@ -63,6 +63,17 @@ def test_chain_of_versions_is_one_class(spark):
     assert {r.class_id for r in near_duplicates(docs).collect()} == {0}
 
 
+def test_every_text_of_an_id_counts(spark):
+    rng = random.Random(8)
+    rows = []
+    for group in range(0, 120, 10):
+        first = [f"g{group}w{k}" for k in range(300)]
+        second = first[:220] + [f"g{group}v{k}" for k in range(80)]
+        rows += [(group, first), (group + 1, changed(rng, first, 1)), (group + 1, second), (group + 2, changed(rng, second, 1))]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == {i: i // 10 * 10 for i, _ in rows}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(4)
     hashes = rng.integers(0, 2**63, 300, dtype=np.uint64)
