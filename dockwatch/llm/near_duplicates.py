@@ -29,6 +29,9 @@ NODE = "struct<doc_id: long, d1: long>"
 #: 24 bands of 5 slots miss one pair in 14,000 at a similarity of 0.8.
 BANDS, ROWS = 24, 5
 
+#: Members of a bucket that are compared in one task; larger buckets are dealt out.
+PART = 2000
+
 
 def _shingles(table: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shingle hashes, the row that each belongs to, and two digests per row of all its words."""
@@ -127,6 +130,23 @@ def _compared(bags: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.mapInArrow(compare, f"a {NODE}, b {NODE}, similarity double").distinct()
 
 
+def _sides(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides to join for pairs of different classes: members outside their bucket's largest class, and all members.
+
+    Two members of the largest class make no such pair, and a bucket of one
+    class makes none at all. The second side (columns ``other_...``) is dealt
+    over the ``part`` numbers of its bucket; the first side is in each part.
+    """
+    classes = entries.groupBy("key", "class").count().groupBy("key")
+    largest = classes.agg(F.max(F.struct("count", "class")).alias("most"), F.count("*").alias("classes")).where("classes > 1")
+    parts = F.ceil(F.col("n") / PART)
+    mixed = entries.join(largest.select("key", F.col("most.class").alias("largest")), "key").select(
+        *entries.columns, (F.col("class") == F.col("largest")).alias("inside"), parts.alias("parts")).checkpoint()
+    other = mixed.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    outside = mixed.where("not inside").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return outside, other.select(*[F.col(c).alias(f"other_{c}") for c in other.columns])
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
     """Class of every document: ``doc_id`` and ``class_id``, the least id of its class.
 
@@ -148,7 +168,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) ->
     copies = signed.select("doc_id", "d1", "d2").join(first.select("d1", "d2", F.col("x.doc_id").alias("first")), ["d1", "d2"]).where("doc_id != first")
     links = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     entries = first.select(F.struct("x.doc_id", "d1").alias("node"), "x.size", F.explode("x.bands").alias("key"))
-    hubs = entries.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    hubs = entries.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     entries = entries.join(hubs, "key").checkpoint()
     candidates = entries.select("node.doc_id").distinct().checkpoint()
     # While the candidates are few, the texts need no shuffle.
@@ -159,13 +179,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) ->
     # Each text's hub, its similarity to it, and its class so far. A hub is its own.
     known = met.select(F.col("a").alias("node"), F.col("b").alias("ref"), "similarity", F.when(near, F.col("b")).otherwise(F.col("a")).alias("class"))
     entries = entries.drop("hub").join(known, "node", "left").select(
-        "key", "node", "size", F.coalesce("ref", "node").alias("ref"), F.coalesce("similarity", F.lit(1.0)).alias("s"), F.coalesce("class", "node").alias("class"))
-    other = entries.select(*[F.col(c).alias(f"other_{c}") for c in entries.columns])
+        "key", "n", "node", "size", F.coalesce("ref", "node").alias("ref"), F.coalesce("similarity", F.lit(1.0)).alias("s"), F.coalesce("class", "node").alias("class"))
+    outside, other = _sides(entries)
     # One minus the similarity is a distance: two documents cannot be closer than their distances to one hub differ.
     apart = (F.col("ref") == F.col("other_ref")) & (F.abs(F.col("s") - F.col("other_s")) > 1 - threshold + 0.001)
     near_size = F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")
-    open_ = (F.col("key") == F.col("other_key")) & (F.col("node") > F.col("other_node")) & (F.col("class") != F.col("other_class")) & near_size & ~apart
-    pairs = entries.join(other, open_).select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+    once = F.col("other_inside") | (F.col("node") > F.col("other_node"))
+    open_ = (F.col("key") == F.col("other_key")) & (F.col("part") == F.col("other_part")) & once & (F.col("class") != F.col("other_class")) & near_size & ~apart
+    pairs = outside.join(other, open_).select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct()
     links = links.union(met.union(_compared(bags, pairs)).where(near).select("a.doc_id", "b.doc_id"))
     named = _merged(docs.select("doc_id", F.col("doc_id").alias("class")).distinct(), components(links))
     return named.select("doc_id", F.col("class").alias("class_id"))

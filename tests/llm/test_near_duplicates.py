@@ -2,9 +2,10 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from dockwatch.llm.components import components
-from dockwatch.llm.near_duplicates import _counted, bag_signatures, near_duplicates
+from dockwatch.llm.near_duplicates import PART, _counted, _sides, bag_signatures, near_duplicates
 
 
 def bag(text):
@@ -74,6 +75,16 @@ def test_every_text_of_an_id_counts(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == {i: i // 10 * 10 for i, _ in rows}
 
 
+def test_large_buckets_join_only_members_outside_the_main_class(spark):
+    size = 3 * PART
+    rows = [(1, size, i, i if i < 4 else 9) for i in range(size)] + [(2, size, i, 9) for i in range(size)]
+    outside, other = _sides(spark.createDataFrame(rows, "key long, n long, node long, class long"))
+    met = outside.join(other, (F.col("key") == F.col("other_key")) & (F.col("part") == F.col("other_part")))
+    found = [(r.node, r.other_node) for r in met.select("node", "other_node").collect()]
+    assert len(found) == 4 * size and set(found) == {(i, j) for i in range(4) for j in range(size)}
+    assert max(r["count"] for r in other.groupBy("other_key", "other_part").count().collect()) < 1.2 * PART
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(4)
     hashes = rng.integers(0, 2**63, 300, dtype=np.uint64)
