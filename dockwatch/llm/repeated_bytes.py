@@ -1,15 +1,14 @@
-"""Remove byte strings that occur earlier in the corpus, by refining suffix buckets.
+"""Remove byte strings that occur earlier in the corpus, by buckets of suffixes and hashes of windows.
 
 A suffix array would sort every suffix of the corpus to a depth of ``length``
-bytes. Bucket-pointer refinement sorts only as far as needed: suffixes start in
-buckets by their first q bytes, buckets of one are settled, and the others are
-refined by the buckets of later offsets, which are already known.
+bytes. Here suffixes are only dealt to buckets by their first q bytes, and
+buckets of one are settled.
 
-Here q is half the length. Of each ``length``-byte window only one suffix is
+q is half the length. Of each ``length``-byte window only one suffix is
 entered, the one with the least bucket in it; equal windows choose equally, so
 one suffix in about 25 stands for all. A bucket whose suffixes all lie in the same
-surroundings is refined as a whole; only buckets with mixed surroundings are
-refined window by window. A window's name joins the buckets of its two halves.
+surroundings is matched as a whole; only buckets with mixed surroundings are
+matched window by window. A window's name is a hash of all its bytes.
 """
 
 from __future__ import annotations
@@ -60,7 +59,7 @@ class _Suffixes:
         return least[first], at[first], np.diff(np.append(first, len(at)))
 
     def names(self, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Name and check value of spans: for a window, of its two halves' buckets."""
+        """Name and check value of spans, two hashes of all their bytes."""
         return self._hash(begin, end), self._check(begin, end).astype(np.uint16).astype(ex.NOTE)
 
     def window_names(self) -> np.ndarray:
