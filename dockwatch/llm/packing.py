@@ -11,6 +11,8 @@ then numbers the pieces of each length and looks up their places.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -143,7 +145,11 @@ def pack(pieces: DataFrame, max_tokens: int = 4096, max_documents: int | None =
     return ranked.mapInArrow(place, schema).select(*[c for c in pieces.columns if c != "block"], "sequence_id", "offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Places of whole documents in sequences of at most 4096 tokens, with a checksum of each piece's ids instead of the ids."""
-    pieces = token_pieces(docs, tokenizer)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+def pack_documents(docs: DataFrame, tokenizer: str, max_documents: int | None = None, max_attention: int | None = None) -> DataFrame:
+    """Places of whole documents in sequences of at most 4096 tokens, with a checksum of each piece's ids instead of the ids.
+
+    The other limits are those of ``pack``. Pieces are cut short enough for ``max_attention``.
+    """
+    pieces = token_pieces(docs, tokenizer, min(4096, math.isqrt(max_attention or 4096 ** 2)))
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack(pieces, max_documents=max_documents, max_attention=max_attention)

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from dockwatch.llm.packing import pack, plan_packing, token_pieces
+from dockwatch.llm.packing import pack, pack_documents, plan_packing, token_pieces
 from dockwatch.llm.tokens import tokenizer_file
 
 SCHEMA = "doc_id long, piece int, length long"
@@ -58,6 +58,12 @@ def test_every_piece_has_a_place_and_every_limit_holds(spark, rule):
         assert len(held) == best_fit([n for *_, n in rows], 100)
 
 
+def test_documents_keep_to_all_limits(spark):
+    docs = spark.createDataFrame([(i, "word " * (2500 if i < 3 else 20)) for i in range(40)], "doc_id long, text string")
+    held = sequences(pack_documents(docs, tokenizer_file(), max_documents=5, max_attention=1_000_000).collect())
+    assert all(len(x) <= 5 and sum(n * n for n in x) <= 1_000_000 for x in held)
+
+
 def test_best_fit_prefers_the_fullest_sequence():
     # 60 and 70 open two sequences; 30 fits both and belongs with 70, 40 only with 60.
     assert len({tuple(x[3:4]) for x in plan_packing({70: 1, 60: 1, 40: 1, 30: 1}, 100, 100, 10_000).tolist()}) == 2
