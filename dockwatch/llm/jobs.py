@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.llm.byte_tokens import vocabulary_file
 from dockwatch.llm.chat_windows import format_windows, read_back
 from dockwatch.llm.decontamination import find_items
 from dockwatch.llm.language_id import predict, train
@@ -14,6 +15,8 @@ from dockwatch.llm.private_data import replace_private_data
 from dockwatch.llm.quality_rules import FEATURES, learn_rules, text_statistics, verdict
 from dockwatch.llm.repeated_bytes import remove_repeated_bytes
 from dockwatch.llm.shared_passages import remove_shared_passages
+from dockwatch.llm.token_alignment import align_tokens, rated_links
+from dockwatch.llm.token_files import read_token_files, write_token_files
 from dockwatch.llm.token_rollups import changed_counts, commit, count_tokens, totals
 from dockwatch.llm.tokens import tokenizer_file
 from dockwatch.session import checkpoint_root, fresh_dir
@@ -98,3 +101,19 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     commit(changed_counts(words.limit(0), words), path, "load")
     commit(changed_counts(words, tokens), path, "new tokenizer")
     return totals(spark, path)
+
+
+def token_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers fall together in every document, and how usual its links are in the corpus."""
+    path = fresh_dir(spark, "token-groups")
+    aligned = align_tokens(_table(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links").write.option("compression", "zstd").parquet(path)
+    return rated_links(spark.read.parquet(path))
+
+
+def token_file_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as binary token files, read them back, and return the place of every document with a checksum of its ids."""
+    folder = fresh_dir(spark, "token-files")
+    write_token_files(_table(spark, data_dir, "documents"), folder, vocabulary_file("byte_bpe_50k.json"))
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
