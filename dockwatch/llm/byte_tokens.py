@@ -10,15 +10,14 @@ from functools import lru_cache
 
 import regex
 
-#: Parts of texts whose ids a worker process remembers, about 150 bytes each.
+#: Words whose ids a worker process remembers, about 150 bytes each.
 REMEMBERED = 700_000
 
 #: How byte-level tokenizers cut text into words before they merge bytes.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-
-#: A single space before a word always begins a new word, so texts can be cut here cheaply.
-GAPS = re.compile(r"(?= \S)")
+#: A space that does not lead a word. Without one, every space of a text begins a new word.
+LOOSE_SPACE = re.compile(rb" (?=[\t-\r\x1c-\x20]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80|\xe2\x81\x9f|\xe3\x80\x80|$)")
 
 #: Marks that often follow a word; no token spans both.
 MARKS = ",.;:!?"
@@ -37,20 +36,15 @@ def byte_letters() -> str:
     return "".join(chr(b) if own else chr(256 + printable[:b].count(False)) for b, own in enumerate(printable))
 
 
-class _Parts(dict):
-    """Ids of parts of texts, worked out when a part is first asked for."""
+class _Remembered(dict):
+    """Values that are worked out when their key is first asked for."""
 
-    def __init__(self, tokenize: Callable[[str], bytes]):
-        self._tokenize = tokenize
+    def __init__(self, work: Callable):
+        self._work = work
 
-    def __missing__(self, part: str) -> bytes:
-        word = part.rstrip(MARKS)
-        if word[word[:1] == " ":].isalpha():
-            words = [word, part[len(word):]] if word != part else [part]
-        else:
-            words = WORDS.findall(part)
-        ids = self[part] = self._tokenize(part) if len(words) == 1 else b"".join([self[word] for word in words])
-        return ids
+    def __missing__(self, key):
+        value = self[key] = self._work(key)
+        return value
 
 
 class ByteTokenizer:
@@ -65,27 +59,41 @@ class ByteTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(definition)
-        self._special = [] if plain else [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._model = self.tokenizer.model
+        self._special = [] if plain else [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._letters = dict(enumerate(byte_letters()))
-        self._known = _Parts(self._word)
+        self._words = _Remembered(self._word)
+        self._spaced = _Remembered(self._after_space)
 
     def _word(self, word: str) -> bytes:
         tokens = self._model.tokenize(word.encode().decode("latin-1").translate(self._letters))
         return array("I", [token.id for token in tokens]).tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as 32-bit numbers."""
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        known, out = self._known, []
+    def _after_space(self, part: bytes) -> bytes:
+        """The ids of a space and what stands between it and the next one."""
+        text = part.decode()
+        word = text.rstrip(MARKS)
+        if not word.isalpha():
+            return self._joined(" " + text)
+        return self._word(" " + word) if word == text else self._spaced[word.encode()] + self._words[text[len(word):]]
+
+    def _joined(self, text: str) -> bytes:
+        return b"".join(map(self._words.__getitem__, WORDS.findall(text)))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text (in UTF-8) as 32-bit numbers."""
+        if len(self._words) + len(self._spaced) > REMEMBERED:
+            self._words.clear()
+            self._spaced.clear()
+        out = []
         for text in texts:
             if any(name in text for name in self._special):
-                out.append(array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes())
-            elif text:
-                out.append(b"".join(map(known.__getitem__, GAPS.split(text))))
+                out.append(array("I", self.tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes())
+            elif LOOSE_SPACE.search(text):
+                out.append(self._joined(text.decode()))
             else:
-                out.append(b"")
+                first, *rest = text.split(b" ")
+                out.append(b"".join([self._joined(first.decode()), *map(self._spaced.__getitem__, rest)]))
         return out
 
     def token_bytes(self) -> list[bytes]:

@@ -38,10 +38,9 @@ class _Side:
         self.sizes = np.array([len(name) for name in names])
         self.within, self.last = (np.array([f"{i}{mark}" for i in range(len(names))], object) for mark in (within, last))
 
-    def tokens(self, texts: list[bytes | None]) -> list[np.ndarray]:
-        """Ids of each text. A text that the tokens do not spell byte for byte has None."""
-        ids = self.encode([text.decode() if text else "" for text in texts])
-        return [x if text and b"".join(map(self.names.__getitem__, x.tolist())) == b" " + text else None for x, text in zip(ids, texts)]
+    def spells(self, ids: np.ndarray, text: bytes) -> bool:
+        """Whether the tokens are the text byte for byte, with a space before it."""
+        return b"".join(map(self.names.__getitem__, ids.tolist())) == b" " + text
 
 
 @lru_cache(maxsize=1)
@@ -52,7 +51,7 @@ def _sides(byte_level: bytes, pieces: bytes) -> tuple[_Side, _Side]:
     a = ByteTokenizer(byte_level, plain=True)
     b = SentencePieceProcessor(model_proto=pieces)
     names = [bytes([int(b.id_to_piece(i)[3:-1], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode() for i in range(b.get_piece_size())]
-    return (_Side(lambda texts: [np.frombuffer(x, np.uint32) for x in a.encode([" " + text for text in texts])], a.token_bytes(), ",", "|"),
+    return (_Side(lambda texts: [np.frombuffer(x, np.uint32) for x in a.encode([b" " + text for text in texts])], a.token_bytes(), ",", "|"),
             _Side(lambda texts: [np.array(x, np.uint32) for x in b.encode(texts, num_threads=1)], names, ",", ";"))
 
 
@@ -65,11 +64,11 @@ def _table(side: _Side, ids: np.ndarray, document: np.ndarray) -> pd.DataFrame:
 def _shared_ends(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of the tokens of both sides that end together."""
     covering = [pd.merge_asof(x, y, on="start", by="document", suffixes=names) for x, y, names in ((a, b, ("_a", "_b")), (b, a, ("_b", "_a")))]
-    ends = [overlap.loc[overlap["end_a"] == overlap["end_b"], ["token_a", "token_b"]] for overlap in covering]
-    links = np.unique(np.concatenate([x["token_a"].to_numpy(np.int64) for x in ends]))
-    partner = np.empty(len(a), np.int64)
-    for x in ends:
-        partner[x["token_a"].to_numpy(np.int64)] = x["token_b"].to_numpy(np.int64)
+    partner = np.full(len(a), -1)
+    for overlap in covering:
+        ends = overlap["end_a"].to_numpy() == overlap["end_b"].to_numpy()
+        partner[overlap["token_a"].to_numpy()[ends].astype(np.int64)] = overlap["token_b"].to_numpy()[ends]
+    links = np.flatnonzero(partner >= 0)
     return links, partner[links]
 
 
@@ -85,9 +84,12 @@ def align_tokens(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame
     """
     def align(batches):
         first, second = _sides(byte_level, pieces)
+        none = np.empty(0, np.uint32)
         for table in text_chunks(batches, CHUNK):
             texts = table["text"].cast(pa.large_binary()).to_pylist()
-            both = [(x, y) if x is not None and y is not None else (np.empty(0, np.uint32),) * 2 for x, y in zip(first.tokens(texts), second.tokens(texts))]
+            encoded = zip(texts, *(side.encode([text or b"" for text in texts]) for side in (first, second)))
+            # Byte-level tokens can only lose bytes, never change them.
+            both = [(a, b) if text and first.sizes[a].sum() == len(text) + 1 and second.spells(b, text) else (none, none) for text, a, b in encoded]
             ids_a, ids_b = (np.concatenate([x[side] for x in both]) for side in (0, 1))
             from_a, from_b = (np.append(0, np.cumsum([len(x[side]) for x in both])) for side in (0, 1))
             a, b = _shared_ends(_table(first, ids_a, owners(from_a)), _table(second, ids_b, owners(from_b)))

@@ -129,7 +129,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
 
         for table in text_chunks(batches):
             file = file or _Writer(folder, width)
-            file.add(table["doc_id"].combine_chunks(), [ids + end for ids in encoder.encode(table["text"].fill_null("").to_pylist())])
+            file.add(table["doc_id"].combine_chunks(), [ids + end for ids in encoder.encode(table["text"].fill_null("").cast(pa.large_binary()).to_pylist())])
             if file.tokens >= file_tokens:
                 yield entry()
                 number, file = number + 1, None

@@ -21,7 +21,7 @@ def test_ids_are_those_of_the_tokenizer_itself(vocabulary, plain):
     reference.encode_special_tokens = plain
     rng = np.random.default_rng(1)
     texts = TEXTS + ["".join(rng.choice(list(" \n\t'sla1.,é中\x85　́"), 25)) for _ in range(3000)]
-    ids = [np.frombuffer(x, np.uint32).tolist() for x in own.encode(texts)]
+    ids = [np.frombuffer(x, np.uint32).tolist() for x in own.encode([text.encode() for text in texts])]
     assert ids == [reference.encode(text, add_special_tokens=False).ids for text in texts]
     names = own.token_bytes()
     assert all(b"".join(map(names.__getitem__, x)) == text.encode() for x, text in zip(ids, texts))
