@@ -54,12 +54,12 @@ class ByteTokenizer:
     otherwise they become those tokens, as the tokenizer's own ``encode`` does.
     """
 
-    def __init__(self, definition: bytes, plain: bool = False):
+    def __init__(self, definition: bytes, plain: bool = False, remembered: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(definition)
-        self._model = self.tokenizer.model
+        self._model, self._remembered = self.tokenizer.model, remembered
         self._special = [] if plain else [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._letters = dict(enumerate(byte_letters()))
         self._words = _Remembered(self._word)
@@ -82,7 +82,7 @@ class ByteTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text (in UTF-8) as 32-bit numbers."""
-        if len(self._words) + len(self._spaced) > REMEMBERED:
+        if len(self._words) + len(self._spaced) > self._remembered:
             self._words.clear()
             self._spaced.clear()
         out = []
@@ -105,6 +105,6 @@ class ByteTokenizer:
 
 
 @lru_cache(maxsize=1)
-def byte_tokenizer(definition: bytes, plain: bool = False) -> ByteTokenizer:
+def byte_tokenizer(definition: bytes, plain: bool = False, remembered: int = REMEMBERED) -> ByteTokenizer:
     """One tokenizer for each worker process."""
-    return ByteTokenizer(definition, plain)
+    return ByteTokenizer(definition, plain, remembered)

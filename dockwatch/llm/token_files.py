@@ -119,7 +119,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
     other than ``doc_id`` and ``text`` are ignored.
     """
     def write(batches):
-        encoder, part, number, file = byte_tokenizer(tokenizer), TaskContext.get().partitionId(), 0, None
+        encoder, part, number, file = byte_tokenizer(tokenizer, remembered=2_000_000), TaskContext.get().partitionId(), 0, None
         width = 2 if max(encoder.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else 4
         end = end_id.to_bytes(4, "little")
 
