@@ -29,7 +29,7 @@ NODE = "struct<doc_id: long, d1: long>"
 #: 24 bands of 5 slots miss one pair in 14,000 at a similarity of 0.8.
 BANDS, ROWS = 24, 5
 
-#: Members of a bucket that are compared in one task; larger buckets are dealt out.
+#: Texts with one rare shingle that are compared in one task; more are dealt out.
 PART = 2000
 
 
@@ -130,17 +130,36 @@ def _compared(bags: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.mapInArrow(compare, f"a {NODE}, b {NODE}, similarity double").distinct()
 
 
+def _rare_shingles(bags: DataFrame, threshold: float) -> DataFrame:
+    """(node, common, rare): how usual a text's shingles are among these texts on average, and its rarest ones, rarest first.
+
+    There are so many rare ones that two near texts have at least one of them in common.
+    """
+    def spread(batches):
+        for batch in batches:
+            grams = [np.frombuffer(x.as_buffer(), np.int32) for x in batch["bag"]]
+            node = batch["node"].take(pa.array(np.repeat(np.arange(len(grams)), [len(x) for x in grams])))
+            yield pa.RecordBatch.from_pydict({"node": node, "gram": np.concatenate(grams)})
+
+    grams = bags.select("node", "bag").mapInArrow(spread, f"node {NODE}, gram int")
+    counts = grams.groupBy("gram").agg(F.count("*").alias("texts"))
+    sorted_ = grams.join(counts, "gram").groupBy("node").agg(F.avg("texts").alias("common"), F.sort_array(F.collect_list(F.struct("texts", "gram"))).alias("grams"))
+    enough = (F.size("grams") - F.ceil(F.size("grams") * threshold - 1e-6) + 1).cast("int")
+    return sorted_.select("node", "common", F.slice("grams", F.lit(1), enough)["gram"].alias("rare"))
+
+
 def _sides(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The two sides to join for pairs of different classes: members outside their bucket's largest class, and all members.
+    """The two sides to join for pairs of different classes: members outside the largest class of their ``key``, and all members.
 
-    Two members of the largest class make no such pair, and a bucket of one
+    Two members of the largest class make no such pair, and a key of one
     class makes none at all. The second side (columns ``other_...``) is dealt
-    over the ``part`` numbers of its bucket; the first side is in each part.
+    over the ``part`` numbers of its key; the first side is in each part.
     """
+    entries = entries.drop("n")
     classes = entries.groupBy("key", "class").count().groupBy("key")
-    largest = classes.agg(F.max(F.struct("count", "class")).alias("most"), F.count("*").alias("classes")).where("classes > 1")
+    largest = classes.agg(F.max(F.struct("count", "class")).alias("most"), F.count("*").alias("classes"), F.sum("count").alias("n")).where("classes > 1")
     parts = F.ceil(F.col("n") / PART)
-    mixed = entries.join(largest.select("key", F.col("most.class").alias("largest")), "key").select(
+    mixed = entries.join(largest.select("key", "n", F.col("most.class").alias("largest")), "key").select(
         *entries.columns, (F.col("class") == F.col("largest")).alias("inside"), parts.alias("parts")).checkpoint()
     other = mixed.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
     outside = mixed.where("not inside").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
@@ -154,8 +173,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) ->
     ``words``-word shingles is at least ``threshold``; classes are the
     connected components. Texts with the same words in the same order stand
     for each other. In a bucket of documents that agree in a band, all are
-    compared with one of them, which joins most; then only pairs that are
-    still in different classes remain to be compared, and all of them are.
+    compared with one of them, then those of buckets with several classes with
+    the text in the middle of theirs, which joins most. What is still in different
+    classes is compared if it shares one of its rarest shingles, as near texts must.
 
     Null ids belong to no class and return no row; rows that share an id are
     one document with several texts. A text without words is alone. Columns
@@ -168,7 +188,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) ->
     copies = signed.select("doc_id", "d1", "d2").join(first.select("d1", "d2", F.col("x.doc_id").alias("first")), ["d1", "d2"]).where("doc_id != first")
     links = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     entries = first.select(F.struct("x.doc_id", "d1").alias("node"), "x.size", F.explode("x.bands").alias("key"))
-    hubs = entries.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    hubs = entries.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     entries = entries.join(hubs, "key").checkpoint()
     candidates = entries.select("node.doc_id").distinct().checkpoint()
     # While the candidates are few, the texts need no shuffle.
@@ -176,18 +196,35 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) ->
     met = entries.where("node != hub").groupBy("node").agg(F.min("hub").alias("b")).select(F.col("node").alias("a"), "b")
     met = _compared(bags, met).checkpoint()
     near = F.col("similarity") >= threshold
+    links = links.union(met.where(near).select("a.doc_id", "b.doc_id"))
     # Each text's hub, its similarity to it, and its class so far. A hub is its own.
     known = met.select(F.col("a").alias("node"), F.col("b").alias("ref"), "similarity", F.when(near, F.col("b")).otherwise(F.col("a")).alias("class"))
-    entries = entries.drop("hub").join(known, "node", "left").select(
-        "key", "n", "node", "size", F.coalesce("ref", "node").alias("ref"), F.coalesce("similarity", F.lit(1.0)).alias("s"), F.coalesce("class", "node").alias("class"))
-    outside, other = _sides(entries)
+    entries = entries.select("key", "node", "size").join(known, "node", "left").select(
+        "key", "node", "size", F.coalesce("ref", "node").alias("ref"), F.coalesce("similarity", F.lit(1.0)).alias("s"), F.coalesce("class", "node").alias("class"))
+    several = entries.groupBy("key").agg(F.min("class").alias("one"), F.max("class").alias("other")).where("one != other")
+    entries = entries.join(several.select("key"), "key").checkpoint()
+    texts = entries.groupBy("node", "size", "ref", "s", "class").agg(F.count("*").alias("buckets")).drop("buckets")
+    rare = _rare_shingles(bags.join(texts.select("node"), "node", "left_semi"), threshold).checkpoint()
+
+    # Most texts of a large group are near the one that has most in common with all others.
+    middles = entries.join(rare.select("node", "common"), "node").groupBy("key").agg(F.max(F.struct("common", "node", "class")).alias("middle"))
+    middles = entries.join(middles, "key").groupBy("node").agg(F.max("middle").alias("middle")).where("node != middle.node").checkpoint()
+    met = _compared(bags, middles.select(F.col("node").alias("a"), F.col("middle.node").alias("b"))).where(near).checkpoint()
+    links = links.union(met.select("a.doc_id", "b.doc_id"))
+    moved = middles.join(met.select(F.col("a").alias("node")), "node").select("node", F.col("middle.class").alias("now"))
+    texts = texts.join(moved, "node", "left").withColumn("class", F.coalesce("now", "class")).drop("now")
+
+    postings = texts.join(rare.select("node", F.posexplode("rare").alias("place", "key")), "node")
+    outside, other = _sides(postings)
     # One minus the similarity is a distance: two documents cannot be closer than their distances to one hub differ.
     apart = (F.col("ref") == F.col("other_ref")) & (F.abs(F.col("s") - F.col("other_s")) > 1 - threshold + 0.001)
-    near_size = F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")
+    # Texts that are near share so many shingles that one of them is among the rarest of both.
+    shared = F.ceil((F.col("size") + F.col("other_size")) * threshold / (1 + threshold) - 1e-6)
+    early = (F.col("place") <= F.col("size") - shared) & (F.col("other_place") <= F.col("other_size") - shared)
     once = F.col("other_inside") | (F.col("node") > F.col("other_node"))
-    open_ = (F.col("key") == F.col("other_key")) & (F.col("part") == F.col("other_part")) & once & (F.col("class") != F.col("other_class")) & near_size & ~apart
+    open_ = (F.col("key") == F.col("other_key")) & (F.col("part") == F.col("other_part")) & once & (F.col("class") != F.col("other_class")) & early & ~apart
     pairs = outside.join(other, open_).select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct()
-    links = links.union(met.union(_compared(bags, pairs)).where(near).select("a.doc_id", "b.doc_id"))
+    links = links.union(_compared(bags, pairs).where(near).select("a.doc_id", "b.doc_id"))
     named = _merged(docs.select("doc_id", F.col("doc_id").alias("class")).distinct(), components(links))
     return named.select("doc_id", F.col("class").alias("class_id"))
 

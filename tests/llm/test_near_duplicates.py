@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from dockwatch.llm import near_duplicates as near_duplicates_module
 from dockwatch.llm.components import components
 from dockwatch.llm.near_duplicates import PART, _counted, _sides, bag_signatures, near_duplicates
 
@@ -103,3 +104,32 @@ def test_components_of_a_path_a_star_and_a_loop(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_a_large_group_of_edited_copies_needs_few_comparisons(spark, monkeypatch):
+    rng = random.Random(5)
+    words = [f"w{k}" for k in range(150)]
+    rows = list(enumerate(" ".join(changed(rng, words, rng.randint(0, 8))) for _ in range(1200)))
+    compared = []
+
+    def counted(bags, pairs):
+        compared.append(pairs.count())
+        return compare(bags, pairs)
+
+    compare = near_duplicates_module._compared
+    monkeypatch.setattr(near_duplicates_module, "_compared", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    assert sum(compared) < 5 * len(rows)
+    # All pairs at once: no shingle occurs twice in a text, so a product of 0/1 rows counts what two texts share.
+    shingles = [set(bag(text)) for _, text in rows]
+    column = {x: n for n, x in enumerate(set().union(*shingles))}
+    held = np.zeros((len(rows), len(column)), np.float32)
+    for i, x in enumerate(shingles):
+        held[i, [column[y] for y in x]] = 1
+    both, size = held @ held.T, held.sum(1)
+    links = np.argwhere(both >= 0.8 * (size[:, None] + size - both) - 1e-3)
+    classes = np.arange(len(rows))
+    while (classes[links[:, 0]] != classes[links[:, 1]]).any():
+        np.minimum.at(classes, links[:, 0], classes[links[:, 1]])
+    assert found == dict(enumerate(classes.tolist()))
