@@ -18,6 +18,7 @@ from dockwatch.plans import reports as R
 from dockwatch.plans import service as V
 from dockwatch.plans import snapshots as S
 from dockwatch.plans import stations as ST
+from dockwatch.plans.episode_table import store_episodes, stored_episodes
 from dockwatch.functions.time import epoch_seconds as epoch_seconds_col
 from dockwatch.plans.observations import OBSERVATION_COLUMNS
 from dockwatch.plans.observations import station_series as _station_series
@@ -46,21 +47,28 @@ def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
                                 table(spark, data_dir, "elevated_stations"))
 
 
-def _station_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Episodes of open stations, registry or not, with first-row time and capacity."""
-    return E.episodes_with_start(_polls(spark, data_dir))
+def _station_episodes(spark: SparkSession, data_dir: str, episodes: str | None = None) -> DataFrame:
+    """Episodes of open stations, registry or not, from the table at ``episodes`` or from a new one."""
+    use_utc(spark)
+    if episodes is None:
+        episodes = fresh_dir(spark, "episodes")
+        store_episodes(_polls(spark, data_dir), episodes)
+    return stored_episodes(spark, episodes)
 
 
-def _episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outage episodes at known stations; runs are detected once and kept in the checkpoint folder."""
-    return E.outage_episodes_from(materialize(_station_episodes(spark, data_dir)), _dimension(spark, data_dir))
+def _episodes(spark: SparkSession, data_dir: str, episodes: str | None = None) -> DataFrame:
+    """Outage episodes at known stations, from the table at ``episodes`` or from a new one."""
+    return E.outage_episodes_from(_station_episodes(spark, data_dir, episodes), _dimension(spark, data_dir))
 
 
-# Outage episodes and their reports.
+# Outage episodes and their reports. Reports that take ``episodes``, the path of a table
+# that ``outage_episodes`` has written, read it instead of detecting runs again.
 
-def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outage episodes at known stations, stored for the distribution reports."""
-    return _episodes(spark, data_dir)
+def outage_episodes(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Outage episodes at known stations, stored at ``table_path`` (or in a new table) for the reports."""
+    table_path = table_path or fresh_dir(spark, "episodes")
+    store_episodes(_polls(spark, data_dir), table_path)
+    return _episodes(spark, data_dir, table_path)
 
 
 def _observation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +81,9 @@ def observation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _observation_runs(spark, data_dir)
 
 
-def episode_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def episode_minutes(spark: SparkSession, data_dir: str, episodes: str | None = None) -> DataFrame:
     """Minutes of every outage episode at open stations, registry or not."""
-    return E.minutes_of(_station_episodes(spark, data_dir))
+    return E.minutes_of(_station_episodes(spark, data_dir, episodes))
 
 
 def full_station_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +101,14 @@ def station_episode_hours(spark: SparkSession, data_dir: str, station: int = 101
     return E.station_episode_hours(_polls(spark, data_dir), station)
 
 
-def station_outage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_outage_totals(spark: SparkSession, data_dir: str, episodes: str | None = None) -> DataFrame:
     """Per station: open and empty rows, episodes, minutes, longest and share."""
-    return E.station_outage_totals(_polls(spark, data_dir), episodes=_station_episodes(spark, data_dir))
+    return E.station_outage_totals(_polls(spark, data_dir), episodes=_station_episodes(spark, data_dir, episodes))
 
 
-def longest_outages(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+def longest_outages(spark: SparkSession, data_dir: str, k: int = 50, episodes: str | None = None) -> DataFrame:
     """The k longest outage episodes of the network."""
-    return E.top_episodes(_station_episodes(spark, data_dir), k)
+    return E.top_episodes(_station_episodes(spark, data_dir, episodes), k)
 
 
 def top_outage_stations(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -108,14 +116,14 @@ def top_outage_stations(spark: SparkSession, data_dir: str, k: int = 20) -> Data
     return E.top_outage_stations(_polls(spark, data_dir), table(spark, data_dir, "station_registry"), k)
 
 
-def monthly_outage_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_outage_by_postcode(spark: SparkSession, data_dir: str, episodes: str | None = None) -> DataFrame:
     """Outage episodes and minutes per month and postal code."""
-    return R.monthly_outage_by_postcode(_episodes(spark, data_dir))
+    return R.monthly_outage_by_postcode(_episodes(spark, data_dir, episodes))
 
 
-def outage_by_station_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_by_station_type(spark: SparkSession, data_dir: str, episodes: str | None = None) -> DataFrame:
     """Outage episodes of elevated stations against the others."""
-    return R.outage_by_station_type(_episodes(spark, data_dir))
+    return R.outage_by_station_type(_episodes(spark, data_dir, episodes))
 
 
 # Distributions.
@@ -130,9 +138,9 @@ def approx_capacity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.approx_capacity_quartiles(_polls(spark, data_dir))
 
 
-def approx_episode_minutes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_episode_minutes_quantiles(spark: SparkSession, data_dir: str, episodes: str | None = None) -> DataFrame:
     """Approximate deciles of outage minutes."""
-    q = D.approx_quantiles(_station_episodes(spark, data_dir), "duration_minutes")
+    q = D.approx_quantiles(_station_episodes(spark, data_dir, episodes), "duration_minutes")
     return q.selectExpr("p", "CAST(value AS BIGINT) AS minutes", "n AS episodes")
 
 
@@ -143,17 +151,17 @@ def approx_distinct_stations_by_day(spark: SparkSession, data_dir: str) -> DataF
 
 def hist_station_hours(spark: SparkSession, data_dir: str, station: int = 1013) -> DataFrame:
     """Histogram of one station's episode hours."""
-    return D.histogram(materialize(E.station_episode_hours(_polls(spark, data_dir), station), "station_hours"))
+    return D.histogram(materialize(E.station_episode_hours(_polls(spark, data_dir), station)), "hours")
 
 
-def hist_episode_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def hist_episode_minutes(spark: SparkSession, data_dir: str, episodes: str | None = None) -> DataFrame:
     """Histogram of outage minutes over the network."""
-    return D.histogram(_station_episodes(spark, data_dir), "duration_minutes")
+    return D.histogram(_station_episodes(spark, data_dir, episodes), "duration_minutes")
 
 
-def hist_episode_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+def hist_episode_capacity(spark: SparkSession, data_dir: str, episodes: str | None = None) -> DataFrame:
     """Histogram of capacity at the start of outages at known stations."""
-    return D.histogram(_episodes(spark, data_dir), "bike_stands")
+    return D.histogram(_episodes(spark, data_dir, episodes), "bike_stands")
 
 
 def hist_mean_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,34 +169,34 @@ def hist_mean_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.histogram(S.capacity_series(_polls(spark, data_dir)), "mean_capacity")
 
 
-def density_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+def density_by_postcode(spark: SparkSession, data_dir: str, episodes: str | None = None) -> DataFrame:
     """Capacity-weighted density of outage minutes per postal code."""
-    return D.weighted_hour_density(_episodes(spark, data_dir), ["postal_code"])
+    return D.weighted_hour_density(_episodes(spark, data_dir, episodes), ["postal_code"])
 
 
-def density_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def density_by_weekday(spark: SparkSession, data_dir: str, episodes: str | None = None) -> DataFrame:
     """Capacity-weighted density of outage minutes per starting weekday."""
-    return D.weighted_hour_density(_episodes(spark, data_dir), ["weekday_index", "weekday_name"])
+    return D.weighted_hour_density(_episodes(spark, data_dir, episodes), ["weekday_index", "weekday_name"])
 
 
-def density_by_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
+def density_by_weekend(spark: SparkSession, data_dir: str, episodes: str | None = None) -> DataFrame:
     """Capacity-weighted density of outage minutes, weekday against weekend."""
-    return D.weighted_hour_density(_episodes(spark, data_dir), ["is_weekend"])
+    return D.weighted_hour_density(_episodes(spark, data_dir, episodes), ["is_weekend"])
 
 
-def facets_by_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
+def facets_by_weekend(spark: SparkSession, data_dir: str, episodes: str | None = None) -> DataFrame:
     """Unweighted two-minute density of outage minutes by weekend flag."""
-    return D.two_minute_density(_episodes(spark, data_dir), ["is_weekend"])
+    return D.two_minute_density(_episodes(spark, data_dir, episodes), ["is_weekend"])
 
 
-def facets_by_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
+def facets_by_quartile(spark: SparkSession, data_dir: str, episodes: str | None = None) -> DataFrame:
     """Unweighted two-minute density of outage minutes by capacity quartile."""
-    return D.two_minute_density(_episodes(spark, data_dir), ["capacity_quartile"])
+    return D.two_minute_density(_episodes(spark, data_dir, episodes), ["capacity_quartile"])
 
 
-def facets_by_weekend_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
+def facets_by_weekend_quartile(spark: SparkSession, data_dir: str, episodes: str | None = None) -> DataFrame:
     """Unweighted two-minute density by weekend flag and capacity quartile."""
-    return D.two_minute_density(_episodes(spark, data_dir), ["is_weekend", "capacity_quartile"])
+    return D.two_minute_density(_episodes(spark, data_dir, episodes), ["is_weekend", "capacity_quartile"])
 
 
 # Snapshots.
@@ -550,23 +558,23 @@ def empty_with_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episodes_with_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episode first rows joined to the station dimension."""
-    return ST.with_station(E.episodes_with_start(_polls(spark, data_dir)), _dimension(spark, data_dir))
+    return ST.with_station(_station_episodes(spark, data_dir), _dimension(spark, data_dir))
 
 
 def episode_first_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station, poll time and capacity of each episode's first row."""
-    return E.episodes_with_start(_polls(spark, data_dir)).select(
+    return _station_episodes(spark, data_dir).select(
         "number", "episode_seq", "download_date", "bike_stands")
 
 
-def episodes_with_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+def episodes_with_duration(spark: SparkSession, data_dir: str, episodes: str | None = None) -> DataFrame:
     """Each episode's first row with its duration, matched on the episode id.
 
     The first row and the duration come out of one aggregation per episode,
     so the match on the id needs no join.
     """
     from dockwatch.plans.observations import episode_id
-    return _station_episodes(spark, data_dir).select(
+    return _station_episodes(spark, data_dir, episodes).select(
         episode_id().alias("episode_id"), "number", "episode_seq",
         epoch_seconds_col("download_date").alias("download_ts"), "bike_stands", "duration_minutes")
 
@@ -596,9 +604,9 @@ def episode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled(spark, data_dir, "episode_id")
 
 
-def capacity_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_quartile(spark: SparkSession, data_dir: str, episodes: str | None = None) -> DataFrame:
     """Outage episodes at known stations with their capacity quartile (equal-count groups)."""
-    return _episodes(spark, data_dir).select("episode_id", "bike_stands", "capacity_quartile")
+    return _episodes(spark, data_dir, episodes).select("episode_id", "bike_stands", "capacity_quartile")
 
 
 def poll_times(spark: SparkSession, data_dir: str) -> DataFrame:

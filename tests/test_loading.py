@@ -5,6 +5,8 @@ import os
 import tempfile
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from dockwatch.sources import archive_lines as AL
@@ -12,7 +14,7 @@ from dockwatch.sources import delimited as DL
 from dockwatch.sources import incremental as INC
 from dockwatch.session import fresh_dir
 from dockwatch.sources import tables as T
-from dockwatch.sources.archive_files import ingest_files, load_archive_folder
+from dockwatch.sources.archive_files import document_objects, file_lines, ingest_files, load_archive_folder, text_chunks
 from dockwatch.streaming import reports as SR
 from dockwatch.streaming.state import parquet_stream
 
@@ -56,12 +58,13 @@ def test_folder_of_archives_loads_into_a_named_table(spark, tmp_path):
     packed = gzip.compress("\n".join(lines).encode())
     files = {"large.gz": packed, "plain.gz": (lines[1] + "\r\n").encode(), "cut.gz": packed[:-30], "twice.gz": gzip.compress(packed), "none.gz": b"",
              "parts.gz": gzip.compress(lines[2].encode() + b"\n") + gzip.compress(lines[3].encode()), "latin.gz": "é".encode("latin-1"),
+             "two arrays.json": b"[\n" + lines[4][1:-1].encode() + b"\n]\n[]", "_hidden.gz": packed,
              "document.json": b"[\n" + lines[4][1:-1].encode() + b"\n]\n"}
     for name, content in files.items():
         (folder / name).write_bytes(content)
     status = {os.path.basename(r.path): (r.status, r.rows) for r in load_archive_folder(spark, str(folder), table).collect()}
     assert status == {"large.gz": ("lines", 12_000), "plain.gz": ("lines", 1), "parts.gz": ("lines", 2), "document.json": ("document", 1),
-                      **{name: ("failed", 0) for name in ("cut.gz", "twice.gz", "latin.gz")}}
+                      **{name: ("failed", 0) for name in ("cut.gz", "twice.gz", "latin.gz", "none.gz", "two arrays.json")}}
     assert spark.read.parquet(table).count() == 12_004
     load_archive_folder(spark, str(folder), table)
     assert spark.read.parquet(table).count() == 2 * 12_004
@@ -123,3 +126,27 @@ def test_json_document_reader(spark):
         fh.write('[\n {"number": 1, "available_bikes": 2},\n {"number": 2, "status": "OPEN"}\n]\n')
     rows = AL.json_document_read(spark, os.path.join(folder, "doc.json")).orderBy("number").collect()
     assert [(r.number, r.available_bikes, r.status) for r in rows] == [(1, 2, None), (2, None, "OPEN")]
+
+
+def test_decoding_does_not_depend_on_block_sizes():
+    text = "\n".join([_line(n, 100 + n) for n in range(50)] + ["", "é 中"]).encode()
+    packed = gzip.compress(text[:700]) + b"\0" * 5 + gzip.compress(text[700:]) + b"\0\0\0"
+    for data in (text, packed):
+        for size in (1, 2, 3, 7, 64, 10_000):
+            blocks = [data[i:i + size] for i in range(0, len(data), size)]
+            assert b"".join(text_chunks(blocks)) == text
+            assert list(file_lines(blocks)) == text.decode().split("\n")
+    for damaged in (b"", packed[:-20], gzip.compress(packed), packed[:40] + b"xx" + packed[42:]):
+        for size in (1, 5, 10_000):
+            with pytest.raises(ValueError):
+                list(text_chunks([damaged[i:i + size] for i in range(0, len(damaged), size)]))
+
+
+def test_a_document_is_one_array_of_objects():
+    objects = ['{"a": "]}, {é"}', "{}", '{"b": [1, {"c": null}]}', '{"long": "' + "x" * 300 + '"}']
+    text = ("[ " + " ,\n".join(objects) + "]\n").encode()
+    for size in (1, 3, 50, 10_000):
+        assert list(document_objects([text[i:i + size] for i in range(0, len(text), size)])) == objects
+    for bad in ("[]", "[{}", "[{}]]", "[{},]", "[{} {}]", "{}", "[1]", '[{"a": NaN}]', "[{'a': 1}]", "[{}] x", '["{}"]', '[{"a": }]', " "):
+        with pytest.raises(ValueError):
+            list(document_objects([bad.encode()]))

@@ -20,6 +20,7 @@ CASES = {
     "monthly_outage_by_postcode": (jobs.monthly_outage_by_postcode, reports.MONTHLY_OUTAGE_BY_POSTCODE_SQL),
     "outage_by_station_type": (jobs.outage_by_station_type, reports.OUTAGE_BY_STATION_TYPE_SQL),
     "capacity_summary": (jobs.capacity_summary, distributions.CAPACITY_SUMMARY_SQL),
+    "hist_station_hours": (jobs.hist_station_hours, distributions.HIST_STATION_HOURS_SQL),
     "hist_episode_minutes": (jobs.hist_episode_minutes, distributions.HIST_EPISODE_MINUTES_SQL),
     "hist_episode_capacity": (jobs.hist_episode_capacity, distributions.HIST_EPISODE_CAPACITY_SQL),
     "hist_mean_capacity": (jobs.hist_mean_capacity, distributions.HIST_MEAN_CAPACITY_SQL),
