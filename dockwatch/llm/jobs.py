@@ -83,7 +83,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
                        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), F.col("chars").alias("formatted_chars"))
 
 
-def documents_without_private_data(spark: SparkSession, data_dir: str, key: str = "set a secret of your own") -> DataFrame:
+def documents_without_private_data(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Every document with surrogates for personal data and secrets, and how many were put in."""
     return replace_private_data(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
 

@@ -10,6 +10,8 @@ stay digits, letters stay letters, and separators stay where they are.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +21,19 @@ from dockwatch.session import checkpoint_root
 TITLES = {"f": "Mrs|Ms|Miss|Mme|Mlle|Frau|Sra|Srta|Señora|Doña|Signora|г-жа|госпожа|κα|κυρία",
           "m": "Mr|Monsieur|Herr|Sr|Señor|Don|Signor|г-н|господин|κος|κύριος", "": "Dr|Prof|Professor"}
 _TITLE = "|".join(TITLES.values())
+_NAME = r"\p{Lu}[\p{L}'-]{1,64}+(?![\p{L}'-])"
 
-#: Patterns by kind, in the order in which they are tried.
+#: Patterns by kind, in the order in which they are tried. Every repetition has an end, as
+#: host names, keys and family names have, so that no text can exhaust the stack of the pattern matcher.
 KINDS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}",
-    "secret": r"\b(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{30,}|sk-[A-Za-z0-9_-]{20,}|xox[abpr]-[A-Za-z0-9-]{10,}|[0-9a-f]{32,}|[0-9A-F]{32,})\b",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,126}\p{L}{2,63}+",
+    "secret": r"\b(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{30,1024}|sk-[A-Za-z0-9_-]{20,1024}|xox[abpr]-[A-Za-z0-9-]{10,1024}|[0-9a-f]{32,1024}|[0-9A-F]{32,1024})\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
     "number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?<!\d)\(\d{2,4}\) ?\d{3,4}[ .-]?\d{3,4}|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
-    "name": rf"(?<!\p{{L}})(?:{_TITLE})\.? (?:\p{{Lu}}[\p{{L}}'-]+)(?: \p{{Lu}}[\p{{L}}'-]+){{0,2}}",
+    "name": rf"(?<!\p{{L}})(?:{_TITLE})\.? {_NAME}(?: {_NAME}){{0,2}}",
 }
 ANY = "|".join(KINDS.values())
 
@@ -56,7 +60,8 @@ def _kind(mention: Column) -> Column:
 
 def _identity(kind: Column, value: Column) -> Column:
     """What mentions of one entity have in common."""
-    return F.when(kind.isin(*BY_DIGITS), F.regexp_replace(value, r"\D", "")).when(kind.isin("email", "name"), F.lower(value)).otherwise(value)
+    # Upper case first: Strauß and STRAUSS are one name. Spark would leave it out if nothing stood between the two.
+    return F.when(kind.isin(*BY_DIGITS), F.regexp_replace(value, r"\D", "")).when(kind.isin("email", "name"), F.lower(F.concat(F.upper(value), F.lit("")))).otherwise(value)
 
 
 def _names(mention: Column) -> Column:
@@ -133,15 +138,17 @@ def _rendered(mention: Column, kind: Column, surrogate: Column) -> Column:
     return F.when(kind.isin(*BY_DIGITS), spaced).when(kind == "name", cased).otherwise(surrogate)
 
 
-def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
+def replace_private_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     """``docs`` with surrogates in ``text`` and their number in ``n_replaced``; all other columns and rows stay.
 
     Finds e-mail and IP addresses, keys and tokens, bank accounts, card, identity
     and phone numbers, and names after a title. Once a text names somebody
     with a title, the name's words are replaced wherever they stand in it. The
-    same ``key`` gives the same surrogates over the same corpus. A text without private
+    same ``key`` gives the same surrogates over the same corpus; whoever has it can find out who is meant, so
+    without one a new secret is drawn that nobody keeps. A text without private
     data comes back unchanged, a null text as null. A column ``n_replaced`` is replaced.
     """
+    key = key or token_hex(32)
     # What a text needs depends on the text alone, so copies share one entry.
     marks = [F.xxhash64("text").alias("_h1"), F.xxhash64("text", F.lit(1)).alias("_h2")]
     found = docs.select(*marks, F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), 0)).alias("mentions")).where(F.size("mentions") > 0).distinct()
@@ -165,10 +172,10 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
         kind = _kind(mention)
         look_up = lambda kind, value: _rendered(value, kind, F.try_element_at("_map", F.concat_ws(":", kind, _identity(kind, value))))
         title = F.regexp_extract(mention, rf"^(?:{_TITLE})\.? ", 0)
-        name = F.concat(title, F.array_join(F.transform(_names(mention), lambda word: look_up(F.lit("name"), word)), " "))
+        name = F.concat(title, F.array_join(F.transform(_names(mention), lambda word: F.coalesce(look_up(F.lit("name"), word), word)), " "))
         return F.when(kind == "name", name).otherwise(look_up(kind, mention))
 
-    mentions = F.transform(F.regexp_extract_all("text", pattern, 0), replaced)
+    mentions = F.transform(F.regexp_extract_all("text", pattern, 0), lambda mention: F.coalesce(replaced(mention), mention))
     between = F.split("text", pattern, -1)
     text = F.array_join(F.zip_with(between, mentions, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     has = F.col("_map").isNotNull()
