@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockwatch.llm.tokens import encoded
+from dockwatch.llm.tokens import encoded, word_tokenizer
 from dockwatch.session import checkpoint_root
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -27,12 +27,14 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 WEIGHTS = (1.0, 1e-4, 1e-4)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 4096, end_id: int = 1) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 4096, end_id: int = 1, release: bool = False) -> DataFrame:
     """Token ids of every whole document with ``end_id`` after them, cut every ``max_tokens`` ids.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document
     before the piece), ``length`` and ``ids`` (little-endian 32-bit numbers).
-    A null or empty text gives one piece that holds only ``end_id``.
+    A null or empty text gives one piece that holds only ``end_id``. With
+    ``release``, workers forget the words they know after each part: slower,
+    but other steps of the same session then have that memory.
     """
     end, step = end_id.to_bytes(4, "little"), 4 * max_tokens
 
@@ -47,6 +49,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 4096, end_id
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part["doc_id"].take(pa.array(np.repeat(np.arange(len(ids)), counts))), "piece": pa.array(number, pa.int32()),
                     "start": number * max_tokens, "length": np.array([len(x) // 4 for x in pieces], np.int64), "ids": pa.array(pieces, pa.binary())})
+        if release:
+            word_tokenizer.cache_clear()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, PIECES)
 
@@ -145,11 +149,11 @@ def pack(pieces: DataFrame, max_tokens: int = 4096, max_documents: int | None =
     return ranked.mapInArrow(place, schema).select(*[c for c in pieces.columns if c != "block"], "sequence_id", "offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, max_documents: int | None = None, max_attention: int | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, max_documents: int | None = None, max_attention: int | None = None, release: bool = False) -> DataFrame:
     """Places of whole documents in sequences of at most 4096 tokens, with a checksum of each piece's ids instead of the ids.
 
-    The other limits are those of ``pack``. Pieces are cut short enough for ``max_attention``.
+    The other limits are those of ``pack``, and ``release`` is that of ``token_pieces``. Pieces are cut short enough for ``max_attention``.
     """
-    pieces = token_pieces(docs, tokenizer, min(4096, math.isqrt(max_attention or 4096 ** 2)))
+    pieces = token_pieces(docs, tokenizer, min(4096, math.isqrt(max_attention or 4096 ** 2)), release=release)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(pieces, max_documents=max_documents, max_attention=max_attention)
