@@ -47,8 +47,8 @@ def bike_turnover(polls: DataFrame) -> DataFrame:
 
 def poll_states(polls: DataFrame) -> DataFrame:
     """(number, download_date, empty, stock) where open rows tell: 0 if the station has a bike, 1 if it has none."""
-    state = open_only(polls).groupBy("number", "download_date").agg(F.max("available_bikes").alias("most"), F.min("available_bikes").alias("least"))
-    return state.where("most > 0 or least = 0").select("number", "download_date", (F.col("most") <= 0).cast("int").alias("empty"), F.col("most").alias("stock"))
+    state = open_only(polls).groupBy("number", "download_date").agg(F.max("available_bikes").alias("most"))
+    return state.where("most >= 0").select("number", "download_date", (F.col("most") <= 0).cast("int").alias("empty"), F.col("most").alias("stock"))
 
 
 def nearest_stations(positions: DataFrame, m: int = 3) -> DataFrame:

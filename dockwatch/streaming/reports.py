@@ -30,7 +30,7 @@ from dockwatch.plans.reports import network_availability_timeline
 from dockwatch.plans.stations import with_station
 from dockwatch.operators.ntile import ntile
 from dockwatch.functions.time import epoch_seconds
-from dockwatch.session import sized_broadcast
+from dockwatch.session import read_if_present, sized_broadcast
 from dockwatch.streaming.state import EpochStore, PartitionedResult, VersionedTable, remove_own_folder, run_to_end
 
 # Columns that run detection needs, and the first-row columns an episode reports.
@@ -117,11 +117,11 @@ def _fixed_buckets(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame
     Pieces stored by earlier batches must line up with the buckets of later
     ones, so the table never changes once written.
     """
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # first batch (or its replay): fix the buckets now
-        crowded_days(rows, STATION_REPORT_ORDER).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+    fixed = read_if_present(spark, path, None)
+    if fixed is None:  # first batch (or its replay): fix the buckets now
+        crowded_days(rows, STATION_REPORT_ORDER).write.parquet(path)
+        fixed = spark.read.parquet(path)
+    return fixed
 
 
 class IncrementalEpisodes:

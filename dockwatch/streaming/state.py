@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from dockwatch.session import read_if_present
+
 POLL_SCHEMA = T.StructType([
     T.StructField("number", T.LongType()), T.StructField("status", T.StringType()),
     T.StructField("bike_stands", T.IntegerType()), T.StructField("available_bikes", T.IntegerType()),
@@ -53,9 +55,8 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(f"{self.path}/version={version}")
 
     def latest(self) -> DataFrame | None:
-        try:
-            t = self.spark.read.parquet(self.path)
-        except Exception:  # nothing written yet
+        t = read_if_present(self.spark, self.path, None)
+        if t is None:
             return None
         top = t.agg(F.max("version")).scalar()
         return t.where(F.col("version") == top).drop("version")
@@ -75,10 +76,7 @@ class PartitionedResult:
 
     def table(self) -> DataFrame | None:
         """The whole table with its ``_part`` column, or None before the first write."""
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:  # nothing written yet
-            return None
+        return read_if_present(self.spark, self.path, None)
 
     def latest(self) -> DataFrame | None:
         t = self.table()
