@@ -29,6 +29,9 @@ NODE = "struct<doc_id: long, d1: long>"
 #: 24 bands of 5 slots miss one pair in 14,000 at a similarity of 0.8.
 BANDS, ROWS = 24, 5
 
+#: Bytes of text whose shingles are worked out at once.
+CHUNK = 1 << 20
+
 #: Texts with one rare shingle that are compared in one task; more are dealt out.
 PART = 2000
 
@@ -82,7 +85,7 @@ def bag_signatures(hashes: np.ndarray, row: np.ndarray, count: np.ndarray, rows:
 def signatures(docs: DataFrame, words: int = 5, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(doc_id, d1, d2, size, bands): digests of the word sequence, number of shingles and a key for each band. Texts without words are left out."""
     def sign(batches):
-        for table in text_chunks(batches):
+        for table in text_chunks(batches, CHUNK):
             hashes, row, digests = _shingles(table, words)
             size = np.bincount(row, minlength=table.num_rows)
             drawn = bag_signatures(*_counted(hashes, row), table.num_rows, bands * rows)[size > 0]
@@ -99,7 +102,7 @@ def signatures(docs: DataFrame, words: int = 5, bands: int = BANDS, rows: int =
 def _bags(docs: DataFrame, words: int) -> DataFrame:
     """(node, bag): each text's shingles as sorted 32-bit hashes; the n-th copy of a shingle is an entry of its own."""
     def bag(batches):
-        for table in text_chunks(batches):
+        for table in text_chunks(batches, CHUNK):
             hashes, row, digests = _shingles(table, words)
             hashes, row, count = _counted(hashes, row)
             copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
