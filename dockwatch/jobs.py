@@ -22,6 +22,7 @@ from dockwatch.plans.episode_table import store_episodes, stored_episodes
 from dockwatch.functions.time import epoch_seconds as epoch_seconds_col
 from dockwatch.plans.observations import OBSERVATION_COLUMNS
 from dockwatch.plans.observations import station_series as _station_series
+from dockwatch.plans.station_tables import update_capacity_history, update_latest_state
 from dockwatch.session import fresh_dir, materialize, use_utc
 from dockwatch.sources import archive_files as AF
 from dockwatch.sources import archive_lines as AL
@@ -290,14 +291,14 @@ def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.poll_coverage(_polls(spark, data_dir))
 
 
-def capacity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Capacity history per station as intervals of constant value."""
-    return materialize(R.capacity_changes(_polls(spark, data_dir)))
+def capacity_changes(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Capacity history per station as intervals of constant value, continued at ``table_path`` or in a new table."""
+    return update_capacity_history(_polls(spark, data_dir), table_path or fresh_dir(spark, "capacity_history"))
 
 
-def station_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest observed state of every station, kept as a current-state table."""
-    return materialize(R.station_latest_state(_polls(spark, data_dir)))
+def station_latest_state(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """The latest observed state of every station, merged into the table at ``table_path`` or into a new one."""
+    return update_latest_state(_polls(spark, data_dir), table_path or fresh_dir(spark, "latest_state"))
 
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,9 +364,9 @@ def archive_lines_strict_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(AL.strict_read(_lines(spark, data_dir)))
 
 
-def archive_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected archive lines with their reason, written to a quarantine table."""
-    return materialize(AL.line_rejects(_lines(spark, data_dir)))
+def archive_line_rejects(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Rejected archive lines with their reason, as the quarantine table at ``table_path`` (or a new one) then holds them."""
+    return T.append_new(AL.line_rejects(_lines(spark, data_dir)), table_path or fresh_dir(spark, "quarantine"))
 
 
 def archive_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.functions.time import epoch_seconds, month_start, utc_day, utc_hour, weekday_index, weekday_name
@@ -223,15 +223,23 @@ def stale_report_runs(polls: DataFrame, m: int = 3, split_hot: bool = True) -> D
                       F.col("rows").alias("polls"), F.col("value").alias("last_update"))
 
 
-def capacity_changes(polls: DataFrame, split_hot: bool = True) -> DataFrame:
-    """Each station's capacity as intervals of constant value, valid until the next."""
+def capacity_spells(polls: DataFrame, split_hot: bool = True) -> DataFrame:
+    """Each station's stretches of constant capacity, numbered, with their first and last poll."""
     rows = polls.where(F.col("bike_stands").isNotNull()).select(*OBSERVATION_COLUMNS)
     spells = constant_spells(rows, STATION_POLL_ORDER, "bike_stands", "download_date", split_hot)
-    from pyspark.sql import Window
-    w = Window.partitionBy("number").orderBy("spell_seq")
     return spells.select(
-        "number", F.col("value").cast("int").alias("bike_stands"), F.col("first_time").alias("valid_from"),
-        F.lead("first_time", 1).over(w).alias("valid_to"), F.col("times").alias("polls"))
+        "number", F.col("spell_seq").alias("spell"), F.col("value").cast("int").alias("bike_stands"),
+        F.col("first_time").alias("valid_from"), F.col("last_time").alias("last_poll"), F.col("times").alias("polls"))
+
+
+def with_valid_to(spells: DataFrame) -> DataFrame:
+    """Add the first poll of the station's next spell, null for its last."""
+    return spells.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("number").orderBy("spell")))
+
+
+def capacity_changes(polls: DataFrame, split_hot: bool = True) -> DataFrame:
+    """Each station's capacity as intervals of constant value, valid until the next."""
+    return with_valid_to(capacity_spells(polls, split_hot)).select("number", "bike_stands", "valid_from", "valid_to", "polls")
 
 
 EMPTY_BY_WEEKDAY_STATION_SQL = """

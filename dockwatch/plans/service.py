@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.functions.time import epoch_seconds, utc_day, utc_hour
+from dockwatch.operators.nearest import nearest_neighbours
 from dockwatch.plans.episodes import observation_runs
 from dockwatch.plans.observations import POLL_MINUTES, open_only
 from dockwatch.session import materialize, sized_broadcast
@@ -51,31 +48,9 @@ def poll_states(polls: DataFrame) -> DataFrame:
     return state.where("most >= 0").select("number", "download_date", (F.col("most") <= 0).cast("int").alias("empty"), F.col("most").alias("stock"))
 
 
-def nearest_stations(positions: DataFrame, m: int = 3) -> DataFrame:
-    """(number, neighbour): the ``m`` other stations nearest by great-circle distance, ties by lower number.
-
-    The list of stations is small, 24 bytes each, and goes to every task; each task compares its own stations with it.
-    """
-    all_ = positions.select("number", "lat", "lng").dropna().dropDuplicates(["number"])
-    known = all_.orderBy("number").toPandas()
-    shared = positions.sparkSession.sparkContext.broadcast((known["number"].to_numpy(), np.radians(known[["lat", "lng"]].to_numpy(float))))
-
-    def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers, there = shared.value
-        for part in parts:
-            for number, *place in part[["number", "lat", "lng"]].itertuples(index=False):
-                lat, lng = np.radians(place)
-                arc = np.sin((there[:, 0] - lat) / 2) ** 2 + np.cos(lat) * np.cos(there[:, 0]) * np.sin((there[:, 1] - lng) / 2) ** 2
-                near = numbers[np.argsort(arc, kind="stable")]
-                near = near[near != number][:m]
-                yield pd.DataFrame({"number": number, "neighbour": near})
-
-    return all_.mapInPandas(compare, "number long, neighbour long")
-
-
 def outages_without_alternative(polls: DataFrame, positions: DataFrame, m: int = 3) -> DataFrame:
     """Per station, the polls at which it was empty, and those at which none of its ``m`` neighbours had a bike."""
-    near = materialize(nearest_stations(positions, m))
+    near = materialize(nearest_neighbours(positions, m))
     placed = positions.select("number", "lat", "lng").dropna().select("number").distinct()
     states = materialize(poll_states(polls).join(sized_broadcast(placed), "number", "left_semi").select("number", "download_date", "empty"))
     empty = states.where("empty = 1").select("number", "download_date")

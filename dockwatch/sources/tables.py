@@ -3,10 +3,17 @@
 Tables are Parquet folders.  Observations are partitioned by the UTC month
 of their poll, so a merge rewrites only the months its batch touches, and a
 report over a period prunes the others.
+
+Months are replaced in place. Their new content is complete in a folder of its own
+first, and a note names that folder until the table holds it. If a run is
+stopped in between, months can be missing until the next append, merge or
+cleaning, which finishes the replacement before anything else, as
+``finish_replacement`` does on its own. One writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -14,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.plans.observations import OBSERVATION_COLUMNS
-from dockwatch.session import fresh_dir, read_if_present, sized_broadcast
+from dockwatch.session import materialize, read_if_present, remove_own_folder
 
 # Text stays as it is: no trimming, and quotes inside quotes are doubled.
 CSV_AS_IS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -33,12 +40,23 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("month
     The first write fixes the columns and their types. Later batches are
     aligned by name, and a column that a batch lacks is null in its rows.
     """
+    finish_replacement(df.sparkSession, path)
     stored = read_if_present(df.sparkSession, path, None)
     if stored is not None:
         df = df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in stored.schema.fields])
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
+def append_new(df: DataFrame, path: str) -> DataFrame:
+    """Append the rows that the table at ``path`` does not hold yet, null equal to null; return the whole table."""
+    spark, rows = df.sparkSession, df
+    stored = read_if_present(spark, path, None)
+    if stored is not None:
+        rows = df.join(stored, reduce(lambda a, b: a & b, [df[c].eqNullSafe(stored[c]) for c in df.columns]), "left_anti")
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def create_table(df: DataFrame, path: str) -> None:
     """Store a new table; fails if one already exists at ``path``."""
     df.write.mode("errorifexists").parquet(path)
@@ -85,29 +103,53 @@ def merge_observations(stored: DataFrame, batch: DataFrame, keys: Sequence[str]
 def upsert_observations(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Merge ``batch`` into the month-partitioned table at ``path`` in place.
 
-    Only the months the batch touches are rewritten (dynamic partition
-    overwrite); every other month's files stay as they were.
+    Only the months the batch touches are read and rewritten; every other
+    month's files stay as they were.
     """
-    batch = with_month(batch.select(*OBSERVATION_COLUMNS))
-    stored = spark.read.parquet(path)
-    months = batch.select("month").distinct()
-    touched = stored.join(sized_broadcast(months), stored["month"].eqNullSafe(months["month"]), "left_semi")
-    merged = with_month(merge_observations(touched, batch))
-    staged = fresh_dir(spark, "merge_staging")
-    merged.write.mode("errorifexists").partitionBy("month").parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
+    finish_replacement(spark, path)
+    batch = materialize(with_month(batch.select(*OBSERVATION_COLUMNS)))
+    months = [row.month for row in batch.select("month").distinct().collect()]
+    touched = F.col("month").isin([m for m in months if m is not None])
+    if None in months:
+        touched = touched | F.col("month").isNull()
+    _replace_months(with_month(merge_observations(spark.read.parquet(path).where(touched), batch)), path)
 
 
 def keep_unique(spark: SparkSession, path: str) -> None:
-    """Replace the month-partitioned table at ``path`` by its distinct rows, null equal to null.
+    """Replace the month-partitioned table at ``path`` by its distinct rows, null equal to null."""
+    finish_replacement(spark, path)
+    _replace_months(spark.read.parquet(path).distinct(), path)
 
-    The clean rows are complete in a folder of their own before any month is replaced.
-    """
-    staged = fresh_dir(spark, "unique_staging")
-    spark.read.parquet(path).distinct().write.partitionBy("month").parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+def _aside(path: str, name: str) -> str:
+    """A folder inside the table at ``path`` that its readers pass over, as the name begins with an underscore."""
+    return f"{path.rstrip('/')}/_replacing/{name}"
+
+
+def _note(spark: SparkSession, path: str, staged: str | None) -> None:
+    """Write down the folder whose months are to replace those of the table at ``path``, or that there is none."""
+    spark.range(1).select(F.lit(staged).cast("string").alias("staged")).coalesce(1).write.mode("overwrite").parquet(_aside(path, "note"))
+
+
+def _replace_months(rows: DataFrame, path: str) -> None:
+    """Put ``rows``, the whole new content of some months, in place of what the table at ``path`` has there."""
+    spark, staged = rows.sparkSession, _aside(path, uuid.uuid4().hex)
+    rows.write.partitionBy("month").parquet(staged)
+    if read_if_present(spark, f"{staged}/month=*", None) is None:  # no rows, so no month to replace
+        return
+    _note(spark, path, staged)
+    finish_replacement(spark, path)
+    remove_own_folder(spark, staged)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Finish replacing months of the table at ``path`` if a run was stopped while doing so."""
+    note = read_if_present(spark, _aside(path, "note"), "staged STRING").first()
+    if note is None or note.staged is None:
+        return
+    (spark.read.parquet(note.staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
+    _note(spark, path, None)
 
 
 # DuckDB statement of a whole scan of the stored polls.

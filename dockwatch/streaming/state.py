@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from dockwatch.session import read_if_present
+from dockwatch.session import read_if_present, remove_own_folder
 
 POLL_SCHEMA = T.StructType([
     T.StructField("number", T.LongType()), T.StructField("status", T.StringType()),
@@ -105,12 +105,6 @@ class PartitionedResult:
         remove_own_folder(self.spark, staging)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder that the current batch wrote itself."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
 class EpochStore:
     """Raw rows of a stream, one folder per micro-batch (idempotent on replay).
 

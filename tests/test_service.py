@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from dockwatch import jobs
+from dockwatch.operators.nearest import nearest_neighbours
 from dockwatch.plans import service as V
 from tests.oracle import data_dir
 
@@ -32,7 +33,7 @@ def test_turnover_adds_up_to_the_change_in_stock(spark):
 
 def test_stranded_where_the_nearest_have_no_bike(spark):
     places = spark.createDataFrame([(1, 48.0, 2.0), (2, 48.001, 2.0), (3, 48.002, 2.0), (4, 49.0, 2.0), (5, None, 2.0)], "number LONG, lat DOUBLE, lng DOUBLE")
-    assert sorted(map(tuple, V.nearest_stations(places, 1).collect())) == [(1, 2), (2, 1), (3, 2), (4, 3)]
+    assert sorted(map(tuple, nearest_neighbours(places, 1).collect())) == [(1, 2), (2, 1), (3, 2), (4, 3)]
     rows = polls(spark, [(1, 0, 0, "OPEN"), (2, 0, 3, "OPEN"), (1, 1, 0, "OPEN"), (2, 1, 0, "OPEN"), (1, 2, 0, "OPEN"), (2, 2, 3, "CLOSED"), (5, 0, 0, "OPEN")])
     assert sorted(map(tuple, V.outages_without_alternative(rows, places, 1).collect())) == [(1, 3, 2, 2 / 3), (2, 1, 1, 1.0)]
 
