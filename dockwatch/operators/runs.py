@@ -108,6 +108,13 @@ def _with_bucket(df: DataFrame, spec: RunSpec, split_hot: bool, crowded: DataFra
     return df.withColumn("_b", (late + F.col("_day") * _MOST_PARTS + part).cast("long")).drop("_day", "_hot_key", "_hot_day", "_parts")
 
 
+def bucket_day(bucket: str = "_b") -> Column:
+    """The day number of a bucket that is one day wide or a part of one."""
+    b = F.col(bucket)
+    b = F.when(b > _NULL_BUCKET_BASE // 2, b - _NULL_BUCKET_BASE).otherwise(b)
+    return F.shiftright(b, _MOST_PARTS.bit_length() - 1)
+
+
 @dataclass
 class Runs:
     """Runs of one condition, as local labels inside each bucket.

@@ -11,10 +11,8 @@ all rows.  No watermark is set, since no lateness bound may drop rows:
 * the poll timeline depends on every row of a poll, so each micro-batch
   stores its raw rows by poll day, recomputes the days it touched from all
   their stored rows, and replaces just those partitions of the result;
-* outage episodes keep run pieces per station and time bucket: a batch
-  reads the stored rows of the days around its own rows, re-detects runs in
-  the buckets it touched, merges the new pieces, and restitches the
-  episodes of the stations it touched.
+* outage episodes are kept by :class:`~dockwatch.plans.incremental.IncrementalEpisodes`,
+  which finds runs again for the days of a batch and rewrites the episodes that changed.
 """
 
 from __future__ import annotations
@@ -23,19 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.functions.time import utc_day
-from dockwatch.operators.runs import DAY_MS, STATION_REPORT_ORDER, detect_runs, crowded_days
-from dockwatch.plans.episodes import OUTAGE_COLUMNS, no_bikes, with_calendar
-from dockwatch.plans.observations import OBSERVATION_COLUMNS, POLL_MINUTES, episode_id, open_only
+from dockwatch.plans.episodes import OUTAGE_COLUMNS, with_calendar
+from dockwatch.plans.incremental import IncrementalEpisodes
+from dockwatch.plans.observations import OBSERVATION_COLUMNS, episode_id
 from dockwatch.plans.reports import network_availability_timeline
 from dockwatch.plans.stations import with_station
 from dockwatch.operators.ntile import ntile
 from dockwatch.functions.time import epoch_seconds
-from dockwatch.session import read_if_present, sized_broadcast
-from dockwatch.streaming.state import EpochStore, PartitionedResult, VersionedTable, remove_own_folder, run_to_end
-
-# Columns that run detection needs, and the first-row columns an episode reports.
-_RUN_COLUMNS = ["number", "download_date", "last_update", "available_bikes", "available_bike_stands", "bike_stands"]
-_RUN_FIRST = ("download_date", "bike_stands")
+from dockwatch.streaming.state import EpochStore, PartitionedResult, VersionedTable, run_to_end
 
 
 def _empty():
@@ -91,92 +84,11 @@ def _poll_day():
     return utc_day("download_date")
 
 
-def _station_bucket():
-    return F.pmod(F.xxhash64("number"), F.lit(256))
-
-
 def network_timeline(stream: DataFrame, work: str) -> DataFrame:
     """Per poll counts of the whole network, each late row updating its poll."""
     return _recompute_by_part(stream, work, _poll_day, network_availability_timeline).latest()
 
 
-def _order_day():
-    """UTC day number of a row's order time: report time, or poll time when that is missing.
-
-    A run bucket is at most a day wide, so it spans at most two such days:
-    the rows of every bucket that new rows fall in lie within one day of the
-    new rows' own days.
-    """
-    t = F.coalesce(F.col("last_update"), F.col("download_date") * F.lit(1000))
-    return F.floor(t / F.lit(DAY_MS)).cast("long")
-
-
-def _fixed_buckets(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
-    """Crowded station days, taken from the first batch and kept for the stream's life.
-
-    Pieces stored by earlier batches must line up with the buckets of later
-    ones, so the table never changes once written.
-    """
-    fixed = read_if_present(spark, path, None)
-    if fixed is None:  # first batch (or its replay): fix the buckets now
-        crowded_days(rows, STATION_REPORT_ORDER).write.parquet(path)
-        fixed = spark.read.parquet(path)
-    return fixed
-
-
-class IncrementalEpisodes:
-    """Episodes kept from run pieces: each batch re-detects runs only in the buckets it touches.
-
-    The stored rows are partitioned by order day, so a batch reads just the
-    days around its own rows; the run pieces and the episodes are partitioned
-    by station bucket and merged, never rewritten whole.  :meth:`add` is the
-    micro-batch step; calling it again with the same batch and epoch (a
-    replay after a restart) leaves the same tables.
-    """
-
-    def __init__(self, spark: SparkSession, work: str):
-        self.spark = spark
-        self.work = work.rstrip("/")
-        self.store = EpochStore(spark, f"{self.work}/rows", _order_day)
-        self.pieces = PartitionedResult(spark, f"{self.work}/pieces")
-        self.episodes = PartitionedResult(spark, f"{self.work}/result")
-
-    def add(self, df: DataFrame, epoch: int) -> None:
-        spark, work, store = self.spark, self.work, self.store
-        store.add(df, epoch)
-        days = store.touched_parts(epoch)
-        if not days:
-            return
-        new_open = open_only(store.batch(epoch).drop("_part")).select(*_RUN_COLUMNS)
-        crowded = _fixed_buckets(spark, f"{work}/crowded", new_open)
-        touched_path = f"{work}/staging/touched-{epoch}"
-        (detect_runs(new_open, STATION_REPORT_ORDER, no_bikes(), crowded=crowded).rows
-         .select("number", "_b").distinct().write.mode("overwrite").parquet(touched_path))
-        touched = sized_broadcast(spark.read.parquet(touched_path))
-        near = sorted({d + k for d in days for k in (-1, 0, 1)})
-        old_open = open_only(store.rows_in(near, exclude_epoch=epoch).drop("_part")).select(*_RUN_COLUMNS)
-        old_in_touched = (detect_runs(old_open, STATION_REPORT_ORDER, no_bikes(), crowded=crowded).rows
-                          .join(touched, ["number", "_b"], "left_semi").select(*_RUN_COLUMNS))
-        redo = detect_runs(old_in_touched.unionByName(new_open), STATION_REPORT_ORDER, no_bikes(), crowded=crowded)
-        redo.scratch = f"{work}/staging/redo-{epoch}"
-        self.pieces.merge(redo.pieces(_RUN_FIRST).withColumn("_part", _station_bucket()), ["number", "_b"],
-                          f"{work}/staging/pieces-{epoch}")
-        stations = touched.select("number").distinct()
-        runs = redo.runs_from_groups(self.pieces.latest().join(stations, "number", "left_semi"), _RUN_FIRST)
-        rebuilt = runs.select(
-            F.col("number").cast("long").alias("number"), F.col("run_seq").alias("episode_seq"),
-            "download_date", F.col("bike_stands").cast("int").alias("bike_stands"),
-            (F.col("run_rows") * POLL_MINUTES).cast("long").alias("duration_minutes"))
-        self.episodes.merge(rebuilt.withColumn("_part", _station_bucket()), ["number"],
-                            f"{work}/staging/episodes-{epoch}")
-        remove_own_folder(spark, touched_path)
-        remove_own_folder(spark, redo.scratch)
-
-    def latest(self) -> DataFrame | None:
-        """``number, episode_seq, download_date, bike_stands, duration_minutes`` of every episode so far."""
-        return self.episodes.latest()
-
-
 def _incremental_episodes(stream: DataFrame, work: str) -> IncrementalEpisodes:
     kept = IncrementalEpisodes(stream.sparkSession, work)
     run_to_end(stream, f"{work}/checkpoint", kept.add)

@@ -87,22 +87,31 @@ class PartitionedResult:
         (parts.repartition("_part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_part").parquet(self.path))
 
-    def merge(self, updated: DataFrame, keys: list[str], staging: str) -> None:
+    def replace_through(self, parts: DataFrame, staging: str) -> None:
+        """Like :meth:`replace`, for rows that are read from this table itself.
+
+        They are written to ``staging`` first, a folder of this batch that is
+        removed once the table holds them. A batch that was stopped while it
+        replaced partitions finds its rows complete there and only puts them in place.
+        """
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{staging}/_SUCCESS")
+        if not done.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(done):
+            parts.write.mode("overwrite").parquet(staging)
+        self.replace(self.spark.read.parquet(staging))
+        remove_own_folder(self.spark, staging)
+
+    def merge(self, updated: DataFrame, keys: list[str], staging: str, parts: list | None = None) -> None:
         """Replace the rows of ``updated`` (matched on ``keys``), keeping the rest of their partitions.
 
-        The merged partitions are written to ``staging`` first, because the
-        table cannot be read and overwritten by one write; ``staging`` is a
-        folder of this batch and is removed once the table holds its rows.
+        ``parts`` may name those partitions, so that no other is read.
         """
         old = self.table()
         if old is None:  # nothing to keep: the rows go straight in
             self.replace(updated)
             return
-        touched = old.join(updated.select("_part").distinct(), "_part", "left_semi")
-        merged = touched.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
-        merged.write.mode("overwrite").parquet(staging)
-        self.replace(self.spark.read.parquet(staging))
-        remove_own_folder(self.spark, staging)
+        touched = (old.join(updated.select("_part").distinct(), "_part", "left_semi") if parts is None
+                   else old.where(F.col("_part").isin(parts)))
+        self.replace_through(touched.join(updated.select(*keys), keys, "left_anti").unionByName(updated), staging)
 
 
 class EpochStore:
@@ -131,12 +140,9 @@ class EpochStore:
         """The ``_part`` values of one batch: at most the bucket count, or the days the batch covers."""
         return [r[0] for r in self.batch(epoch).select("_part").distinct().collect()]
 
-    def rows_in(self, parts: list, exclude_epoch: int | None = None) -> DataFrame:
-        """Every stored row of the given partitions, from all batches (but ``exclude_epoch``), ``_part`` kept."""
-        rows = self.spark.read.parquet(self.path).where(F.col("_part").isin(parts))
-        if exclude_epoch is not None:
-            rows = rows.where(F.col("epoch") != exclude_epoch)
-        return rows.drop("epoch")
+    def rows_in(self, parts: list) -> DataFrame:
+        """Every stored row of the given partitions, from all batches, ``_part`` kept."""
+        return self.spark.read.parquet(self.path).where(F.col("_part").isin(parts)).drop("epoch")
 
 
 def run_to_end(df: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int], None] | None = None,
