@@ -22,6 +22,7 @@ from dockwatch.plans.episode_table import store_episodes, stored_episodes
 from dockwatch.functions.time import epoch_seconds as epoch_seconds_col
 from dockwatch.plans.observations import OBSERVATION_COLUMNS
 from dockwatch.plans.observations import station_series as _station_series
+from dockwatch.plans import outage_counts as OC
 from dockwatch.plans.station_tables import update_capacity_history, update_latest_state
 from dockwatch.session import fresh_dir, materialize, use_utc
 from dockwatch.sources import archive_files as AF
@@ -359,6 +360,24 @@ def archive_lines_tolerant_read(spark: SparkSession, data_dir: str, table_path:
     return rows
 
 
+def outage_counts_corrected(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Empty observations by postal code and station, brought up to date after late polls, double loads and moves.
+
+    The counts of the stored polls are kept at ``table_path`` or in a new table. The
+    parsed archive lines, the repeats among all rows and the postal codes in the live
+    addresses then change them. Running the job again changes nothing.
+    """
+    polls = _polls(spark, data_dir).select(*OBSERVATION_COLUMNS)
+    late = materialize(_parsed_lines(spark, data_dir).select(*OBSERVATION_COLUMNS))
+    registered = OC.registry_postcodes(table(spark, data_dir, "station_registry"))
+    counts = OC.OutageCounts(spark, table_path or fresh_dir(spark, "outage_counts"))
+    counts.apply(OC.added(polls), registered, 0)
+    counts.apply(OC.added(late), registered, 1)
+    counts.apply(OC.removed_repeats(polls.unionByName(late)), registered, 2)
+    counts.move(OC.address_postcodes(table(spark, data_dir, "live_stations")), 3)
+    return counts.latest()
+
+
 def archive_lines_strict_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations of every archive line; the job stops on the first malformed line."""
     return materialize(AL.strict_read(_lines(spark, data_dir)))

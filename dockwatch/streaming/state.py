@@ -130,11 +130,12 @@ class EpochStore:
     def add(self, df: DataFrame, epoch: int) -> None:
         # Rows are clustered by partition first, so a batch writes one file per
         # partition rather than one per task and partition.
-        (df.withColumn("_part", self.part()).repartition("_part").write.mode("overwrite").partitionBy("_part")
-         .parquet(f"{self.path}/epoch={epoch}"))
+        rows = df.withColumn("_part", self.part())
+        self.schema = rows.schema  # a batch without rows leaves no file to read it from
+        rows.repartition("_part").write.mode("overwrite").partitionBy("_part").parquet(f"{self.path}/epoch={epoch}")
 
     def batch(self, epoch: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/epoch={epoch}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/epoch={epoch}")
 
     def touched_parts(self, epoch: int) -> list:
         """The ``_part`` values of one batch: at most the bucket count, or the days the batch covers."""
@@ -144,6 +145,10 @@ class EpochStore:
         """Every stored row of the given partitions, from all batches, ``_part`` kept."""
         return self.spark.read.parquet(self.path).where(F.col("_part").isin(parts)).drop("epoch")
 
+    def rows_before(self, epoch: int) -> DataFrame:
+        """Every row stored by earlier batches, ``_part`` kept."""
+        return self.spark.read.parquet(self.path).where(F.col("epoch") < epoch).drop("epoch")
+
 
 def run_to_end(df: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int], None] | None = None,
                mode: str = "append", sink_path: str | None = None) -> StreamingQuery:
