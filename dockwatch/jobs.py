@@ -23,6 +23,7 @@ from dockwatch.functions.time import epoch_seconds as epoch_seconds_col
 from dockwatch.plans.observations import OBSERVATION_COLUMNS
 from dockwatch.plans.observations import station_series as _station_series
 from dockwatch.plans import outage_counts as OC
+from dockwatch.plans.outage_factors import factor_odds
 from dockwatch.plans.station_tables import update_capacity_history, update_latest_state
 from dockwatch.session import fresh_dir, materialize, use_utc
 from dockwatch.sources import archive_files as AF
@@ -326,6 +327,16 @@ def station_bike_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.bike_turnover(_polls(spark, data_dir))
 
 
+def missed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Riders who found no bike, estimated per station from its usual departures."""
+    return V.missed_rides(_polls(spark, data_dir))
+
+
+def outage_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much hour, weekday, capacity and high ground each raise the odds that a station is empty."""
+    return factor_odds(_polls(spark, data_dir), table(spark, data_dir, "elevated_stations"))
+
+
 def outages_without_alternative(spark: SparkSession, data_dir: str, m: int = 3) -> DataFrame:
     """How often stations were empty while their nearest neighbours had no bike either."""
     return V.outages_without_alternative(_polls(spark, data_dir), DL.live_positions(table(spark, data_dir, "live_stations")), m)

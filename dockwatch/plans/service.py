@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockwatch.functions.time import epoch_seconds, utc_day, utc_hour
+from dockwatch.functions.time import epoch_seconds, utc_day, utc_hour, weekend_flag
 from dockwatch.operators.nearest import nearest_neighbours
 from dockwatch.plans.episodes import observation_runs
 from dockwatch.plans.observations import POLL_MINUTES, open_only
@@ -31,10 +31,16 @@ def outage_streaks_by_day(polls: DataFrame) -> DataFrame:
     return days.select("number", "day", F.col("best.minutes").alias("longest_minutes"), epoch_seconds(-F.col("best.start")).alias("start_ts")).withColumn("day_rank", rank)
 
 
+def known_stock(polls: DataFrame) -> DataFrame:
+    """(number, download_date, stock) where every open row of a station tells its bikes; repeated rows count once."""
+    return (open_only(polls).distinct().groupBy("number", "download_date")
+            .agg(F.sum("available_bikes").alias("stock"), F.count_if(F.col("available_bikes").isNull()).alias("unknown"))
+            .where("unknown = 0").drop("unknown"))
+
+
 def bike_turnover(polls: DataFrame) -> DataFrame:
     """Bikes that arrived and left per station and day, by the changes in its stock from poll to poll."""
-    stock = (open_only(polls).distinct().groupBy("number", "download_date")
-             .agg(F.sum("available_bikes").alias("stock"), F.count_if(F.col("available_bikes").isNull()).alias("unknown")).where("unknown = 0"))
+    stock = known_stock(polls)
     change = F.col("stock") - F.lag("stock").over(Window.partitionBy("number").orderBy("download_date"))
     changes = stock.select("number", utc_day("download_date").alias("day"), change.alias("change")).where("change is not null")
     return changes.groupBy("number", "day").agg(
@@ -42,6 +48,29 @@ def bike_turnover(polls: DataFrame) -> DataFrame:
         F.sum("change").alias("net"))
 
 
+def missed_rides(polls: DataFrame) -> DataFrame:
+    """Riders who found no bike, for every station that was ever empty, by its usual departures at that time of the week.
+
+    A time of the week is an hour on working days or on weekends. The usual
+    departures are the mean fall in stock from one network poll to the next
+    while the station has bikes. Empty polls at times without such a mean are
+    counted as unrated and add nothing.
+    """
+    # One row for each network poll, so a single ordered pass over them is small.
+    following = polls.select("download_date").distinct().select(
+        "download_date", F.lead("download_date").over(Window.orderBy("download_date")).alias("next_poll"))
+    stock = materialize(known_stock(polls))
+    later = stock.select("number", F.col("download_date").alias("next_poll"), F.col("stock").alias("next_stock"))
+    steps = stock.join(sized_broadcast(following), "download_date").join(later, ["number", "next_poll"], "left")
+    fall = F.when((F.col("stock") > 0) & F.col("next_stock").isNotNull(), F.greatest(F.col("stock") - F.col("next_stock"), F.lit(0)))
+    time = epoch_seconds("download_date")
+    slots = steps.groupBy("number", utc_hour("download_date").alias("hour"), weekend_flag(time).alias("weekend")).agg(
+        F.count_if(F.col("stock") == 0).alias("empty"), F.avg(fall).alias("rate"))
+    return slots.groupBy("number").agg(
+        F.sum("empty").alias("empty_polls"), F.sum(F.when(F.col("rate").isNull(), F.col("empty")).otherwise(0)).alias("unrated_polls"),
+        F.coalesce(F.sum(F.col("empty") * F.col("rate")), F.lit(0.0)).alias("missed_rides")).where("empty_polls > 0")
+
+
 def poll_states(polls: DataFrame) -> DataFrame:
     """(number, download_date, empty, stock) where open rows tell: 0 if the station has a bike, 1 if it has none."""
     state = open_only(polls).groupBy("number", "download_date").agg(F.max("available_bikes").alias("most"))
@@ -104,3 +133,27 @@ def usage_clusters(polls: DataFrame, k: int = 4, tries: int = 5) -> DataFrame:
     centres = centres.withColumn("cluster", F.row_number().over(Window.orderBy("level", "prediction")))  # at most k rows
     squares = F.aggregate(F.zip_with("profile", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, x: total + x)
     return grouped.join(F.broadcast(centres), "prediction").select("number", "cluster", F.sqrt(squares).alias("distance"), "mean_fill")
+
+
+# DuckDB statement of the riders who found no bike.
+MISSED_RIDES_SQL = """
+WITH following AS (
+  SELECT download_date, lead(download_date) OVER (ORDER BY download_date) AS next_poll
+  FROM (SELECT DISTINCT download_date FROM station_polls)
+), stock AS (
+  SELECT number, download_date, sum(available_bikes) AS stock
+  FROM (SELECT DISTINCT * FROM station_polls WHERE status = 'OPEN')
+  GROUP BY number, download_date HAVING count(*) = count(available_bikes)
+), steps AS (
+  SELECT s.number, s.stock, n.stock AS next_stock, hour(make_timestamp(s.download_date * 1000000)) AS hour,
+         isodow(make_timestamp(s.download_date * 1000000)) >= 6 AS weekend
+  FROM stock s JOIN following f ON s.download_date = f.download_date
+  LEFT JOIN stock n ON n.number = s.number AND n.download_date = f.next_poll
+), rates AS (
+  SELECT number, hour, weekend, avg(greatest(stock - next_stock, 0)) AS rate
+  FROM steps WHERE stock > 0 AND next_stock IS NOT NULL GROUP BY ALL
+)
+SELECT s.number, count(*) AS empty_polls, count(*) - count(rate) AS unrated_polls, coalesce(sum(rate), 0) AS missed_rides
+FROM steps s LEFT JOIN rates r ON s.number = r.number AND s.hour = r.hour AND s.weekend = r.weekend
+WHERE s.stock = 0 GROUP BY s.number
+"""

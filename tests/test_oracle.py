@@ -3,7 +3,7 @@
 import pytest
 
 from dockwatch import jobs
-from dockwatch.plans import distributions, episodes, observations, outage_counts, reports, snapshots, stations
+from dockwatch.plans import distributions, episodes, observations, outage_counts, reports, service, snapshots, stations
 from dockwatch.sources import archive_lines, delimited, tables
 from tests.oracle import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 
@@ -36,6 +36,7 @@ CASES = {
     "empty_by_weekday_station": (jobs.empty_by_weekday_station, reports.EMPTY_BY_WEEKDAY_STATION_SQL),
     "empty_by_postcode_station": (jobs.empty_by_postcode_station, reports.EMPTY_BY_POSTCODE_STATION_SQL),
     "outage_counts_corrected": (jobs.outage_counts_corrected, outage_counts.CORRECTED_COUNTS_SQL),
+    "missed_rides": (jobs.missed_rides, service.MISSED_RIDES_SQL),
     "outage_by_hour": (jobs.outage_by_hour, reports.OUTAGE_BY_HOUR_SQL),
     "station_hourly_profile": (jobs.station_hourly_profile, reports.STATION_HOURLY_PROFILE_SQL),
     "station_daily_summary": (jobs.station_daily_summary, reports.STATION_DAILY_SUMMARY_SQL),
