@@ -34,7 +34,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockwatch.session import materialize, sized_broadcast
+from dockwatch.session import dealt, materialize, sized_broadcast
 
 DAY_MS = 86_400_000
 # Buckets of rows whose first order column is null come after all others.
@@ -198,7 +198,7 @@ class Runs:
             self._saved.clear()
             self._saved["rows"] = None
         carry = self._buckets(self._groups()).drop("_last")
-        j = self.rows.join(carry, [self.spec.key, "_b"])
+        j = dealt(self.rows, self.spec.key, "_b").join(carry, [self.spec.key, "_b"])
         first_piece = (F.col("_cont") == 1) & (F.col("_seq") == 1)
         out = (j.withColumn("is_in_run", F.col("_e").cast("int"))
                .withColumn("streak", (F.col("_streak") + F.when(first_piece & (F.col("_e") == 1), F.col("_carry"))
@@ -250,7 +250,7 @@ def detect_runs(df: DataFrame, spec: RunSpec, condition: Column, split_hot: bool
     """
     k = spec.key
     base = df.withColumn("_e", F.when(condition, 1).otherwise(0))
-    base = _with_bucket(base, spec, split_hot, crowded)
+    base = dealt(_with_bucket(base, spec, split_hot, crowded), k, "_b")
     w = Window.partitionBy(k, "_b").orderBy(*_order_cols(spec))
     wr = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = (base

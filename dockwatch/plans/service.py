@@ -11,7 +11,7 @@ from dockwatch.functions.time import epoch_seconds, utc_day, utc_hour, weekend_f
 from dockwatch.operators.nearest import nearest_neighbours
 from dockwatch.plans.episodes import observation_runs
 from dockwatch.plans.observations import POLL_MINUTES, open_only
-from dockwatch.session import materialize, sized_broadcast
+from dockwatch.session import dealt, materialize, sized_broadcast
 
 WEEK_SECONDS = 604_800
 
@@ -21,7 +21,7 @@ def outage_streaks_by_day(polls: DataFrame) -> DataFrame:
 
     Episodes are split at midnight, and a poll stored twice counts once.
     """
-    rows = observation_runs(polls).withColumn("day", utc_day("download_date"))
+    rows = dealt(observation_runs(polls).withColumn("day", utc_day("download_date")), "number", "day", rows=polls.count())
     streaks = rows.groupBy("number", "day", F.when(F.col("is_empty") == 1, F.col("episode_seq")).alias("seq")).agg(
         F.count_distinct("download_date").alias("polls"), F.min("download_date").alias("start"))
     length = F.when(F.col("seq").isNotNull(), F.col("polls") * POLL_MINUTES).otherwise(0)
