@@ -9,7 +9,7 @@ from dockwatch.functions.time import epoch_seconds, month_start, utc_day, utc_ho
 from dockwatch.operators.runs import STATION_POLL_ORDER, RunSpec
 from dockwatch.operators.spells import constant_spells
 from dockwatch.plans.observations import OBSERVATION_COLUMNS, open_only
-from dockwatch.session import sized_broadcast
+from dockwatch.session import dealt, sized_broadcast
 
 def _empty() -> Column:
     return F.col("available_bikes") == 0
@@ -184,7 +184,7 @@ def quality_quarantine(polls: DataFrame) -> DataFrame:
 
 def duplicate_observations(polls: DataFrame) -> DataFrame:
     """Rows stored more than once (equal in every column, null equal to null)."""
-    out = polls.groupBy(*STORED_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    out = dealt(polls, "number", "download_date").groupBy(*STORED_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return out.select("number", "download_date", "last_update", F.col("copies").cast("long").alias("copies"))
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockwatch import session
-from dockwatch.plans import service
+from dockwatch.plans import reports, service
 from dockwatch.plans.episodes import observation_runs
 
 
@@ -37,3 +37,10 @@ def test_daily_streaks_with_small_tasks(polls, monkeypatch, no_broadcast):
     monkeypatch.setattr(session, "TASK_ROWS", 50)
     assert observation_runs(polls).rdd.getNumPartitions() >= 40
     assert _rows(service.outage_streaks_by_day(polls)) == want
+
+
+def test_duplicates_with_small_tasks(polls, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 50)
+    found = reports.duplicate_observations(polls)
+    assert found.rdd.getNumPartitions() >= 40
+    assert sorted((r.number, r.copies) for r in found.collect()) == [(0, 2), (1, 2)]
