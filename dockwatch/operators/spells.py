@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.operators.runs import RunSpec, _order_cols, _with_bucket
-from dockwatch.session import materialize
+from dockwatch.session import dealt, materialize
 
 
 def constant_spells(df: DataFrame, spec: RunSpec, value: str, time_col: str, split_hot: bool = True,
@@ -33,7 +33,7 @@ def constant_spells(df: DataFrame, spec: RunSpec, value: str, time_col: str, spl
     without a separate shuffle to remove them.
     """
     k = spec.key
-    base = _with_bucket(df, spec, split_hot)
+    base = dealt(_with_bucket(df, spec, split_hot), k, "_b")
     w = Window.partitionBy(k, "_b").orderBy(*_order_cols(spec))
     wr = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if distinct_rows:
@@ -54,6 +54,8 @@ def constant_spells(df: DataFrame, spec: RunSpec, value: str, time_col: str, spl
         F.count(F.lit(1)).alias("_n"),
         F.min(time_col).alias("_t0"), F.max(time_col).alias("_t1"),
         F.sum("_newt").alias("_nt")))
+    count = pieces.count()
+    pieces = dealt(pieces, k, "_b", rows=count)
     bucket = pieces.groupBy(k, "_b").agg(
         F.min_by("_v", F.col("_seq")).alias("_fv"), F.max_by("_v", F.col("_seq")).alias("_lv"),
         F.max("_seq").alias("_ns"))
@@ -66,7 +68,7 @@ def constant_spells(df: DataFrame, spec: RunSpec, value: str, time_col: str, spl
              .select(k, "_b", "_cont", "_offset"))
     j = pieces.join(carry, [k, "_b"])
     j = j.withColumn("spell_seq", (F.col("_offset") + F.col("_seq") - F.col("_cont")).cast("long"))
-    return j.groupBy(k, "spell_seq").agg(
+    return dealt(j, k, "spell_seq", rows=count).groupBy(k, "spell_seq").agg(
         F.first("_v").alias("value"), F.sum("_n").cast("long").alias("rows"),
         F.min("_t0").alias("first_time"), F.max("_t1").alias("last_time"),
         F.sum("_nt").cast("long").alias("times"))

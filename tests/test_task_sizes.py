@@ -44,3 +44,11 @@ def test_duplicates_with_small_tasks(polls, monkeypatch):
     found = reports.duplicate_observations(polls)
     assert found.rdd.getNumPartitions() >= 40
     assert sorted((r.number, r.copies) for r in found.collect()) == [(0, 2), (1, 2)]
+
+
+def test_stale_reports_with_small_tasks(polls, monkeypatch):
+    want = _rows(reports.stale_report_runs(polls))
+    monkeypatch.setattr(session, "TASK_ROWS", 50)
+    found = reports.stale_report_runs(polls)
+    assert found.rdd.getNumPartitions() >= 30
+    assert len(want) == 25 and _rows(found) == want
