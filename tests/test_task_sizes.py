@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dockwatch import session
 from dockwatch.plans import reports, service
 from dockwatch.plans.episodes import observation_runs
+from dockwatch.sources import tables as T
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +53,20 @@ def test_stale_reports_with_small_tasks(polls, monkeypatch):
     found = reports.stale_report_runs(polls)
     assert found.rdd.getNumPartitions() >= 30
     assert len(want) == 25 and _rows(found) == want
+
+
+@pytest.fixture
+def small_exchanges(spark):
+    """Makes Spark even out tasks at a few kilobytes."""
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
+    yield
+    spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+
+
+def test_one_large_partition_is_appended_by_several_tasks(spark, polls, tmp_path, small_exchanges):
+    path = str(tmp_path / "observations")
+    T.append_table(T.with_month(polls), path)
+    assert len(list((tmp_path / "observations" / "month=2023-11-01").glob("*.parquet"))) > 1
+    assert _rows(T.read_table(spark, path).select(polls.columns)) == _rows(polls)
