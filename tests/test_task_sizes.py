@@ -70,3 +70,11 @@ def test_one_large_partition_is_appended_by_several_tasks(spark, polls, tmp_path
     T.append_table(T.with_month(polls), path)
     assert len(list((tmp_path / "observations" / "month=2023-11-01").glob("*.parquet"))) > 1
     assert _rows(T.read_table(spark, path).select(polls.columns)) == _rows(polls)
+
+
+def test_one_large_partition_is_cleaned_by_several_tasks(spark, polls, tmp_path, small_exchanges):
+    path = str(tmp_path / "observations")
+    T.append_table(T.with_month(polls), path)
+    T.keep_unique(spark, path)
+    assert len(list((tmp_path / "observations" / "month=2023-11-01").glob("*.parquet"))) > 1
+    assert T.read_table(spark, path).count() == 2000
