@@ -30,7 +30,7 @@ NODE = "struct<doc_id: long, d1: long>"
 BANDS, ROWS = 24, 5
 
 #: Bytes of text whose shingles are worked out at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 
 #: Texts with one rare shingle that are compared in one task; more are dealt out.
 PART = 2000

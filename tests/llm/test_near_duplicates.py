@@ -1,12 +1,15 @@
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from dockwatch.llm import near_duplicates as near_duplicates_module
 from dockwatch.llm.components import components
-from dockwatch.llm.near_duplicates import PART, _counted, _sides, bag_signatures, near_duplicates
+from dockwatch.llm.near_duplicates import BANDS, CHUNK, PART, ROWS, _counted, _shingles, _sides, bag_signatures, near_duplicates
+from dockwatch.llm.text_arrays import text_chunks
 
 
 def bag(text):
@@ -133,3 +136,17 @@ def test_a_large_group_of_edited_copies_needs_few_comparisons(spark, monkeypatch
     while (classes[links[:, 0]] != classes[links[:, 1]]).any():
         np.minimum.at(classes, links[:, 0], classes[links[:, 1]])
     assert found == dict(enumerate(classes.tolist()))
+
+
+def test_signing_a_large_batch_takes_little_memory():
+    words = np.random.default_rng(1).integers(0, 1 << 30, (200, 1500)).astype(str)  # 3 MB of made-up text
+    batch = pa.RecordBatch.from_pydict({"doc_id": np.arange(200), "text": [" ".join(x) for x in words]})
+    tracemalloc.start()
+    try:
+        for table in text_chunks([batch], CHUNK):
+            hashes, row, _ = _shingles(table, 5)
+            bag_signatures(*_counted(hashes, row), table.num_rows, BANDS * ROWS)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 32 << 20
