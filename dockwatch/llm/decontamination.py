@@ -32,6 +32,9 @@ WALKS, LETTERS = 48, 3
 #: Benchmark text compared in one pass over the documents; a larger benchmark takes several passes.
 PASS_BYTES = 4 << 20
 
+#: Bytes of text searched at once. Their hashes take about 25 times as much memory.
+CHUNK = 1 << 20
+
 MATCHES = "doc_id long, item_id long, start long, length long, edits int"
 
 
@@ -171,7 +174,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.08) -> Da
 def _search(shared):
     def search(batches):
         items = shared.value
-        for table in text_chunks(batches):
+        for table in text_chunks(batches, CHUNK):
             original, edges = text_bytes(table["text"])
             data, starts = _folded(original, edges)
             begin, length = _windows(items, data, starts)

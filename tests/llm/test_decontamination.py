@@ -1,8 +1,11 @@
 import random
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
-from dockwatch.llm.decontamination import closest, find_items
+from dockwatch.llm.decontamination import Items, _search, closest, find_items
 
 LETTERS = "abcdefghijklmnop é"
 
@@ -82,3 +85,16 @@ def test_letter_case_does_not_count(spark):
 def test_empty_tables(spark):
     none, one = (spark.createDataFrame(rows, "doc_id long, item_id long, text string") for rows in ([], [(1, 2, "some text that is long enough")]))
     assert find_items(none, one).collect() == find_items(one, none).collect() == []
+
+
+def test_memory_of_a_search_is_bounded():
+    rng = random.Random(5)
+    item, text = prose(rng, 300), prose(rng, 20_000)
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(400), "text": [text] * 399 + [text + item]})
+    search = _search(SimpleNamespace(value=Items([1], [item], 0.08)))
+    tracemalloc.start()
+    found = [row for out in search([batch]) for row in out.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(row["doc_id"], row["edits"]) for row in found] == [(399, 0)]
+    assert peak < 64 << 20, peak >> 20
