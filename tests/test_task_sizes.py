@@ -1,5 +1,7 @@
 """Tasks hold a bounded number of rows, however large the table is, and the results stay the same (polls made up here)."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +80,14 @@ def test_one_large_partition_is_cleaned_by_several_tasks(spark, polls, tmp_path,
     T.keep_unique(spark, path)
     assert len(list((tmp_path / "observations" / "month=2023-11-01").glob("*.parquet"))) > 1
     assert T.read_table(spark, path).count() == 2000
+
+
+def test_tasks_that_feed_a_stored_table_do_not_sort_their_rows(spark, polls, capsys):
+    """Spark's tasks hold and sort all rows that they send to more than 200 partitions."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        T._writer(T.with_month(polls), ["month"])._df.explain()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [int(n) for n in re.findall(r"hashpartitioning\(month.*, (\d+)\), REBALANCE", capsys.readouterr().out)] == [200]
